@@ -13,10 +13,11 @@ so no step funnels the table through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_RANGE_ROWS = 1 << 16
+from rillflow.operators.sequence import DEFAULT_RANGE_ROWS, prefix_max_before
+
 
 
 def _seconds(ms: int) -> str:
@@ -39,38 +40,12 @@ def with_windows(df: DataFrame, time_col: str, size_ms: int, slide_ms: int | Non
     )
 
 
-def prefix_max_before(
-    df: DataFrame, order_col: str, value_col: str, out_col: str, range_rows: int = DEFAULT_RANGE_ROWS
-) -> DataFrame:
-    """Add ``out_col`` = max of ``value_col`` over rows whose ``order_col`` is strictly smaller.
-
-    Rows sharing an ``order_col`` value (replays) do not see each other.  Level one
-    groups the feed into ranges of ``range_rows`` positions and takes each range's
-    maximum; a window over that small table gives the maximum of all earlier
-    ranges.  Level two is a running maximum inside each range, partitioned by range.
-    """
-    rng = F.floor(F.col(order_col) / F.lit(range_rows)).cast("bigint")
-    staged = df.withColumn("_rng", rng)
-    per_range = staged.groupBy("_rng").agg(F.max(value_col).alias("_rng_max"))
-    earlier = per_range.select(
-        "_rng",
-        F.max("_rng_max").over(Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_rng"),
-    )
-    inner = Window.partitionBy("_rng").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        staged.withColumn("_in_rng", F.max(value_col).over(inner))
-        .join(earlier, "_rng", "left")
-        .withColumn(out_col, F.greatest("_before_rng", "_in_rng"))
-        .drop("_rng", "_in_rng", "_before_rng")
-    )
-
-
 def with_feed_watermark(
     df: DataFrame, order_col: str, time_ms_col: str, delay_ms: int, out_col: str = "watermark_ms",
     range_rows: int = DEFAULT_RANGE_ROWS,
 ) -> DataFrame:
     """Add the per-row watermark in epoch milliseconds (null for the first row of the feed)."""
-    return prefix_max_before(df, order_col, time_ms_col, "_seen_max", range_rows).withColumn(
+    return prefix_max_before(df, order_col, time_ms_col, "_seen_max", range_rows=range_rows).withColumn(
         out_col, F.col("_seen_max") - F.lit(delay_ms)
     ).drop("_seen_max")
 

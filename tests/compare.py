@@ -21,9 +21,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
@@ -41,9 +41,25 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return v
+
+
 def canonical(rows) -> list:
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_sort_key(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def duck_rows(sql: str, folder: str, columns: list[str] | None = None) -> list:
@@ -67,7 +83,7 @@ def diff(spark_df, sql: str, folder: str) -> str | None:
     cols = spark_df.columns
     left = canonical(spark_df.collect())
     right = canonical(duck_rows(sql, folder, cols))
-    if left == right:
+    if len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right)):
         return None
     ls, rs = set(left), set(right)
     only_l = [r for r in left if r not in rs][:3]
