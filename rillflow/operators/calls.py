@@ -77,3 +77,119 @@ def success_counts(calls: DataFrame) -> DataFrame:
     """Per trimmed station: number of successful calls and their total duration."""
     ok = normalize_calls(calls).where(is_success())
     return ok.groupBy("sid").agg(F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("total_duration"))
+
+
+def success_closing_windows(path: str, size_ms: int, slide_ms: int | None, delay_ms: int):
+    """The streaming form of :func:`late_success_window_stats` as a ``foreachBatch`` step.
+
+    Every call advances event time; only successful ones are aggregated.
+    """
+    from rillflow.streaming.closing import ClosingWindows
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return normalize_calls(batch).select(
+            "feed_pos", F.col("call_time").alias("time_ms"), is_success().alias("use"), "sid", "call_type", "duration"
+        )
+
+    return ClosingWindows(
+        path, ["sid", "call_type"], size_ms, slide_ms, delay_ms, prepare,
+        partial=[F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("total_duration")],
+        merge=[F.sum("calls").alias("calls"), F.sum("total_duration").alias("total_duration")],
+        final=["sid", "call_type", "calls", "total_duration", "window_start", "window_end"],
+        order_col="feed_pos",
+    )
+
+
+CLEAN_CALL_COLUMNS = ["feed_pos", "sid", "call_out", "call_in", "call_type", "call_time", "duration"]
+
+
+def validate_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the call log into clean typed rows (one per feed position) and quarantined rows with a reason.
+
+    A row is bad when its trimmed call type is not one of the valid outcomes or its
+    duration is missing.  Replays (equal feed position) keep one row.
+    """
+    trimmed = calls.withColumn("sid", java_trim("sid")).withColumn("call_type", java_trim("call_type"))
+    reason = (
+        F.when(F.col("call_type").isNull(), F.lit("missing call_type"))
+        .when(~F.col("call_type").isin(*CALL_TYPES), F.lit("unknown call_type"))
+        .when(F.col("duration").isNull(), F.lit("missing duration"))
+    )
+    checked = trimmed.withColumn("reason", reason)
+    clean = (
+        checked.where(F.col("reason").isNull())
+        .dropDuplicates(["feed_pos"])
+        .select(
+            "feed_pos", "sid", "call_out", "call_in", "call_type",
+            millis_to_time("call_time").alias("call_time"), "duration",
+        )
+        .withColumn("call_date", F.to_date("call_time"))
+    )
+    quarantine = checked.where(F.col("reason").isNotNull())
+    return clean, quarantine
+
+
+class StationTotalsMerge:
+    """Merge each batch's per-station totals into a keyed target, remembering applied feed positions.
+
+    Per batch ``k``: rows whose feed position was applied by an earlier batch are
+    removed (an anti-join against the applied set, pruned by feed-position range),
+    replays inside the batch collapse, the new rows are aggregated per station and
+    added to target version ``k - 1`` to give version ``k``.  A replayed batch
+    reads the same earlier versions and rewrites the same files.
+    """
+
+    RANGE = 1 << 20  # feed positions per partition of the applied set
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def _done(self, spark, sub: str) -> list[int]:
+        from rillflow.streaming.closing import _batch_folders
+
+        return _batch_folders(spark, f"{self.path}/{sub}")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = (
+            batch.select("feed_pos", java_trim("sid").alias("sid"), java_trim("call_type").alias("call_type"),
+                         "call_time", "duration")
+            .dropDuplicates(["feed_pos"])
+            .withColumn("feed_range", F.floor(F.col("feed_pos") / F.lit(self.RANGE)).cast("bigint"))
+        )
+        earlier = [b for b in self._done(spark, "applied") if b < batch_id]
+        if earlier:
+            applied = spark.read.parquet(f"{self.path}/applied").where(F.col("batch_id").isin(earlier))
+            rows = rows.join(applied.select("feed_range", "feed_pos"), ["feed_range", "feed_pos"], "left_anti")
+        rows = rows.persist()
+        try:
+            ok = F.col("call_type") == F.lit(SUCCESS)
+            delta = rows.groupBy("sid").agg(
+                F.count(F.lit(1)).alias("calls"),
+                F.count(F.when(ok, 1)).alias("successes"),
+                F.coalesce(F.sum(F.when(ok, F.col("duration"))), F.lit(0)).alias("total_duration"),
+                F.max("call_time").alias("last_call_ms"),
+            )
+            targets = [b for b in self._done(spark, "target") if b < batch_id]
+            if targets:
+                prior = spark.read.parquet(f"{self.path}/target/batch_id={targets[-1]}")
+                delta = delta.unionByName(prior).groupBy("sid").agg(
+                    F.sum("calls").alias("calls"), F.sum("successes").alias("successes"),
+                    F.sum("total_duration").alias("total_duration"), F.max("last_call_ms").alias("last_call_ms"),
+                )
+            delta.write.mode("overwrite").parquet(f"{self.path}/target/batch_id={batch_id}")
+            rows.select("feed_range", "feed_pos").write.mode("overwrite").partitionBy("feed_range").parquet(
+                f"{self.path}/applied/batch_id={batch_id}"
+            )
+        finally:
+            rows.unpersist()
+
+    def current(self, spark) -> DataFrame:
+        """The target's latest version: sid, calls, successes, total_duration, last_call_time."""
+        done = self._done(spark, "target")
+        if not done:
+            raise FileNotFoundError(f"no merged batches under {self.path}")
+        latest = spark.read.parquet(f"{self.path}/target/batch_id={done[-1]}")
+        return latest.select(
+            "sid", "calls", "successes", "total_duration", millis_to_time("last_call_ms").alias("last_call_time")
+        )

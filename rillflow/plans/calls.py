@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from rillflow.functions import format_utc_millis, millis_to_time
 from rillflow.operators import calls as C
+from rillflow.operators import changelog as CL
 from rillflow.operators.windows import with_windows
-from rillflow.tables import load
+from rillflow.session import job_folder
+from rillflow.sinks.files import write_partitioned
+from rillflow.sinks.upsert import read_upserts, upsert_writer
+from rillflow.streaming.runner import run_until_idle
+from rillflow.tables import load, load_stream
 
 # Shared DuckDB prelude: call_log with sid and call_type trimmed of characters up to U+0020.
 _TRIMMED_CALLS = r"""
@@ -121,3 +126,128 @@ SUCCESS_TOTALS_SQL = _TRIMMED_CALLS + """
 SELECT sid, max(call_type) AS call_type, CAST(sum(duration) AS BIGINT) AS total_duration
 FROM c WHERE call_type = 'success' GROUP BY sid
 """
+
+
+def hop_call_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship stream: hopping 5 s / 3 s success statistics with a 2-second feed watermark.
+
+    The call log is read as a file stream in feed order; closed windows are
+    written once per micro-batch under the job folder, the run is restartable
+    from its checkpoint, and the windows still open when the input ends are
+    flushed into the result.
+    """
+    job = job_folder(spark, "hop_call_stats_stream")
+    return run_hop_call_stats_stream(spark, folder, job, flush=True)
+
+
+def run_hop_call_stats_stream(spark: SparkSession, folder: str, job: str, flush: bool = True,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the flagship stream over ``folder`` with state and checkpoint in ``job``."""
+    closing = C.success_closing_windows(f"{job}/state", 5000, 3000, 2000)
+    stream = load_stream(spark, folder, "call_log", max_files_per_trigger)
+    run_until_idle(stream.writeStream.foreachBatch(closing.process), f"{job}/checkpoint")
+    return closing.result(spark, flush=flush)
+
+
+def hop_call_stats_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch twin of the flagship stream: hopping statistics with the same feed lateness."""
+    return C.late_success_window_stats(load(spark, folder, "call_log"), 5000, 3000, delay_ms=2000)
+
+
+LATE_SUCCESS_HOP_STATS_SQL = _TRIMMED_CALLS + """
+, m AS (SELECT feed_pos, max(call_time) AS mx FROM c GROUP BY feed_pos)
+, w AS (SELECT feed_pos, max(mx) OVER (ORDER BY feed_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm
+        FROM m)
+, k AS (SELECT c.*, (call_time // 3000 - r.k) * 3000 AS ws, wm FROM c JOIN w USING (feed_pos), range(2) r(k)
+        WHERE call_type = 'success')
+SELECT sid, max(call_type) AS call_type, count(*) AS calls, CAST(sum(duration) AS BIGINT) AS total_duration,
+       epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end
+FROM k WHERE call_time < ws + 5000 AND (wm IS NULL OR ws + 5000 - 1 > wm)
+GROUP BY sid, ws
+"""
+
+
+def success_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful calls per station as a continuously updated keyed table, read back at the end.
+
+    The stream keeps one aggregate per station in Spark's state store and, in
+    update mode, upserts each changed station row into the keyed output table.
+    """
+    job = job_folder(spark, "success_count_upsert")
+    counts = C.success_counts(load_stream(spark, folder, "call_log"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{job}/table"))
+    run_until_idle(writer, f"{job}/checkpoint")
+    return read_upserts(spark, f"{job}/table", ["sid"])
+
+
+SUCCESS_COUNTS_SQL = _TRIMMED_CALLS + """
+SELECT sid, count(*) AS calls, CAST(sum(duration) AS BIGINT) AS total_duration
+FROM c WHERE call_type = 'success' GROUP BY sid
+"""
+
+
+def success_duration_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every changing step of the per-station success duration total as withdrawn and added rows."""
+    ok = C.normalize_calls(load(spark, folder, "call_log")).where(C.is_success())
+    steps = CL.running_sum_steps(ok, "sid", "duration", "feed_pos").withColumn("call_type", F.lit(C.SUCCESS)).withColumn(
+        "prev_call_type", F.lit(C.SUCCESS)
+    )
+    changed = (F.col("step") == 1) | ~F.col("prev_total_duration").eqNullSafe(F.col("total_duration"))
+    return CL.retract_changelog(steps, "sid", ["call_type", "total_duration"], changed).select(
+        "sid", "step", "is_add", "call_type", "total_duration"
+    )
+
+
+SUCCESS_CHANGELOG_SQL = _TRIMMED_CALLS + """
+, s AS (SELECT sid, duration, row_number() OVER (PARTITION BY sid ORDER BY feed_pos) AS step FROM c
+        WHERE call_type = 'success')
+, t AS (SELECT sid, step, sum(duration) OVER (PARTITION BY sid ORDER BY step ROWS UNBOUNDED PRECEDING) AS total FROM s)
+, p AS (SELECT sid, step, total, lag(total) OVER (PARTITION BY sid ORDER BY step) AS prev FROM t)
+SELECT sid, step, true AS is_add, 'success' AS call_type, CAST(total AS BIGINT) AS total_duration
+FROM p WHERE step = 1 OR prev IS DISTINCT FROM total
+UNION ALL
+SELECT sid, step, false AS is_add, 'success' AS call_type, CAST(prev AS BIGINT) AS total_duration
+FROM p WHERE step > 1 AND prev IS DISTINCT FROM total
+"""
+
+
+def call_log_clean_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the call log, quarantine bad rows, drop replays and write the clean table by call date.
+
+    Returns the clean table read back.  The load overwrites only the call dates it
+    holds, so rerunning it leaves the table unchanged.
+    """
+    job = job_folder(spark, "call_log_clean_load")
+    clean, quarantine = C.validate_calls(load(spark, folder, "call_log"))
+    write_partitioned(clean, f"{job}/clean", ["call_date"])
+    quarantine.write.mode("overwrite").parquet(f"{job}/quarantine")
+    return spark.read.parquet(f"{job}/clean").select(*C.CLEAN_CALL_COLUMNS)
+
+
+CLEAN_CALLS_SQL = _TRIMMED_CALLS + """
+SELECT DISTINCT feed_pos, sid, call_out, call_in, call_type, epoch_ms(call_time) AS call_time, duration
+FROM c WHERE call_type IN ('success', 'busy', 'barring', 'fail') AND duration IS NOT NULL
+"""
+
+
+def station_stats_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-station call totals merged batch by batch into a keyed target table; replays count once."""
+    job = job_folder(spark, "station_stats_merge")
+    return run_station_stats_merge(spark, folder, job)
+
+
+def run_station_stats_merge(spark: SparkSession, folder: str, job: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the merge stream over ``folder`` with its target and checkpoint in ``job``."""
+    merge = C.StationTotalsMerge(f"{job}/target")
+    stream = load_stream(spark, folder, "call_log", max_files_per_trigger)
+    run_until_idle(stream.writeStream.foreachBatch(merge.process), f"{job}/checkpoint")
+    return merge.current(spark)
+
+
+STATION_TOTALS_SQL = _TRIMMED_CALLS + """
+SELECT sid, count(*) AS calls, count(*) FILTER (WHERE call_type = 'success') AS successes,
+       CAST(coalesce(sum(duration) FILTER (WHERE call_type = 'success'), 0) AS BIGINT) AS total_duration,
+       epoch_ms(max(call_time)) AS last_call_time
+FROM (SELECT DISTINCT * FROM c) GROUP BY sid
+"""

@@ -64,3 +64,14 @@ def create_csv_table(spark: SparkSession, name: str, schema: str, path: str) ->
     opts = ", ".join(f"'{k}' '{v}'" for k, v in CSV_OPTIONS.items() if k != "emptyValue")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({schema}) USING csv OPTIONS ({opts}) LOCATION '{path}'")
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+    """Overwrite only the partitions present in ``df`` (dynamic overwrite), so reloads are idempotent."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .format(fmt)
+        .save(path)
+    )
