@@ -51,18 +51,16 @@ def wrap_int32(x) -> Column:
 def java_hash32(s, factor: int = 1) -> Column:
     """The 32-bit string hash ``h = h*31 + unit`` over UTF-16 units, times ``factor``, wrapping.
 
-    The units come from the UTF-16BE encoding (4 hex digits each); the fold keeps
-    ``h`` in ``[0, 2**32)`` as a BIGINT and maps to the signed range at the end.
+    The units are extracted once as 4-hex-digit groups of the UTF-16BE encoding,
+    so the fold's lambda only touches its own element (linear in the length); the
+    fold keeps ``h`` in ``[0, 2**32)`` as a BIGINT and maps to the signed range.
     """
-    hexed = F.hex(F.encode(_col(s), "UTF-16BE"))
-    n = (F.length(hexed) / 4).cast("int")
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    units = F.regexp_extract_all(F.hex(F.encode(_col(s), "UTF-16BE")), F.lit(".{4}"), 0)
     folded = F.aggregate(
-        positions,
+        units,
         F.lit(0).cast("bigint"),
-        lambda h, i: F.pmod(h * 31 + F.conv(F.substr(hexed, i * 4 + 1, F.lit(4)), 16, 10).cast("bigint"), F.lit(_INT32)),
+        lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("bigint"), F.lit(_INT32)),
     )
-    folded = F.when(_col(s).isNull(), F.lit(None).cast("bigint")).otherwise(folded)
     if factor == 1:
         return wrap_int32(folded)
     return wrap_int32(F.pmod(folded * F.lit(factor).cast("bigint"), F.lit(_INT32)))

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from rillflow.operators import changelog as CL
 from rillflow.operators import stateful as S
 from rillflow.operators.windows import window_open, with_feed_watermark, with_windows
-from rillflow.tables import load
+from rillflow.functions.registry import register_mean_aggregate, register_split_pieces, register_string_hash
+from rillflow.session import job_folder
+from rillflow.sinks.files import create_csv_table
+from rillflow.sinks.upsert import read_upserts, upsert_writer
+from rillflow.sources.feed import read_feed
+from rillflow.streaming.runner import append_to_folder, run_until_idle
+from rillflow.tables import ddl, load, load_stream, table_path
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,3 +164,88 @@ SELECT id, step, true AS is_add, step AS cnt, avg_temp FROM p
 UNION ALL
 SELECT id, step, false AS is_add, step - 1 AS cnt, prev_avg AS avg_temp FROM p WHERE step > 1
 """
+
+
+def udf_string_hash(spark: SparkSession, folder: str, factor: int = 5) -> DataFrame:
+    """The registered 32-bit string hash of every sensor id times ``factor``, called from SQL."""
+    name = register_string_hash(spark)
+    _readings(spark, folder).createOrReplaceTempView("sensor_reading_v")
+    return spark.sql(
+        f"SELECT id, {name}(id, :factor) AS id_hash, temperature FROM sensor_reading_v", args={"factor": factor}
+    )
+
+
+def udtf_split_explode(spark: SparkSession, folder: str, separator: str = "_") -> DataFrame:
+    """Every sensor id split at ``separator`` into (word, length) rows by a registered lateral table function."""
+    name = register_split_pieces(spark)
+    _readings(spark, folder).createOrReplaceTempView("sensor_reading_v")
+    return spark.sql(
+        f"SELECT r.id, p.word, p.length FROM sensor_reading_v r, LATERAL {name}(r.id, :sep) p",
+        args={"sep": separator},
+    )
+
+
+SPLIT_PIECES_SQL = """
+WITH s AS (SELECT id, string_split_regex(id, '_') AS p FROM sensor_reading),
+t AS (SELECT id, CASE WHEN id = '' THEN [''] ELSE
+        p[1:coalesce(list_max(list_transform(generate_series(1, len(p)), lambda i: CASE WHEN p[i] = '' THEN 0 ELSE i END)), 0)]
+      END AS pieces FROM s)
+SELECT id, unnest(pieces) AS word, CAST(length(unnest(pieces)) AS INTEGER) AS length FROM t
+"""
+
+
+def udaf_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean temperature per sensor from a running (sum, count) accumulator, in SQL on a stream.
+
+    Each micro-batch upserts the sensors whose mean changed; the keyed result is
+    read back at the end.
+    """
+    job = job_folder(spark, "udaf_avg")
+    name = register_mean_aggregate(spark)
+    load_stream(spark, folder, "sensor_reading").createOrReplaceTempView("sensor_reading_stream")
+    means = spark.sql(
+        f"SELECT id, {name}(sum(temperature), count(temperature)) AS avg_temp FROM sensor_reading_stream GROUP BY id"
+    )
+    run_until_idle(means.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{job}/table")), f"{job}/checkpoint")
+    return read_upserts(spark, f"{job}/table", ["id"])
+
+
+SENSOR_MEAN_SQL = "SELECT id, avg(temperature) AS avg_temp FROM sensor_reading GROUP BY id"
+
+
+def sensor_csv_table_insert(spark: SparkSession, folder: str, sensor: str = "sensor_1") -> DataFrame:
+    """One sensor's (id, temp) rows appended to a declared headerless CSV table, read back from the table."""
+    job = job_folder(spark, "sensor_csv_table_insert")
+    table = f"sensor_temps_{job.rsplit('/', 1)[-1]}"
+    create_csv_table(spark, table, "id STRING, temp DOUBLE", f"{job}/table")
+    rows = _readings(spark, folder).where(F.col("id") == F.lit(sensor)).select("id", F.col("temperature").alias("temp"))
+    rows.write.insertInto(table)
+    return spark.table(table)
+
+
+def custom_sensor_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor readings served by the partitioned feed source, with event time and a bounded-disorder watermark.
+
+    The stream is written to a folder with Spark's exactly-once file sink and
+    read back.
+    """
+    job = job_folder(spark, "custom_sensor_source")
+    stream = read_feed(spark, table_path(folder, "sensor_reading"), ddl("sensor_reading"), "seq")
+    timed = stream.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "2 seconds")
+    run_until_idle(append_to_folder(timed, f"{job}/readings"), f"{job}/checkpoint")
+    return spark.read.parquet(f"{job}/readings")
+
+
+FEED_ROWS_SQL = "SELECT id, ts, temperature, seq, to_timestamp(ts) AS event_time FROM sensor_reading"
+
+
+STRING_HASH_SQL = """
+WITH u AS (
+  SELECT id, temperature, flatten([[0]] || list_transform(CASE WHEN id = '' THEN [] ELSE string_split(id, '') END,
+      lambda c: CASE WHEN unicode(c) > 65535
+                     THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+                     ELSE [unicode(c)] END)) AS units
+  FROM sensor_reading),
+h AS (SELECT id, temperature, (list_reduce(units, lambda h, x: (h * 31 + x) % 4294967296) * 5) % 4294967296 AS w FROM u)
+SELECT id, CAST(CASE WHEN w >= 2147483648 THEN w - 4294967296 ELSE w END AS INTEGER) AS id_hash, temperature FROM h
+"""

@@ -143,3 +143,21 @@ def word_frequency_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WORD_FREQUENCY_SQL = "SELECT word, CAST(sum(frequency) AS BIGINT) AS frequency FROM word_tally GROUP BY word"
+
+
+SCALAR_STRING_SQL = _PIECES + r"""
+, u AS (
+  SELECT *, flatten([[0]] || list_transform(CASE WHEN line = '' THEN [] ELSE string_split(line, '') END,
+      lambda c: CASE WHEN unicode(c) > 65535
+                     THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+                     ELSE [unicode(c)] END)) AS units
+  FROM t)
+SELECT path, line_no, pieces,
+       regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS trimmed,
+       CAST(len(units) - 1 AS INTEGER) AS utf16_len,
+       CAST(CASE WHEN list_reduce(units, lambda h, x: (h * 31 + x) % 4294967296) >= 2147483648
+                 THEN list_reduce(units, lambda h, x: (h * 31 + x) % 4294967296) - 4294967296
+                 ELSE list_reduce(units, lambda h, x: (h * 31 + x) % 4294967296) END AS INTEGER) AS hash32,
+       path || ':' || CAST(line_no AS VARCHAR) || ': ' || line AS labelled
+FROM u
+"""
