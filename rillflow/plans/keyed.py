@@ -9,7 +9,10 @@ from rillflow.functions import java_rem, trunc_div
 from rillflow.functions import parity_partition as parity_index
 from rillflow.operators import ranking as R
 from rillflow.operators import stateful as S
-from rillflow.tables import load
+from rillflow.streaming.windowed import run_windowed_upsert
+from rillflow.session import job_folder
+from rillflow.streaming.windowed import windowed
+from rillflow.tables import load, load_stream
 
 
 def _values(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,3 +147,84 @@ def parity_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PARITY_PARTITION_SQL = "SELECT seq, key, CAST(((key % 2) + 2) % 2 AS INTEGER) AS partition_id FROM keyed_value"
+
+
+# Processing-time windows: arrival_ts is non-decreasing in feed order, so a zero-delay
+# watermark drops no row and lets the state of finished windows go.
+
+def _arrivals(spark: SparkSession, folder: str, stream: bool) -> DataFrame:
+    if stream:
+        return load_stream(spark, folder, "keyed_value").withWatermark("arrival_ts", "0 seconds")
+    return _values(spark, folder)
+
+
+def keyed_sums(df: DataFrame, keyed: bool) -> DataFrame:
+    """Sum of non-null values per (key and) 5-second tumbling window of arrival time."""
+    return windowed(df, "arrival_ts", 5000, None, ["key"] if keyed else [], [F.sum("value").alias("total")])
+
+
+def keyed_counts(df: DataFrame, keyed: bool) -> DataFrame:
+    """Rows per (key and) 5-second tumbling window of arrival time."""
+    return windowed(df, "arrival_ts", 5000, None, ["key"] if keyed else [], [F.count(F.lit(1)).alias("cnt")])
+
+
+def run_tumble_stream(spark: SparkSession, folder: str, job: str, keyed: bool, measure: str) -> DataFrame:
+    """Run (or resume) one of the processing-time window streams over ``folder``; return its current table."""
+    stream = _arrivals(spark, folder, stream=True)
+    agg = keyed_sums(stream, keyed) if measure == "sum" else keyed_counts(stream, keyed)
+    return run_windowed_upsert(agg, ["key"] if keyed else [], job)
+
+
+def tumble_sum_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, sum of values over 5-second processing-time tumbling windows (stream)."""
+    return run_tumble_stream(spark, folder, job_folder(spark, "tumble_sum_keyed"), True, "sum").select(
+        "key", "window_start", "window_end", "total"
+    )
+
+
+def tumble_sum_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of all values over 5-second processing-time tumbling windows (stream)."""
+    return run_tumble_stream(spark, folder, job_folder(spark, "tumble_sum_all"), False, "sum").select(
+        "window_start", "window_end", "total"
+    )
+
+
+def tumble_count_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, rows and window bounds over 5-second processing-time tumbling windows (stream)."""
+    return run_tumble_stream(spark, folder, job_folder(spark, "tumble_count_keyed"), True, "count").select(
+        "key", "window_start", "window_end", "cnt"
+    )
+
+
+def tumble_count_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per 5-second processing-time tumbling window over the whole stream."""
+    return run_tumble_stream(spark, folder, job_folder(spark, "tumble_count_all"), False, "count").select(
+        "window_start", "window_end", "cnt"
+    )
+
+
+_ARRIVAL_WINDOW = "epoch_us(arrival_ts) // 5000000"
+
+TUMBLE_SUM_KEYED_SQL = f"""
+SELECT key, make_timestamp({_ARRIVAL_WINDOW} * 5000000) AS window_start,
+       make_timestamp({_ARRIVAL_WINDOW} * 5000000 + 5000000) AS window_end, CAST(sum(value) AS BIGINT) AS total
+FROM keyed_value GROUP BY key, {_ARRIVAL_WINDOW}
+"""
+
+TUMBLE_SUM_ALL_SQL = f"""
+SELECT make_timestamp({_ARRIVAL_WINDOW} * 5000000) AS window_start,
+       make_timestamp({_ARRIVAL_WINDOW} * 5000000 + 5000000) AS window_end, CAST(sum(value) AS BIGINT) AS total
+FROM keyed_value GROUP BY {_ARRIVAL_WINDOW}
+"""
+
+TUMBLE_COUNT_KEYED_SQL = f"""
+SELECT key, make_timestamp({_ARRIVAL_WINDOW} * 5000000) AS window_start,
+       make_timestamp({_ARRIVAL_WINDOW} * 5000000 + 5000000) AS window_end, count(*) AS cnt
+FROM keyed_value GROUP BY key, {_ARRIVAL_WINDOW}
+"""
+
+TUMBLE_COUNT_ALL_SQL = f"""
+SELECT make_timestamp({_ARRIVAL_WINDOW} * 5000000) AS window_start,
+       make_timestamp({_ARRIVAL_WINDOW} * 5000000 + 5000000) AS window_end, count(*) AS cnt
+FROM keyed_value GROUP BY {_ARRIVAL_WINDOW}
+"""

@@ -11,7 +11,8 @@ from rillflow.operators import joins as J
 from rillflow.operators import text as T
 from rillflow.session import job_folder
 from rillflow.sinks import files as K
-from rillflow.tables import load
+from rillflow.streaming.windowed import flush_open_windows, run_windowed_append, run_windowed_upsert, windowed, windowed_output
+from rillflow.tables import load, load_stream
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,3 +162,47 @@ SELECT path, line_no, pieces,
        path || ':' || CAST(line_no AS VARCHAR) || ': ' || line AS labelled
 FROM u
 """
+
+
+# Streaming word counts over sliding processing-time windows (arrival_ts stands for the
+# time a line was read; it is the event-time column of the stream).
+
+def _timed_words(lines: DataFrame) -> DataFrame:
+    return lines.select("arrival_ts", F.explode(java_split("line", WHITESPACE)).alias("word"))
+
+
+def sliding_counts(lines: DataFrame) -> DataFrame:
+    """Word occurrences per 5-second window starting every second."""
+    return windowed(_timed_words(lines), "arrival_ts", 5000, 1000, ["word"], [F.count(F.lit(1)).alias("cnt")])
+
+
+def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return load_stream(spark, folder, "text_line").withWatermark("arrival_ts", "0 seconds")
+
+
+def sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming word count over sliding 5 s / 1 s windows of arrival time; the final table is read back."""
+    job = job_folder(spark, "sliding_word_count")
+    result = run_windowed_upsert(sliding_counts(_line_stream(spark, folder)), ["word"], job)
+    return result.select("word", "window_start", "window_end", "cnt")
+
+
+def run_restartable_word_count(spark: SparkSession, folder: str, job: str, end_of_input: bool) -> DataFrame:
+    """Run or resume the append-mode sliding word count; with ``end_of_input`` flush open windows."""
+    run_windowed_append(sliding_counts(_line_stream(spark, folder)), job)
+    if end_of_input:
+        flush_open_windows(spark, job, sliding_counts(_lines(spark, folder)), ["word"])
+    return windowed_output(spark, job, flushed=end_of_input).select("word", "window_start", "window_end", "cnt")
+
+
+def restartable_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The sliding word count as a restartable job writing each closed window once; flushed at the end."""
+    return run_restartable_word_count(spark, folder, job_folder(spark, "restartable_word_count"), end_of_input=True)
+
+
+SLIDING_WORD_COUNT_SQL = _PIECES + """
+, w AS (SELECT unnest(pieces) AS word, epoch_us(arrival_ts) // 1000000 AS sec FROM t)
+SELECT word, make_timestamp((sec - k) * 1000000) AS window_start, make_timestamp((sec - k + 5) * 1000000) AS window_end,
+       count(*) AS cnt
+FROM w, range(5) r(k) GROUP BY word, sec - k
+"""
