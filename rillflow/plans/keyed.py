@@ -228,3 +228,33 @@ SELECT make_timestamp({_ARRIVAL_WINDOW} * 5000000) AS window_start,
        make_timestamp({_ARRIVAL_WINDOW} * 5000000 + 5000000) AS window_end, count(*) AS cnt
 FROM keyed_value GROUP BY {_ARRIVAL_WINDOW}
 """
+
+
+def key_profile_call(row: dict) -> dict:
+    """Stand-in for a remote key-profile service: describes a key (its parity and magnitude band).
+
+    A deployment passes its own client call; this one answers locally so the job
+    runs where no service is reachable.
+    """
+    key = row["key"]
+    band = len(str(abs(key)))
+    return {
+        "seq": row["seq"], "key": key, "value": row["value"],
+        "profile": f"{'even' if key % 2 == 0 else 'odd'}-{band}",
+    }
+
+
+def async_lookup(spark: SparkSession, folder: str, capacity: int = 20, threads: int = 4,
+                 timeout_s: float = 60.0) -> DataFrame:
+    """Every keyed value enriched through the key-profile call, at most ``capacity`` calls in flight per task."""
+    from rillflow.operators.enrich import async_enrich
+
+    rows = _values(spark, folder).select("seq", "key", "value")
+    return async_enrich(rows, key_profile_call, "seq bigint, key bigint, value bigint, profile string",
+                        capacity=capacity, threads=threads, timeout_s=timeout_s)
+
+
+KEY_PROFILE_SQL = """
+SELECT seq, key, value, CASE WHEN key % 2 = 0 THEN 'even' ELSE 'odd' END || '-' || CAST(length(CAST(abs(key) AS VARCHAR)) AS VARCHAR) AS profile
+FROM keyed_value
+"""
