@@ -86,7 +86,7 @@ class ClosingWindows:
             return None, None
         last = done[-1]
         mark = spark.read.parquet(f"{self.marks_path}/batch_id={last}").first()["max_ms"]
-        open_path = f"{self.windows_path}/batch_id={last}/closed=false"
+        open_path = f"{self.windows_path}/batch_id={last}/status=open"
         try:
             carried = spark.read.parquet(open_path)
         except Exception:
@@ -118,9 +118,9 @@ class ClosingWindows:
             else:
                 closed = F.unix_millis("window_end") - 1 <= F.lit(new_max - self.delay_ms)
             (
-                merged.withColumn("closed", closed)
+                merged.withColumn("status", F.when(closed, F.lit("closed")).otherwise(F.lit("open")))
                 .write.mode("overwrite")
-                .partitionBy("closed")
+                .partitionBy("status")
                 .parquet(f"{self.windows_path}/batch_id={batch_id}")
             )
             spark.createDataFrame([(new_max,)], "max_ms bigint").write.mode("overwrite").parquet(
@@ -139,7 +139,7 @@ class ClosingWindows:
         if not done:
             raise FileNotFoundError(f"no completed batches under {self.windows_path}")
         written = spark.read.parquet(self.windows_path)
-        keep = F.col("closed")
+        keep = F.col("status") == F.lit("closed")
         if flush:
-            keep = keep | ((F.col("batch_id") == F.lit(done[-1])) & ~F.col("closed"))
+            keep = keep | ((F.col("batch_id") == F.lit(done[-1])) & (F.col("status") == F.lit("open")))
         return written.where(keep).select(*self.final)
