@@ -193,3 +193,15 @@ class StationTotalsMerge:
         return latest.select(
             "sid", "calls", "successes", "total_duration", millis_to_time("last_call_ms").alias("last_call_time")
         )
+
+
+def late_success_drops(
+    calls: DataFrame, size_ms: int, slide_ms: int | None = None, delay_ms: int = 2000, order_col: str = "feed_pos"
+) -> DataFrame:
+    """Per station and window: successful (row, window) pairs the feed-order bound drops as late."""
+    base = normalize_calls(calls).select(order_col, "sid", "call_type", "call_time", "event_time")
+    marked = with_feed_watermark(base, order_col, "call_time", delay_ms)
+    pairs = with_windows(marked.where(is_success()), "event_time", size_ms, slide_ms).where(~window_open())
+    return pairs.groupBy("sid", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("dropped"), F.max("watermark_ms").alias("max_watermark_ms")
+    )

@@ -251,3 +251,35 @@ SELECT sid, count(*) AS calls, count(*) FILTER (WHERE call_type = 'success') AS
        epoch_ms(max(call_time)) AS last_call_time
 FROM (SELECT DISTINCT * FROM c) GROUP BY sid
 """
+
+
+def late_call_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and 3 s window: successful calls dropped as late under the 2 s feed-order bound."""
+    drops = C.late_success_drops(load(spark, folder, "call_log"), 3000, None, delay_ms=2000)
+    return drops.select("sid", "window_start", "window_end", "dropped", "max_watermark_ms")
+
+
+LATE_DROPS_SQL = _TRIMMED_CALLS + """
+, m AS (SELECT feed_pos, max(call_time) AS mx FROM c GROUP BY feed_pos)
+, w AS (SELECT feed_pos, max(mx) OVER (ORDER BY feed_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm
+        FROM m)
+, k AS (SELECT c.*, call_time // 3000 * 3000 AS ws, wm FROM c JOIN w USING (feed_pos) WHERE call_type = 'success')
+SELECT sid, epoch_ms(ws) AS window_start, epoch_ms(ws + 3000) AS window_end, count(*) AS dropped,
+       max(wm) AS max_watermark_ms
+FROM k WHERE wm IS NOT NULL AND ws + 3000 - 1 <= wm GROUP BY sid, ws
+"""
+
+
+def call_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Call-log rows the clean load rejects (one per feed position), with the reason."""
+    _, quarantine = C.validate_calls(load(spark, folder, "call_log"))
+    return quarantine.dropDuplicates(["feed_pos"]).select("feed_pos", "sid", "call_type", "duration", "reason")
+
+
+CALL_QUARANTINE_SQL = _TRIMMED_CALLS + """
+SELECT DISTINCT feed_pos, sid, call_type, duration,
+       CASE WHEN call_type IS NULL THEN 'missing call_type'
+            WHEN call_type NOT IN ('success', 'busy', 'barring', 'fail') THEN 'unknown call_type'
+            ELSE 'missing duration' END AS reason
+FROM c WHERE call_type IS NULL OR call_type NOT IN ('success', 'busy', 'barring', 'fail') OR duration IS NULL
+"""

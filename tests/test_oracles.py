@@ -19,6 +19,8 @@ CASES = [
     (calls.success_duration_changelog, calls.SUCCESS_CHANGELOG_SQL),
     (calls.call_log_clean_load, calls.CLEAN_CALLS_SQL),
     (calls.station_stats_merge, calls.STATION_TOTALS_SQL),
+    (calls.late_call_drops, calls.LATE_DROPS_SQL),
+    (calls.call_quarantine, calls.CALL_QUARANTINE_SQL),
     (sensors.sensor_count_avg, sensors.SENSOR_COUNT_AVG_SQL),
     (sensors.sensor_count_avg_fluent, sensors.SENSOR_COUNT_AVG_SQL),
     (sensors.filter_rows, sensors.SENSOR_FILTER_SQL),
