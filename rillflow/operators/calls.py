@@ -142,12 +142,11 @@ class StationTotalsMerge:
     RANGE = 1 << 20  # feed positions per partition of the applied set
 
     def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def _done(self, spark, sub: str) -> list[int]:
-        from rillflow.streaming.closing import _batch_folders
+        from rillflow.streaming.versions import BatchVersions
 
-        return _batch_folders(spark, f"{self.path}/{sub}")
+        self.path = path.rstrip("/")
+        self.applied = BatchVersions(f"{self.path}/applied")
+        self.target = BatchVersions(f"{self.path}/target")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -157,9 +156,9 @@ class StationTotalsMerge:
             .dropDuplicates(["feed_pos"])
             .withColumn("feed_range", F.floor(F.col("feed_pos") / F.lit(self.RANGE)).cast("bigint"))
         )
-        earlier = [b for b in self._done(spark, "applied") if b < batch_id]
+        earlier = self.applied.before(spark, batch_id)
         if earlier:
-            applied = spark.read.parquet(f"{self.path}/applied").where(F.col("batch_id").isin(earlier))
+            applied = spark.read.parquet(self.applied.path).where(F.col("batch_id").isin(earlier))
             rows = rows.join(applied.select("feed_range", "feed_pos"), ["feed_range", "feed_pos"], "left_anti")
         rows = rows.persist()
         try:
@@ -170,26 +169,23 @@ class StationTotalsMerge:
                 F.coalesce(F.sum(F.when(ok, F.col("duration"))), F.lit(0)).alias("total_duration"),
                 F.max("call_time").alias("last_call_ms"),
             )
-            targets = [b for b in self._done(spark, "target") if b < batch_id]
-            if targets:
-                prior = spark.read.parquet(f"{self.path}/target/batch_id={targets[-1]}")
+            prior = self.target.latest_before(spark, batch_id)
+            if prior is not None:
                 delta = delta.unionByName(prior).groupBy("sid").agg(
                     F.sum("calls").alias("calls"), F.sum("successes").alias("successes"),
                     F.sum("total_duration").alias("total_duration"), F.max("last_call_ms").alias("last_call_ms"),
                 )
-            delta.write.mode("overwrite").parquet(f"{self.path}/target/batch_id={batch_id}")
-            rows.select("feed_range", "feed_pos").write.mode("overwrite").partitionBy("feed_range").parquet(
-                f"{self.path}/applied/batch_id={batch_id}"
-            )
+            self.target.write(delta, batch_id)
+            self.applied.write(rows.select("feed_range", "feed_pos"), batch_id, ["feed_range"])
         finally:
             rows.unpersist()
 
     def current(self, spark) -> DataFrame:
         """The target's latest version: sid, calls, successes, total_duration, last_call_time."""
-        done = self._done(spark, "target")
+        done = self.target.done(spark)
         if not done:
             raise FileNotFoundError(f"no merged batches under {self.path}")
-        latest = spark.read.parquet(f"{self.path}/target/batch_id={done[-1]}")
+        latest = spark.read.parquet(self.target.folder(done[-1]))
         return latest.select(
             "sid", "calls", "successes", "total_duration", millis_to_time("last_call_ms").alias("last_call_time")
         )

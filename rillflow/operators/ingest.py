@@ -19,26 +19,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEY = ["id", "ts", "temperature"]
-
-
-def _done(spark: SparkSession, path: str) -> list[int]:
-    from rillflow.streaming.closing import _batch_folders
+from rillflow.streaming.versions import BatchVersions
 
-    return _batch_folders(spark, path)
+KEY = ["id", "ts", "temperature"]
 
 
 class ReadingIngest:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self.quarantined = BatchVersions(f"{self.path}/quarantine")
+        self.kept = BatchVersions(f"{self.path}/clean")
+        self.seen = BatchVersions(f"{self.path}/seen")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            batch.where(~F.col("ok")).select(
+            bad = batch.where(~F.col("ok")).select(
                 "partition", "offset", F.col("value").alias("raw_value"), F.lit("unparsable").alias("reason")
-            ).write.mode("overwrite").parquet(f"{self.path}/quarantine/batch_id={batch_id}")
+            )
+            self.quarantined.write(bad, batch_id)
 
             first = F.min_by(
                 F.struct("partition", "offset", "timestamp"), F.struct("timestamp", "partition", "offset")
@@ -48,23 +48,21 @@ class ReadingIngest:
                 .select(*KEY, "_first.partition", "_first.offset", "_first.timestamp")
                 .withColumn("ts_hour", F.floor(F.col("ts") / 3600).cast("bigint"))
             )
-            earlier = [b for b in _done(spark, f"{self.path}/seen") if b < batch_id]
+            earlier = self.seen.before(spark, batch_id)
             if earlier:
-                seen = spark.read.parquet(f"{self.path}/seen").where(F.col("batch_id").isin(earlier))
+                seen = spark.read.parquet(self.seen.path).where(F.col("batch_id").isin(earlier))
                 kept = kept.join(seen.select("ts_hour", *KEY), ["ts_hour", *KEY], "left_anti")
             kept = kept.persist()
-            kept.drop("ts_hour").write.mode("overwrite").parquet(f"{self.path}/clean/batch_id={batch_id}")
-            kept.select("ts_hour", *KEY).write.mode("overwrite").partitionBy("ts_hour").parquet(
-                f"{self.path}/seen/batch_id={batch_id}"
-            )
+            self.kept.write(kept.drop("ts_hour"), batch_id)
+            self.seen.write(kept.select("ts_hour", *KEY), batch_id, ["ts_hour"])
             kept.unpersist()
         finally:
             batch.unpersist()
 
     def clean(self, spark: SparkSession) -> DataFrame:
         """The clean readings table: id, ts (UTC instant), temperature, partition, offset."""
-        rows = spark.read.parquet(f"{self.path}/clean")
+        rows = self.kept.read_all(spark)
         return rows.select("id", F.timestamp_seconds("ts").alias("ts"), "temperature", "partition", "offset")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/quarantine")
+        return self.quarantined.read_all(spark)

@@ -27,20 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators.windows import window_open, with_feed_watermark, with_windows
-
-
-def _batch_folders(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+from rillflow.streaming.versions import BatchVersions
 
 
 class ClosingWindows:
@@ -72,24 +59,18 @@ class ClosingWindows:
         self.prepare, self.partial, self.merge, self.final = prepare, partial, merge, final
         self.order_col = order_col
 
-    @property
-    def windows_path(self) -> str:
-        return f"{self.path}/windows"
-
-    @property
-    def marks_path(self) -> str:
-        return f"{self.path}/marks"
+        self.windows = BatchVersions(f"{self.path}/windows")
+        self.marks = BatchVersions(f"{self.path}/marks")
 
     def _previous(self, spark: SparkSession, batch_id: int):
-        done = [b for b in _batch_folders(spark, self.marks_path) if b < batch_id]
+        done = self.marks.before(spark, batch_id)
         if not done:
             return None, None
         last = done[-1]
-        mark = spark.read.parquet(f"{self.marks_path}/batch_id={last}").first()["max_ms"]
-        open_path = f"{self.windows_path}/batch_id={last}/status=open"
+        mark = spark.read.parquet(self.marks.folder(last)).first()["max_ms"]
         try:
-            carried = spark.read.parquet(open_path)
-        except Exception:
+            carried = spark.read.parquet(f"{self.windows.folder(last)}/status=open")
+        except Exception:  # the batch left no open window
             carried = None
         return mark, carried
 
@@ -117,15 +98,9 @@ class ClosingWindows:
                 closed = F.lit(False)
             else:
                 closed = F.unix_millis("window_end") - 1 <= F.lit(new_max - self.delay_ms)
-            (
-                merged.withColumn("status", F.when(closed, F.lit("closed")).otherwise(F.lit("open")))
-                .write.mode("overwrite")
-                .partitionBy("status")
-                .parquet(f"{self.windows_path}/batch_id={batch_id}")
-            )
-            spark.createDataFrame([(new_max,)], "max_ms bigint").write.mode("overwrite").parquet(
-                f"{self.marks_path}/batch_id={batch_id}"
-            )
+            status = F.when(closed, F.lit("closed")).otherwise(F.lit("open"))
+            self.windows.write(merged.withColumn("status", status), batch_id, ["status"])
+            self.marks.write(spark.createDataFrame([(new_max,)], "max_ms bigint"), batch_id)
         finally:
             rows.unpersist()
 
@@ -135,10 +110,10 @@ class ClosingWindows:
 
     def result(self, spark: SparkSession, flush: bool = False) -> DataFrame:
         """Every closed window written so far; with ``flush`` also the windows still open at the end."""
-        done = _batch_folders(spark, self.windows_path)
+        done = self.windows.done(spark)
         if not done:
-            raise FileNotFoundError(f"no completed batches under {self.windows_path}")
-        written = spark.read.parquet(self.windows_path)
+            raise FileNotFoundError(f"no completed batches under {self.windows.path}")
+        written = self.windows.read_all(spark)
         keep = F.col("status") == F.lit("closed")
         if flush:
             keep = keep | ((F.col("batch_id") == F.lit(done[-1])) & (F.col("status") == F.lit("open")))
