@@ -25,20 +25,22 @@ def running_totals(
     sums: dict[str, Column] | None = None,
     position_col: str = "position",
     range_rows: int = DEFAULT_RANGE_ROWS,
+    tiebreak: list[Column] | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row within its keys in ``order_col`` order, and running sums.
 
     ``sums`` maps an output column to an expression; its running total covers the
     row itself and every earlier row of the same keys (SQL ``sum`` semantics: nulls
     are skipped and a total over only nulls is null).  Rows sharing an order value
-    get consecutive positions.
+    get consecutive positions, ordered by ``tiebreak`` when given.
     """
     sums = sums or {}
+    order = [F.col(order_col), *(tiebreak or [])]
     staged = df.withColumn("_rng", _range_of(order_col, range_rows))
     for name, expr in sums.items():
         staged = staged.withColumn(f"_v_{name}", expr)
-    inner = Window.partitionBy(*keys, "_rng").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    staged = staged.withColumn("_pos_in", F.row_number().over(Window.partitionBy(*keys, "_rng").orderBy(order_col)))
+    inner = Window.partitionBy(*keys, "_rng").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_pos_in", F.row_number().over(Window.partitionBy(*keys, "_rng").orderBy(*order)))
     for name in sums:
         staged = staged.withColumn(f"_s_{name}", F.sum(f"_v_{name}").over(inner))
 
@@ -61,14 +63,18 @@ def running_totals(
 
 def previous_value(
     df: DataFrame, keys: list[str], order_col: str, value_col: str, out_col: str,
-    range_rows: int = DEFAULT_RANGE_ROWS,
+    range_rows: int = DEFAULT_RANGE_ROWS, tiebreak: list[Column] | None = None,
 ) -> DataFrame:
-    """Add ``out_col`` = ``value_col`` of the row just before in the same keys (null for the first row)."""
+    """Add ``out_col`` = ``value_col`` of the row just before in the same keys (null for the first row).
+
+    Rows sharing an order value are ordered by ``tiebreak`` when given.
+    """
+    order = [F.col(order_col), *(tiebreak or [])]
     staged = df.withColumn("_rng", _range_of(order_col, range_rows))
-    w = Window.partitionBy(*keys, "_rng").orderBy(order_col)
+    w = Window.partitionBy(*keys, "_rng").orderBy(*order)
     staged = staged.withColumn("_lag_in", F.lag(value_col).over(w)).withColumn("_first_in", F.row_number().over(w) == 1)
     last_of_range = staged.groupBy(*keys, "_rng").agg(
-        F.max_by(F.col(value_col), F.col(order_col)).alias("_last")
+        F.max_by(F.col(value_col), F.struct(*order)).alias("_last")
     )
     carried = last_of_range.select(
         *keys, "_rng", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_rng")).alias("_last_before")

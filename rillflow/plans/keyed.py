@@ -9,6 +9,7 @@ from rillflow.functions import java_rem, trunc_div
 from rillflow.functions import parity_partition as parity_index
 from rillflow.operators import ranking as R
 from rillflow.operators import stateful as S
+from rillflow.streaming.carried import CountWindowStep
 from rillflow.streaming.windowed import run_windowed_upsert
 from rillflow.session import job_folder
 from rillflow.streaming.windowed import windowed
@@ -100,7 +101,15 @@ FROM keyed_value ORDER BY key, value DESC NULLS LAST, seq LIMIT 5
 
 
 def count_window_avg(spark: SparkSession, folder: str, size: int = 2) -> DataFrame:
-    """Per key, the truncated mean of every ``size`` consecutive non-null values."""
+    """Per key, the truncated mean of every ``size`` consecutive non-null values, as a stream."""
+    job = job_folder(spark, "count_window_avg")
+    step = CountWindowStep(f"{job}/state", size=size)
+    out = step.run(load_stream(spark, folder, "keyed_value"), f"{job}/checkpoint")
+    return out.select("key", "group_no", "last_seq", "avg_value")
+
+
+def count_window_avg_batch(spark: SparkSession, folder: str, size: int = 2) -> DataFrame:
+    """Batch twin over the whole table."""
     return S.count_window_means(_values(spark, folder), "key", "value", "seq", size)
 
 

@@ -13,6 +13,7 @@ from rillflow.session import job_folder
 from rillflow.sinks.files import create_csv_table
 from rillflow.sinks.upsert import read_upserts, upsert_writer
 from rillflow.sources.feed import read_feed
+from rillflow.streaming.carried import JumpAlertStep, RunningCountStep
 from rillflow.streaming.runner import append_to_folder, run_until_idle
 from rillflow.tables import ddl, load, load_stream, table_path
 
@@ -111,7 +112,14 @@ FROM k WHERE wm IS NULL OR ws + 10000 - 1 > wm GROUP BY id, ws
 
 
 def running_count_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """For every reading, how many readings its sensor has had so far in feed order."""
+    """For every reading, how many readings its sensor has had so far, as a stream with carried counts."""
+    job = job_folder(spark, "running_count_by_key")
+    step = RunningCountStep(f"{job}/state", "id")
+    return step.run(load_stream(spark, folder, "sensor_reading"), f"{job}/checkpoint").select("seq", "id", "running_count")
+
+
+def running_count_by_key_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch twin: running counts over the whole table."""
     return S.running_count(_readings(spark, folder), "id").select("seq", "id", "running_count")
 
 
@@ -121,7 +129,15 @@ SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq) AS running_coun
 
 
 def running_count_by_bucket(spark: SparkSession, folder: str, buckets: int = 4) -> DataFrame:
-    """For every reading, the running count of its bucket ``seq mod buckets``."""
+    """For every reading, the running count of its bucket ``seq mod buckets``, as a stream with carried counts."""
+    job = job_folder(spark, "running_count_by_bucket")
+    stream = load_stream(spark, folder, "sensor_reading").withColumn("bucket", S.bucket_of("seq", buckets))
+    step = RunningCountStep(f"{job}/state", "bucket")
+    return step.run(stream, f"{job}/checkpoint").select("seq", "bucket", "running_count")
+
+
+def running_count_by_bucket_batch(spark: SparkSession, folder: str, buckets: int = 4) -> DataFrame:
+    """Batch twin: bucket running counts over the whole table."""
     return S.running_count_by_bucket(_readings(spark, folder), buckets).select("seq", "bucket", "running_count")
 
 
@@ -132,7 +148,17 @@ FROM sensor_reading
 
 
 def jump_alert(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
-    """Readings that differ from the sensor's previous reading by ``threshold`` degrees or more."""
+    """Readings that differ from the sensor's previous reading by ``threshold`` or more, as a stream."""
+    job = job_folder(spark, "jump_alert")
+    step = JumpAlertStep(f"{job}/state", threshold=threshold)
+    alerts = step.run(load_stream(spark, folder, "sensor_reading"), f"{job}/checkpoint")
+    return alerts.select(
+        "id", "seq", F.col("previous_value").alias("previous_temp"), F.col("current_value").alias("current_temp")
+    )
+
+
+def jump_alert_batch(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
+    """Batch twin: alerts over the whole table."""
     alerts = S.jump_alerts(_readings(spark, folder), "id", "temperature", "seq", threshold)
     return alerts.select(
         "id", "seq", F.col("previous_value").alias("previous_temp"), F.col("current_value").alias("current_temp")

@@ -29,8 +29,11 @@ CASES = [
     (sensors.tumble_sensor_avg, sensors.SENSOR_TUMBLE_AVG_SQL),
     (sensors.ascending_sensor_window_count, sensors.SENSOR_ASCENDING_COUNT_SQL),
     (sensors.running_count_by_key, sensors.SENSOR_RUNNING_COUNT_SQL),
+    (sensors.running_count_by_key_batch, sensors.SENSOR_RUNNING_COUNT_SQL),
     (sensors.running_count_by_bucket, sensors.SENSOR_BUCKET_COUNT_SQL),
+    (sensors.running_count_by_bucket_batch, sensors.SENSOR_BUCKET_COUNT_SQL),
     (sensors.jump_alert, sensors.SENSOR_JUMP_ALERT_SQL),
+    (sensors.jump_alert_batch, sensors.SENSOR_JUMP_ALERT_SQL),
     (sensors.sensor_count_avg_changelog, sensors.SENSOR_CHANGELOG_SQL),
     (sensors.udf_string_hash, sensors.STRING_HASH_SQL),
     (sensors.udtf_split_explode, sensors.SPLIT_PIECES_SQL),
@@ -44,6 +47,7 @@ CASES = [
     (keyed.group_smallest_rows, keyed.GROUP_SMALLEST_ROWS_SQL),
     (keyed.global_top_rows, keyed.GLOBAL_TOP_ROWS_SQL),
     (keyed.count_window_avg, keyed.COUNT_WINDOW_AVG_SQL),
+    (keyed.count_window_avg_batch, keyed.COUNT_WINDOW_AVG_SQL),
     (keyed.parity_rows, keyed.PARITY_SPLIT_SQL),
     (keyed.parity_partition, keyed.PARITY_PARTITION_SQL),
     (keyed.tumble_sum_keyed, keyed.TUMBLE_SUM_KEYED_SQL),

@@ -16,8 +16,8 @@ def test_filter_and_projection_reach_the_scan(spark, small_dir):
 def test_native_operators_run_no_python(spark, small_dir):
     for df in (
         calls.hop_call_stats(spark, small_dir), calls.late_call_stats(spark, small_dir),
-        text.scalar_string(spark, small_dir), sensors.running_count_by_key(spark, small_dir),
-        sensors.jump_alert(spark, small_dir), text.file_word_count(spark, small_dir),
+        text.scalar_string(spark, small_dir), sensors.running_count_by_key_batch(spark, small_dir),
+        sensors.jump_alert_batch(spark, small_dir), text.file_word_count(spark, small_dir),
     ):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
@@ -30,5 +30,5 @@ def test_age_lookup_broadcasts_the_small_side(spark, small_dir):
 
 def test_feed_order_windows_are_partitioned(spark, small_dir):
     # The per-key running count is partitioned by key and feed range, never by key alone.
-    plan = _plan(sensors.running_count_by_key(spark, small_dir))
+    plan = _plan(sensors.running_count_by_key_batch(spark, small_dir))
     assert "hashpartitioning(id" in plan and "_rng" in plan

@@ -169,3 +169,37 @@ def test_success_filter_is_exact(spark, scratch):
     write_part(data, "call_log", [_call("s", k, i * 10, 1, i) for i, k in enumerate(kinds)], 0)
     got = C.success_counts(load(spark, data, "call_log")).collect()
     assert [(r.sid, r.calls) for r in got] == [("s", 2)]
+
+
+def test_carried_state_steps_equal_batch_across_restarts(spark, scratch):
+    from rillflow.streaming.carried import CountWindowStep, JumpAlertStep, RunningCountStep
+
+    # Made-up readings: seq 2 is replayed across the batch boundary, s2 has a missing value.
+    parts = [
+        [("s1", 1, 20.0, 0), ("s2", 1, 5.0, 1), ("s1", 2, 31.0, 2)],
+        [("s1", 2, 31.0, 2), ("s2", 3, None, 3), ("s1", 4, 19.5, 4)],
+        [("s2", 5, 16.0, 5), ("s1", 6, 19.0, 6), ("s3", 6, -3.0, 7)],
+    ]
+    data = f"{scratch}/in"
+    counts = RunningCountStep(f"{scratch}/counts", "id")
+    alerts = JumpAlertStep(f"{scratch}/alerts")
+    for i, rows in enumerate(parts):
+        write_part(data, "sensor_reading", rows, i)
+        stream = load_stream(spark, data, "sensor_reading", max_files_per_trigger=1)
+        got_counts = counts.run(stream, f"{scratch}/ck-counts")
+        got_alerts = alerts.run(stream, f"{scratch}/ck-alerts")
+    batch = load(spark, data, "sensor_reading")
+    assert _rows(got_counts.select("id", "seq", "running_count")) == _rows(
+        S.running_count(batch, "id").select("id", "seq", "running_count")
+    )
+    assert _rows(got_alerts) == _rows(S.jump_alerts(batch)) == [("s1", 2, 20.0, 31.0), ("s1", 4, 31.0, 19.5),
+                                                                ("s2", 5, 5.0, 16.0)]
+
+    kv = f"{scratch}/kv"
+    groups = CountWindowStep(f"{scratch}/groups", size=2)
+    values = [(0, 1, 3), (1, 1, 5), (2, 1, 7), (3, 2, -7), (4, 1, 4), (5, 2, None), (6, 2, -4), (7, 1, 2), (8, 1, 9)]
+    for i in range(0, len(values), 3):
+        write_part(kv, "keyed_value", [(s, k, v, None) for s, k, v in values[i:i + 3]], i)
+        got = groups.run(load_stream(spark, kv, "keyed_value", max_files_per_trigger=1), f"{scratch}/ck-groups")
+    expected = [(1, 1, 1, 4), (1, 2, 4, 5), (1, 3, 8, 5), (2, 1, 6, -5)]
+    assert _rows(got.select("key", "group_no", "last_seq", "avg_value")) == expected
