@@ -14,6 +14,7 @@ from rillflow.sinks.files import create_csv_table
 from rillflow.sinks.upsert import read_upserts, upsert_writer
 from rillflow.sources.feed import read_feed
 from rillflow.streaming.carried import JumpAlertStep, RunningCountStep
+from rillflow.streaming.closing import ClosingWindows
 from rillflow.streaming.runner import append_to_folder, run_until_idle
 from rillflow.tables import ddl, load, load_stream, table_path
 
@@ -81,8 +82,43 @@ def windowed_sensor_stats(
     )
 
 
+def sensor_closing_windows(path: str, size_ms: int, delay_ms: int, unit: str = "seconds") -> ClosingWindows:
+    """Streaming form of :func:`windowed_sensor_stats`: each window emitted once when it closes."""
+    factor = 1000 if unit in ("seconds", "s") else 1
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.select(
+            "seq", (F.col("ts") * F.lit(factor)).alias("time_ms"), F.lit(True).alias("use"), "id", "temperature"
+        )
+
+    return ClosingWindows(
+        path, ["id"], size_ms, None, delay_ms, prepare,
+        partial=[F.count(F.lit(1)).alias("cnt"), F.sum("temperature").alias("temp_sum"),
+                 F.count("temperature").alias("temp_n")],
+        merge=[F.sum("cnt").alias("cnt"), F.sum("temp_sum").alias("temp_sum"), F.sum("temp_n").alias("temp_n")],
+        final=["id", "cnt", F.when(F.col("temp_n") > 0, F.col("temp_sum") / F.col("temp_n")).alias("avg_temp"),
+               "window_start", "window_end"],
+        order_col="seq",
+    )
+
+
+def run_sensor_windows(spark: SparkSession, folder: str, job: str, delay_ms: int, unit: str = "seconds",
+                       flush: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run or resume the 10-second sensor window stream with state and checkpoint in ``job``."""
+    closing = sensor_closing_windows(f"{job}/state", 10_000, delay_ms, unit)
+    stream = load_stream(spark, folder, "sensor_reading", max_files_per_trigger)
+    run_until_idle(stream.writeStream.foreachBatch(closing.process), f"{job}/checkpoint")
+    return closing.result(spark, flush=flush)
+
+
 def tumble_sensor_avg(spark: SparkSession, folder: str, unit: str = "seconds") -> DataFrame:
-    """Per sensor and 10-second window: count, mean temperature and bounds, 2-second disorder bound."""
+    """Per sensor and 10-second window, 2-second disorder bound: count, mean and bounds, as an append stream."""
+    stats = run_sensor_windows(spark, folder, job_folder(spark, "tumble_sensor_avg"), 2000, unit)
+    return stats.select("id", "cnt", "avg_temp", "window_start", "window_end")
+
+
+def tumble_sensor_avg_batch(spark: SparkSession, folder: str, unit: str = "seconds") -> DataFrame:
+    """Batch twin over the whole table."""
     stats = windowed_sensor_stats(_readings(spark, folder), 10_000, 2000, unit)
     return stats.select("id", "cnt", "avg_temp", "window_start", "window_end")
 
@@ -100,7 +136,13 @@ FROM k WHERE wm IS NULL OR ws + 10000 - 1 > wm GROUP BY id, ws
 
 
 def ascending_sensor_window_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sensor and 10-second window, readings counted under an ascending (zero-delay) watermark."""
+    """Per sensor and 10-second window, readings counted under an ascending (zero-delay) watermark, as a stream."""
+    stats = run_sensor_windows(spark, folder, job_folder(spark, "ascending_sensor_window_count"), 0)
+    return stats.select("id", "window_start", "window_end", "cnt")
+
+
+def ascending_sensor_window_count_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch twin over the whole table."""
     stats = windowed_sensor_stats(_readings(spark, folder), 10_000, 0)
     return stats.select("id", "window_start", "window_end", "cnt")
 

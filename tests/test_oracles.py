@@ -27,7 +27,9 @@ CASES = [
     (sensors.filter_rows_fluent, sensors.SENSOR_FILTER_SQL),
     (sensors.project_rename, sensors.SENSOR_PROJECT_SQL),
     (sensors.tumble_sensor_avg, sensors.SENSOR_TUMBLE_AVG_SQL),
+    (sensors.tumble_sensor_avg_batch, sensors.SENSOR_TUMBLE_AVG_SQL),
     (sensors.ascending_sensor_window_count, sensors.SENSOR_ASCENDING_COUNT_SQL),
+    (sensors.ascending_sensor_window_count_batch, sensors.SENSOR_ASCENDING_COUNT_SQL),
     (sensors.running_count_by_key, sensors.SENSOR_RUNNING_COUNT_SQL),
     (sensors.running_count_by_key_batch, sensors.SENSOR_RUNNING_COUNT_SQL),
     (sensors.running_count_by_bucket, sensors.SENSOR_BUCKET_COUNT_SQL),
