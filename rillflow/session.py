@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,22 +15,20 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
-    On a cluster this must be a shared, durable file system.  When the setting is
-    missing and Spark runs in local mode, a fresh folder is created and recorded
-    in the session so later calls agree; on a cluster a missing setting is an error.
+    On a cluster this must be a shared, durable file system.  When neither is set
+    and Spark runs in local mode, a fresh local folder becomes the context's
+    checkpoint folder; on a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
-        root = tempfile.mkdtemp(prefix="rillflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rillflow-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
@@ -42,10 +39,7 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """
     root = checkpoint_root(spark).rstrip("/")
     run = run_id or uuid.uuid4().hex[:12]
-    path = f"{root}/rillflow/{job}/{run}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/rillflow/{job}/{run}"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rillflow") -> SparkSession:

@@ -3,7 +3,8 @@
 Every batch writes its changed rows under ``batch_id=<n>``, replacing that
 folder if the batch is replayed after a failure, so the write is idempotent.
 Reading takes, per key, the row of the highest batch id, which is the table's
-current state; it is one partial-then-final aggregation, not a driver loop.
+current state; it is one partial-then-final aggregation, not a driver loop,
+and is skipped when a single batch wrote the table.
 """
 
 from __future__ import annotations
@@ -13,19 +14,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.streaming.versions import BatchVersions
+
 
 def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each batch's rows into the table at ``path``."""
+    versions = BatchVersions(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        versions.write(batch, batch_id)
 
     return write
 
 
 def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The current table: for every key, its row from the latest batch that changed it."""
-    log = spark.read.parquet(path)
+    versions = BatchVersions(path)
+    done = versions.done(spark)
+    if len(done) == 1:
+        return spark.read.parquet(versions.folder(done[0]))
+    log = versions.read_all(spark)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -15,8 +15,8 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="rillflow-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rillflow-tests-"))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rillflow-tests-"))
     yield session
 
 
