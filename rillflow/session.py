@@ -2,16 +2,45 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC so epoch values map to the same instants everywhere."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, as ``--py-files`` would.
+
+    Worker-side code (state functions, the feed source, list stores, partition
+    hooks) imports ``rillflow``.  An installed package is already importable; a
+    source checkout is zipped once per application and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if os.path.basename(os.path.dirname(package_dir)) not in ("site-packages", "dist-packages"):
+        archive = os.path.join(tempfile.mkdtemp(prefix="rillflow-pkg-"), "rillflow.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

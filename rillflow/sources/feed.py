@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import glob
 import os
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -93,6 +94,11 @@ class FeedSource(DataSource):
 
 def read_feed(spark: SparkSession, path: str, schema: str, order_column: str = "seq", range_rows: int = 65536) -> DataFrame:
     """A stream of the table at ``path`` served in ranges of its feed position column."""
+    from pyspark import cloudpickle
+
+    # The planner process that instantiates the source does not see files added with
+    # addPyFile, so the source's code travels by value with the registration.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(FeedSource)
     return (
         spark.readStream.format(FORMAT).schema(schema).option("path", path)
