@@ -43,7 +43,7 @@ def _java_split_py(text: str, pattern: re.Pattern) -> list[str]:
     return pieces
 
 
-@udtf(returnType="word string, length int")
+@udtf(returnType="word string, length int", useArrow=True)
 class SplitPieces:
     """Split a string at a regular expression into (word, UTF-16 length) rows.
 
