@@ -22,6 +22,7 @@ from rillflow.plans import keyed, text, words
 from rillflow.session import job_folder, use_utc
 from rillflow.sinks.upsert import upsert_writer
 from rillflow.sources.files import text_lines
+from rillflow.streaming.runner import use_rocksdb_state
 from rillflow.tables import load_stream
 
 DEFAULT_JOB = "sliding_word_count"
@@ -75,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"rillflow-{args.job}").getOrCreate()
     use_utc(spark)
+    use_rocksdb_state(spark)
     args.state = args.state or job_folder(spark, args.job)
     writer, results = JOBS[args.job](spark, args)
     writer = writer.option("checkpointLocation", f"{args.state}/checkpoint")

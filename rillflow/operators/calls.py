@@ -156,11 +156,15 @@ class StationTotalsMerge:
             .dropDuplicates(["feed_pos"])
             .withColumn("feed_range", F.floor(F.col("feed_pos") / F.lit(self.RANGE)).cast("bigint"))
         )
+        rows = rows.persist()
         earlier = self.applied.before(spark, batch_id)
         if earlier:
-            applied = spark.read.parquet(self.applied.path).where(F.col("batch_id").isin(earlier))
+            # Only the feed ranges this batch touches can hold its replays: prune to them.
+            touched = [r[0] for r in rows.select("feed_range").distinct().collect()]
+            applied = spark.read.parquet(self.applied.path).where(
+                F.col("batch_id").isin(earlier) & F.col("feed_range").isin(touched)
+            )
             rows = rows.join(applied.select("feed_range", "feed_pos"), ["feed_range", "feed_pos"], "left_anti")
-        rows = rows.persist()
         try:
             ok = F.col("call_type") == F.lit(SUCCESS)
             delta = rows.groupBy("sid").agg(

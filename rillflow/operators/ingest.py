@@ -33,7 +33,7 @@ class ReadingIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        cached = [batch.persist()]
         try:
             bad = batch.where(~F.col("ok")).select(
                 "partition", "offset", F.col("value").alias("raw_value"), F.lit("unparsable").alias("reason")
@@ -50,14 +50,21 @@ class ReadingIngest:
             )
             earlier = self.seen.before(spark, batch_id)
             if earlier:
-                seen = spark.read.parquet(self.seen.path).where(F.col("batch_id").isin(earlier))
+                kept = kept.persist()
+                cached.append(kept)
+                # Retries repeat the reading's own time, so only the hours in this batch matter.
+                hours = [r[0] for r in kept.select("ts_hour").distinct().collect()]
+                seen = spark.read.parquet(self.seen.path).where(
+                    F.col("batch_id").isin(earlier) & F.col("ts_hour").isin(hours)
+                )
                 kept = kept.join(seen.select("ts_hour", *KEY), ["ts_hour", *KEY], "left_anti")
             kept = kept.persist()
+            cached.append(kept)
             self.kept.write(kept.drop("ts_hour"), batch_id)
             self.seen.write(kept.select("ts_hour", *KEY), batch_id, ["ts_hour"])
-            kept.unpersist()
         finally:
-            batch.unpersist()
+            for df in cached:
+                df.unpersist()
 
     def clean(self, spark: SparkSession) -> DataFrame:
         """The clean readings table: id, ts (UTC instant), temperature, partition, offset."""

@@ -71,11 +71,13 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{root}/rillflow/{job}/{run}"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rillflow") -> SparkSession:
-    """A local session configured as the library expects (used by tests and the CLI)."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rillflow",
+                  memory: str = "4g") -> SparkSession:
+    """A local session configured as the library expects (used by tests and local runs)."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -13,11 +13,13 @@ to deliver results:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.sinks.upsert import read_upserts, upsert_writer
-from rillflow.streaming.runner import append_to_folder, run_until_idle
+from rillflow.streaming.runner import append_to_folder, final_watermark, run_until_idle
 
 
 def _duration(ms: int) -> str:
@@ -47,19 +49,35 @@ def run_windowed_upsert(agg_stream: DataFrame, keys: list[str], job: str) -> Dat
     return read_upserts(spark, f"{job}/table", [*keys, "window_start"])
 
 
-def run_windowed_append(agg_stream: DataFrame, job: str) -> None:
-    """Run (or resume) a windowed stream in append mode: each closed window is written once."""
-    run_until_idle(append_to_folder(agg_stream, f"{job}/windows"), f"{job}/checkpoint")
+def run_windowed_append(agg_stream: DataFrame, job: str):
+    """Run (or resume) a windowed stream in append mode: each closed window is written once.
+
+    Returns the event-time watermark after the run (a timestamp string, or None).
+    """
+    query = run_until_idle(append_to_folder(agg_stream, f"{job}/windows"), f"{job}/checkpoint")
+    return final_watermark(query)
 
 
-def flush_open_windows(spark: SparkSession, job: str, batch_result: DataFrame, keys: list[str]) -> None:
+def flush_open_windows(
+    spark: SparkSession, job: str, batch_result: Callable[[Column | None], DataFrame], keys: list[str],
+    watermark: str | None = None, size_ms: int | None = None,
+) -> None:
     """At the end of a bounded input, write the windows the stream has not emitted yet.
 
-    ``batch_result`` is the same aggregation over the whole input; windows already
-    written by the stream are final, so the rest are exactly the open windows.
+    ``batch_result(row_filter)`` builds the same aggregation over the input rows
+    passing ``row_filter``.  Windows still open end after the final watermark, so
+    they only hold rows newer than ``watermark - size``; with both given, only
+    that tail of the input is aggregated.  Windows already written by the stream
+    are final; the rest are exactly the open windows.
     """
-    emitted = spark.read.parquet(f"{job}/windows").select(*keys, "window_start")
-    missing = batch_result.join(emitted, [*keys, "window_start"], "left_anti")
+    since = None
+    if watermark is not None and size_ms is not None:
+        since = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {size_ms} MILLISECONDS")
+    tail = batch_result(since)
+    emitted = spark.read.parquet(f"{job}/windows")
+    if since is not None:
+        emitted = emitted.where(F.col("window_end") > since)
+    missing = tail.join(emitted.select(*keys, "window_start"), [*keys, "window_start"], "left_anti")
     missing.write.mode("overwrite").parquet(f"{job}/flushed")
 
 
