@@ -10,6 +10,7 @@ from rillflow.functions import parity_partition as parity_index
 from rillflow.operators import ranking as R
 from rillflow.operators import stateful as S
 from rillflow.streaming.carried import CountWindowStep
+from rillflow.streaming.runner import append_to_folder, run_until_idle
 from rillflow.streaming.windowed import run_windowed_upsert
 from rillflow.session import job_folder
 from rillflow.streaming.windowed import windowed
@@ -139,6 +140,27 @@ def parity_rows(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.select("seq", "value", F.explode("tags").alias("tag"))
 
 
+def parity_split_select(spark: SparkSession, folder: str) -> DataFrame:
+    """Route rows into per-tag sub-streams written to one folder per tag in a single pass; read back."""
+    out = job_folder(spark, "parity_split_select") + "/by_tag"
+    parity_rows(spark, folder).write.mode("overwrite").partitionBy("tag").parquet(out)
+    return select_tag(spark, out, "even").unionByName(select_tag(spark, out, "odd"))
+
+
+def select_tag(spark: SparkSession, out: str, tag: str) -> DataFrame:
+    """One tag's sub-stream from the routed folder (reads only that tag's folder)."""
+    return spark.read.parquet(f"{out}/tag={tag}").select("seq", "value", F.lit(tag).alias("tag"))
+
+
+def parity_partition_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The parity repartition on a stream: each micro-batch is placed by the user function."""
+    job = job_folder(spark, "parity_partition_stream")
+    moved = parity_partition_rows(load_stream(spark, folder, "keyed_value").select("seq", "key"))
+    placed = moved.select("seq", "key", F.spark_partition_id().alias("partition_id"))
+    run_until_idle(append_to_folder(placed, f"{job}/rows"), f"{job}/checkpoint")
+    return spark.read.parquet(f"{job}/rows")
+
+
 PARITY_SPLIT_SQL = """
 SELECT seq, value, CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END AS tag FROM keyed_value WHERE value IS NOT NULL
 """

@@ -11,6 +11,7 @@ from rillflow.operators import joins as J
 from rillflow.operators import text as T
 from rillflow.session import job_folder
 from rillflow.sinks import files as K
+from rillflow.sources.files import text_lines
 from rillflow.streaming.windowed import flush_open_windows, run_windowed_append, run_windowed_upsert, windowed, windowed_output
 from rillflow.tables import load, load_stream
 
@@ -25,9 +26,18 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Word count over all lines, written as headerless CSV files and read back."""
+    """Word count over all lines of the text_line table, written as headerless CSV files and read back."""
+    return write_word_counts(spark, word_counts(spark, folder))
+
+
+def count_words_in_files(spark: SparkSession, text_path: str) -> DataFrame:
+    """Word count over the text files under ``text_path`` (one row per line), written as CSV and read back."""
+    return write_word_counts(spark, T.word_count(text_lines(spark, text_path).select("line")))
+
+
+def write_word_counts(spark: SparkSession, counts: DataFrame) -> DataFrame:
     out = job_folder(spark, "file_word_count") + "/counts"
-    K.write_csv(word_counts(spark, folder), out)
+    K.write_csv(counts, out)
     return K.read_csv(spark, out, "word string, cnt bigint")
 
 

@@ -23,9 +23,10 @@ SENSOR_TOPIC = "sensor-readings"
 
 
 def _sensor_records(spark: SparkSession, folder: str, stream: bool) -> DataFrame:
-    return (load_stream if stream else load)(spark, folder, "sensor_message").where(
-        F.col("topic") == F.lit(SENSOR_TOPIC)
-    )
+    """The sensor topic, subscribed by name; ``folder`` holds its archived records."""
+    if stream:
+        return T.subscribe(spark, SENSOR_TOPIC, path=folder, file_filter="sensor_message.parquet")
+    return load(spark, folder, "sensor_message").where(F.col("topic") == F.lit(SENSOR_TOPIC))
 
 
 def kafka_string_source(spark: SparkSession, folder: str) -> DataFrame:

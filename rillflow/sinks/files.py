@@ -55,13 +55,21 @@ def read_csv_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a one-string-column DataFrame as text files, one line per row."""
-    df.write.mode(mode).text(path)
+    """Write a one-string-column DataFrame as text files, one LF-terminated line per row."""
+    df.write.mode(mode).option("lineSep", "\n").text(path)
 
 
-def create_csv_table(spark: SparkSession, name: str, schema: str, path: str) -> None:
-    """Declare an external headerless CSV table over ``path`` with its schema, before any insert."""
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in CSV_OPTIONS.items() if k != "emptyValue")
+def create_csv_table(spark: SparkSession, name: str, schema: str, path: str, read_options: bool = False) -> None:
+    """Declare an external headerless CSV table over ``path`` with its schema.
+
+    With ``read_options`` the table reads existing files strictly (the reader's
+    options, failing on malformed lines); otherwise it is set up for inserts.
+    """
+    chosen = CSV_READ_OPTIONS if read_options else {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    def literal(v: str) -> str:
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'").replace("\x00", "\\u0000") + "'"
+
+    opts = ", ".join(f"'{k}' {literal(v)}" for k, v in chosen.items())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({schema}) USING csv OPTIONS ({opts}) LOCATION '{path}'")
 

@@ -10,12 +10,16 @@ from rillflow.sinks.files import CSV_READ_OPTIONS
 CALL_CSV_SCHEMA = "sid string, call_out string, call_in string, call_type string, call_time bigint, duration bigint"
 
 
-def text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+def text_lines(spark: SparkSession, path: str, stream: bool = False, line_sep: str | None = "\n") -> DataFrame:
     """One row per line of the text files under ``path`` (``line``), with the file each came from.
 
-    As a stream, new files dropped into the watched folder are picked up as they land.
+    Lines end at ``line_sep`` (LF by default, so a carriage return stays part of
+    its line; ``None`` accepts LF, CR and CRLF).  As a stream, new files dropped
+    into the watched folder are picked up as they land.
     """
     reader = spark.readStream if stream else spark.read
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     df = reader.text(path)
     return df.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators.parsing import decode_utf8
+from rillflow.session import use_utc
 
 RECORD_SCHEMA = (
     "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestampType int"
@@ -24,6 +25,7 @@ def subscribe(
     starting_offsets: str = "earliest", stream: bool = True, file_filter: str | None = None,
 ) -> DataFrame:
     """Records of ``topic`` from a broker (``servers``) or from an archived-record folder (``path``)."""
+    use_utc(spark)
     if servers:
         reader = spark.readStream if stream else spark.read
         return (

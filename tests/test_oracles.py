@@ -51,6 +51,8 @@ CASES = [
     (keyed.count_window_avg, keyed.COUNT_WINDOW_AVG_SQL),
     (keyed.count_window_avg_batch, keyed.COUNT_WINDOW_AVG_SQL),
     (keyed.parity_rows, keyed.PARITY_SPLIT_SQL),
+    (keyed.parity_split_select, keyed.PARITY_SPLIT_SQL),
+    (keyed.parity_partition_stream, keyed.PARITY_PARTITION_SQL),
     (keyed.parity_partition, keyed.PARITY_PARTITION_SQL),
     (keyed.tumble_sum_keyed, keyed.TUMBLE_SUM_KEYED_SQL),
     (keyed.tumble_sum_all, keyed.TUMBLE_SUM_ALL_SQL),
