@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,14 +21,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A separator that is one character class or one literal character, optionally repeated.
+_SIMPLE_SEPARATOR = re.compile(r"^(\\[sSwWdD]|\[[^\]]+\]|[^\\\[\]().*+?|^${}])\+?$")
+
+
 def java_split(s, regex: str) -> Column:
     """Split ``s`` at every match of ``regex``, dropping trailing empty pieces.
 
     Leading and inner empty pieces stay, ``''`` gives ``['']`` and a string made only
-    of separators gives ``[]``.  Spark's own ``split`` keeps trailing empty pieces, so
-    the result is cut after the last non-empty piece.
+    of separators gives ``[]``.  Spark's own ``split`` keeps trailing empty pieces.
+    For a one-class separator the trailing separators are stripped before
+    splitting (all inside generated code); any other regex cuts the split result
+    after its last non-empty piece.
     """
     s = _col(s)
+    if _SIMPLE_SEPARATOR.match(regex):
+        stripped = F.regexp_replace(s, f"(?:{regex})+\\z", "")
+        return (
+            F.when(s == "", F.array(F.lit("")))
+            .when(stripped == "", F.array().cast("array<string>"))
+            .otherwise(F.split(stripped, regex))
+        )
     parts = F.split(s, regex)
     last = F.array_max(F.transform(parts, lambda x, i: F.when(x == "", F.lit(0)).otherwise(i + 1)))
     return F.when(s == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, last))
