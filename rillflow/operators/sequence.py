@@ -15,7 +15,9 @@ DEFAULT_RANGE_ROWS = 1 << 16
 
 
 def _range_of(order_col: str, range_rows: int) -> Column:
-    return F.floor(F.col(order_col) / F.lit(range_rows)).cast("bigint")
+    # Integer division keeps ranges exact for any 64-bit position; it only has to be
+    # non-decreasing in the position, which truncation toward zero also is.
+    return F.call_function("div", F.col(order_col).cast("bigint"), F.lit(range_rows).cast("bigint"))
 
 
 def running_totals(
