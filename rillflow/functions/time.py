@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MS_PER = {"milliseconds": 1, "ms": 1, "seconds": 1000, "s": 1000}
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -22,11 +19,6 @@ def seconds_to_time(sec) -> Column:
     return F.timestamp_seconds(_col(sec))
 
 
-def to_millis(value, unit: str = "milliseconds") -> Column:
-    """An epoch value in ``unit`` as BIGINT milliseconds."""
-    return (_col(value) * F.lit(MS_PER[unit])).cast("bigint")
-
-
 def format_utc_millis(ts) -> Column:
     """Format a timestamp as ``yyyy-MM-dd HH:mm:ss.SSS`` (session zone pinned to UTC)."""
     return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSS")

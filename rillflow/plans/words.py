@@ -98,12 +98,19 @@ def kafka_string_sink(spark: SparkSession, folder: str) -> DataFrame:
 LINES_SQL = "SELECT line AS value FROM timed_word_line"
 
 
-def redis_list_sink(spark: SparkSession, folder: str, list_name: str = "timed-words") -> DataFrame:
-    """Every timed-word line pushed onto one list, one store connection per task; contents as counts."""
+def redis_list_sink(spark: SparkSession, folder: str, list_name: str = "timed-words",
+                    open_store=None) -> DataFrame:
+    """Every timed-word line pushed onto one list, one store connection per task; contents as counts.
+
+    ``open_store`` builds a task's store client, e.g. ``lambda: RedisLists(host)``;
+    by default the lists are kept in a folder store under the job folder, whose
+    contents are returned.
+    """
     job = job_folder(spark, "redis_list_sink")
     store = f"{job}/lists"
+    opener = open_store or (lambda: FolderLists(store))
     lines = load_stream(spark, folder, "timed_word_line")
-    writer = lines.writeStream.foreachBatch(list_pusher(F.lit(list_name), F.col("line"), lambda: FolderLists(store)))
+    writer = lines.writeStream.foreachBatch(list_pusher(F.lit(list_name), F.col("line"), opener))
     run_until_idle(writer, f"{job}/checkpoint")
     return folder_list_contents(spark, store)
 

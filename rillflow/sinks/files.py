@@ -49,11 +49,6 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def read_csv_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The same files as a stream, picking up new files as they land in ``path``."""
-    return spark.readStream.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-
-
 def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a one-string-column DataFrame as text files, one LF-terminated line per row."""
     df.write.mode(mode).option("lineSep", "\n").text(path)

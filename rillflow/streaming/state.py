@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -98,8 +97,3 @@ def count_window_stream(
         "next_group bigint, pending_values array<bigint>, pending_seqs array<bigint>", "append",
         GroupStateTimeout.NoTimeout,
     )
-
-
-def with_bucket(stream: DataFrame, buckets: int, order_col: str = "seq") -> DataFrame:
-    """Add the stable bucket ``order_col mod buckets`` used as the state key of per-bucket counters."""
-    return stream.withColumn("bucket", F.pmod(F.col(order_col), F.lit(buckets)).cast("int"))
