@@ -68,17 +68,16 @@ class ClosingWindows:
             return None, None
         last = done[-1]
         mark = spark.read.parquet(self.marks.folder(last)).first()["max_ms"]
-        try:
+        carried = None
+        if self.windows.exists(spark, last, "status=open"):
             carried = spark.read.parquet(f"{self.windows.folder(last)}/status=open")
-        except Exception:  # the batch left no open window
-            carried = None
         return mark, carried
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` step: aggregate, merge with open windows, split closed from open."""
         spark = batch.sparkSession
         prev_max, carried = self._previous(spark, batch_id)
-        rows = self.prepare(batch).select(self.order_col, "time_ms", "use", *self._value_cols(batch)).persist()
+        rows = self.prepare(batch).persist()
         try:
             batch_max = rows.agg(F.max("time_ms")).first()[0]
             marked = with_feed_watermark(rows, self.order_col, "time_ms", self.delay_ms)
@@ -104,10 +103,6 @@ class ClosingWindows:
         finally:
             rows.unpersist()
 
-    def _value_cols(self, batch: DataFrame) -> list[str]:
-        prepared = self.prepare(batch)
-        return [c for c in prepared.columns if c not in (self.order_col, "time_ms", "use")]
-
     def result(self, spark: SparkSession, flush: bool = False) -> DataFrame:
         """Every closed window written so far; with ``flush`` also the windows still open at the end."""
         done = self.windows.done(spark)

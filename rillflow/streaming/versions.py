@@ -17,11 +17,20 @@ class BatchVersions:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
+    @staticmethod
+    def _fs(spark: SparkSession, path: str):
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, spark: SparkSession, batch_id: int, sub: str = "") -> bool:
+        """Whether version ``batch_id`` (or a sub-folder of it, such as a partition) exists."""
+        hpath, fs = self._fs(spark, f"{self.folder(batch_id)}/{sub}".rstrip("/"))
+        return bool(fs.exists(hpath))
+
     def done(self, spark: SparkSession) -> list[int]:
         """Completed batch ids, ascending (listing only this table's folder)."""
         jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        root, fs = self._fs(spark, self.path)
         if not fs.exists(root):
             return []
         ids = []
