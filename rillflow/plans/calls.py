@@ -296,12 +296,11 @@ def success_duration_upsert_from_csv(spark: SparkSession, csv_path: str) -> Data
     job = job_folder(spark, "success_duration_upsert")
     table = f"call_csv_{job.rsplit('/', 1)[-1]}"
     create_csv_table(spark, table, CALL_CSV_DDL, csv_path, read_options=True)
-    view = f"{table}_trimmed"
-    spark.table(table).select(
+    trimmed = spark.table(table).select(
         java_trim("sid").alias("sid"), java_trim("call_type").alias("call_type"), "duration",
         F.monotonically_increasing_id().alias("feed_pos"),
-    ).createOrReplaceTempView(view)
-    ok = spark.sql(f"SELECT sid, call_type, duration, feed_pos FROM {view} WHERE call_type = 'success'")
+    )
+    ok = spark.sql("SELECT sid, call_type, duration, feed_pos FROM {calls} WHERE call_type = 'success'", calls=trimmed)
     steps = CL.running_sum_steps(ok, "sid", "duration", "feed_pos").withColumn("call_type", F.lit(C.SUCCESS)).withColumn(
         "prev_call_type", F.lit(C.SUCCESS)
     )

@@ -25,9 +25,9 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_count_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: number of readings and mean of the non-null temperatures (SQL form)."""
-    _readings(spark, folder).createOrReplaceTempView("sensor_reading_v")
     return spark.sql(
-        "SELECT id, count(id) AS cnt, avg(temperature) AS avg_temp FROM sensor_reading_v GROUP BY id"
+        "SELECT id, count(id) AS cnt, avg(temperature) AS avg_temp FROM {readings} GROUP BY id",
+        readings=_readings(spark, folder),
     )
 
 
@@ -43,8 +43,10 @@ SENSOR_COUNT_AVG_SQL = "SELECT id, count(*) AS cnt, avg(temperature) AS avg_temp
 
 def filter_rows(spark: SparkSession, folder: str, sensor: str = "sensor_1") -> DataFrame:
     """One sensor's readings with the temperature renamed (SQL form)."""
-    _readings(spark, folder).createOrReplaceTempView("sensor_reading_v")
-    return spark.sql("SELECT id, temperature AS temp FROM sensor_reading_v WHERE id = :sensor", args={"sensor": sensor})
+    return spark.sql(
+        "SELECT id, temperature AS temp FROM {readings} WHERE id = :sensor",
+        args={"sensor": sensor}, readings=_readings(spark, folder),
+    )
 
 
 def filter_rows_fluent(spark: SparkSession, folder: str, sensor: str = "sensor_1") -> DataFrame:
@@ -237,19 +239,18 @@ SELECT id, step, false AS is_add, step - 1 AS cnt, prev_avg AS avg_temp FROM p W
 def udf_string_hash(spark: SparkSession, folder: str, factor: int = 5) -> DataFrame:
     """The registered 32-bit string hash of every sensor id times ``factor``, called from SQL."""
     name = register_string_hash(spark)
-    _readings(spark, folder).createOrReplaceTempView("sensor_reading_v")
     return spark.sql(
-        f"SELECT id, {name}(id, :factor) AS id_hash, temperature FROM sensor_reading_v", args={"factor": factor}
+        f"SELECT id, {name}(id, :factor) AS id_hash, temperature FROM {{readings}}",
+        args={"factor": factor}, readings=_readings(spark, folder),
     )
 
 
 def udtf_split_explode(spark: SparkSession, folder: str, separator: str = "_") -> DataFrame:
     """Every sensor id split at ``separator`` into (word, length) rows by a registered lateral table function."""
     name = register_split_pieces(spark)
-    _readings(spark, folder).createOrReplaceTempView("sensor_reading_v")
     return spark.sql(
-        f"SELECT r.id, p.word, p.length FROM sensor_reading_v r, LATERAL {name}(r.id, :sep) p",
-        args={"sep": separator},
+        f"SELECT r.id, p.word, p.length FROM {{readings}} r, LATERAL {name}(r.id, :sep) p",
+        args={"sep": separator}, readings=_readings(spark, folder),
     )
 
 
@@ -270,9 +271,9 @@ def udaf_avg(spark: SparkSession, folder: str) -> DataFrame:
     """
     job = job_folder(spark, "udaf_avg")
     name = register_mean_aggregate(spark)
-    load_stream(spark, folder, "sensor_reading").createOrReplaceTempView("sensor_reading_stream")
     means = spark.sql(
-        f"SELECT id, {name}(sum(temperature), count(temperature)) AS avg_temp FROM sensor_reading_stream GROUP BY id"
+        f"SELECT id, {name}(sum(temperature), count(temperature)) AS avg_temp FROM {{readings}} GROUP BY id",
+        readings=load_stream(spark, folder, "sensor_reading"),
     )
     run_until_idle(means.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{job}/table")), f"{job}/checkpoint")
     return read_upserts(spark, f"{job}/table", ["id"])

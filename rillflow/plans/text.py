@@ -149,8 +149,9 @@ FROM text_line t, (SELECT content FROM side_text WHERE path = 'side/notes-1.txt'
 
 def word_frequency_sum(spark: SparkSession, folder: str) -> DataFrame:
     """SQL total of reported frequencies per word, words compared exactly as stored."""
-    load(spark, folder, "word_tally").createOrReplaceTempView("word_tally_v")
-    return spark.sql("SELECT word, sum(frequency) AS frequency FROM word_tally_v GROUP BY word")
+    return spark.sql(
+        "SELECT word, sum(frequency) AS frequency FROM {tally} GROUP BY word", tally=load(spark, folder, "word_tally")
+    )
 
 
 WORD_FREQUENCY_SQL = "SELECT word, CAST(sum(frequency) AS BIGINT) AS frequency FROM word_tally GROUP BY word"
