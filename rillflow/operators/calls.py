@@ -184,6 +184,14 @@ class StationTotalsMerge:
         finally:
             rows.unpersist()
 
+    def history(self, spark) -> DataFrame:
+        """Every completed version of the target: batch_id and the totals after that batch."""
+        versions = self.target.read_all(spark)
+        return versions.select(
+            "batch_id", "sid", "calls", "successes", "total_duration",
+            millis_to_time("last_call_ms").alias("last_call_time"),
+        )
+
     def current(self, spark) -> DataFrame:
         """The target's latest version: sid, calls, successes, total_duration, last_call_time."""
         done = self.target.done(spark)

@@ -425,3 +425,15 @@ def success_duration_upsert_from_csv(spark: SparkSession, csv_path: str) -> Data
 CALL_CSV_DDL = (
     "sid STRING, call_out STRING, call_in STRING, call_type STRING, call_time BIGINT, duration BIGINT"
 )
+
+
+def station_stats_merge_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the merged station totals, one per merged batch, to audit reruns."""
+    job = job_folder(spark, "station_stats_merge_history")
+    run_station_stats_merge(spark, folder, job)
+    merge = C.StationTotalsMerge(f"{job}/target")
+    return merge.history(spark)
+
+
+# A single input file is merged as one batch, so its history is one version: batch 0.
+STATION_HISTORY_ONE_BATCH_SQL = STATION_TOTALS_SQL.replace("SELECT sid,", "SELECT 0 AS batch_id, sid,", 1)

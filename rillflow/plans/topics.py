@@ -194,3 +194,22 @@ EXACTLY_ONCE_SQL = """
 SELECT CAST(seq AS VARCHAR) AS key, id || ',' || CAST(ts AS VARCHAR) || ',' || coalesce(CAST(temperature AS VARCHAR), '') AS value
 FROM sensor_reading
 """
+
+
+def sensor_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records the clean ingest rejects: partition, offset, raw value (as text) and reason."""
+    from rillflow.operators.ingest import ReadingIngest
+
+    job = job_folder(spark, "sensor_message_quarantine")
+    ingest = ReadingIngest(f"{job}/tables")
+    stream = sensor_csv_records_with_raw(_sensor_records(spark, folder, stream=True))
+    run_until_idle(stream.writeStream.foreachBatch(ingest.process), f"{job}/checkpoint")
+    return ingest.quarantine(spark).select(
+        "partition", "offset", decode_utf8("raw_value").alias("raw_value"), "reason"
+    )
+
+
+QUARANTINE_SQL = _CSV_FIELDS.replace('SELECT "partition", "offset",', 'SELECT "partition", "offset", value,') + """
+SELECT "partition", "offset", CAST(value AS VARCHAR) AS raw_value, 'unparsable' AS reason
+FROM g WHERE NOT coalesce(good, false)
+"""

@@ -21,6 +21,7 @@ CASES = [
     (calls.station_stats_merge, calls.STATION_TOTALS_SQL),
     (calls.late_call_drops, calls.LATE_DROPS_SQL),
     (calls.call_quarantine, calls.CALL_QUARANTINE_SQL),
+    (calls.station_stats_merge_history, calls.STATION_HISTORY_ONE_BATCH_SQL),
     (sensors.sensor_count_avg, sensors.SENSOR_COUNT_AVG_SQL),
     (sensors.sensor_count_avg_fluent, sensors.SENSOR_COUNT_AVG_SQL),
     (sensors.filter_rows, sensors.SENSOR_FILTER_SQL),
@@ -84,6 +85,7 @@ CASES = [
     (topics.sensor_message_ingest, topics.INGEST_SQL),
     (topics.jump_alert_to_topic, topics.ALERT_MESSAGES_SQL),
     (topics.kafka_exactly_once_sink, topics.EXACTLY_ONCE_SQL),
+    (topics.sensor_message_quarantine, topics.QUARANTINE_SQL),
     (words.parse_timed_words, words.TIMED_WORDS_SQL),
     (words.window_sorted_events, words.SORTED_EVENTS_SQL),
     (words.window_sorted_events_batch, words.SORTED_EVENTS_SQL),
