@@ -40,6 +40,17 @@ class BatchVersions:
                 ids.append(int(name.split("=", 1)[1]))
         return sorted(ids)
 
+    EMPTY_MARKER = "_EMPTY"
+
+    def mark_empty(self, spark: SparkSession, batch_id: int) -> None:
+        """Record that version ``batch_id`` holds no rows, so readers can skip it."""
+        hpath, fs = self._fs(spark, f"{self.folder(batch_id)}/{self.EMPTY_MARKER}")
+        fs.create(hpath, True).close()
+
+    def with_rows(self, spark: SparkSession) -> list[int]:
+        """Completed batch ids whose version holds at least one row."""
+        return [b for b in self.done(spark) if not self.exists(spark, b, self.EMPTY_MARKER)]
+
     def before(self, spark: SparkSession, batch_id: int) -> list[int]:
         return [b for b in self.done(spark) if b < batch_id]
 
