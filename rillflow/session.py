@@ -23,13 +23,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, as ``--py-files`` would.
 
     Worker-side code (state functions, the feed source, list stores, partition
-    hooks) imports ``rillflow``.  An installed package is already importable; a
-    source checkout is zipped once per application and added with ``addPyFile``.
+    hooks) imports ``rillflow``.  An installed package is already importable; in
+    local mode a source checkout is zipped once per application and added with
+    ``addPyFile``.  On a cluster, install the package or pass it with ``--py-files``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    if not (sc.master or "").startswith("local"):
+        _SHIPPED.add(app)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     if os.path.basename(os.path.dirname(package_dir)) not in ("site-packages", "dist-packages"):
         archive = os.path.join(tempfile.mkdtemp(prefix="rillflow-pkg-"), "rillflow.zip")

@@ -47,10 +47,15 @@ class FolderLists:
     """A list store kept as JSON-lines files in a folder, one file per task attempt.
 
     Useful where no store is reachable.  Each line records one push (list key and
-    value); a list's contents are all pushes of its key.
+    value); a list's contents are all pushes of its key.  The folder must be a
+    local path or a ``file:`` URI visible to every worker (a shared mount).
     """
 
     def __init__(self, folder: str):
+        if folder.startswith("file:"):
+            folder = folder[len("file:"):]
+        if "://" in folder:
+            raise ValueError(f"FolderLists needs a mounted folder, not {folder!r}")
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0

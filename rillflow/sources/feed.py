@@ -10,7 +10,6 @@ after the last committed range, and replaying a range returns the same rows.
 
 from __future__ import annotations
 
-import glob
 import os
 import sys
 
@@ -21,18 +20,25 @@ from pyspark.sql.types import StructType
 FORMAT = "rillflow_feed"
 
 
-def _files(path: str) -> list[str]:
-    if os.path.isdir(path):
-        return sorted(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
-    return [path]
+def _files(path: str):
+    """The Parquet files at ``path`` (a file or a folder, any file system Arrow knows) and that file system."""
+    from pyarrow import fs as pafs
+
+    filesystem, root = pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{os.path.abspath(path)}")
+    info = filesystem.get_file_info(root)
+    if info.type == pafs.FileType.Directory:
+        listed = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
+        return sorted(i.path for i in listed if i.path.endswith(".parquet") and "/_" not in i.path), filesystem
+    return [root], filesystem
 
 
 def _max_position(path: str, column: str) -> int | None:
     import pyarrow.parquet as pq
 
     best = None
-    for f in _files(path):
-        meta = pq.ParquetFile(f).metadata
+    files, filesystem = _files(path)
+    for f in files:
+        meta = pq.ParquetFile(f, filesystem=filesystem).metadata
         idx = meta.schema.names.index(column)
         for g in range(meta.num_row_groups):
             stats = meta.row_group(g).column(idx).statistics
@@ -69,7 +75,8 @@ class FeedStreamReader(DataSourceStreamReader):
     def read(self, partition: FeedRange):
         import pyarrow.dataset as ds
 
-        data = ds.dataset(_files(self.path), format="parquet")
+        files, filesystem = _files(self.path)
+        data = ds.dataset(files, format="parquet", filesystem=filesystem)
         pos = ds.field(self.column)
         wanted = (pos >= partition.start) & (pos < partition.end)
         yield from data.to_batches(columns=list(self.schema.fieldNames()), filter=wanted)
