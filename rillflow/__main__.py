@@ -30,14 +30,14 @@ DEFAULT_JOB = "sliding_word_count"
 
 def _word_lines(spark: SparkSession, args) -> object:
     if args.table:
-        return load_stream(spark, args.input, "text_line").withWatermark("arrival_ts", "0 seconds")
-    lines = text_lines(spark, args.input, stream=True)
+        return load_stream(spark, args.input, "text_line", args.max_files).withWatermark("arrival_ts", "0 seconds")
+    lines = text_lines(spark, args.input, stream=True, max_files_per_trigger=args.max_files)
     return lines.withColumn("arrival_ts", F.current_timestamp()).withWatermark("arrival_ts", "0 seconds")
 
 
 def _keyed_job(keyed_flag: bool, measure: str):
     def build(spark, args):
-        stream = load_stream(spark, args.input, "keyed_value").withWatermark("arrival_ts", "0 seconds")
+        stream = load_stream(spark, args.input, "keyed_value", args.max_files).withWatermark("arrival_ts", "0 seconds")
         agg = keyed.keyed_sums(stream, keyed_flag) if measure == "sum" else keyed.keyed_counts(stream, keyed_flag)
         return agg.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{args.state}/table")), "table"
 
@@ -51,7 +51,8 @@ def _sliding(spark, args):
 
 def _sorted_events(spark, args):
     closing = words.sorted_events_windows(f"{args.state}/state")
-    return load_stream(spark, args.input, "timed_word_line").writeStream.foreachBatch(closing.process), "state/windows"
+    stream = load_stream(spark, args.input, "timed_word_line", args.max_files)
+    return stream.writeStream.foreachBatch(closing.process), "state/windows"
 
 
 JOBS = {
@@ -72,6 +73,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--table", action="store_true", help="read text_line Parquet files instead of raw text")
     parser.add_argument("--trigger", default="1 second", help="micro-batch interval when running continuously")
     parser.add_argument("--until-idle", action="store_true", help="process what is available, then stop")
+    parser.add_argument("--max-files-per-trigger", dest="max_files", type=int, default=1000,
+                        help="input files per micro-batch, bounding batch size on large backlogs")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"rillflow-{args.job}").getOrCreate()

@@ -10,7 +10,8 @@ from rillflow.sinks.files import CSV_READ_OPTIONS
 CALL_CSV_SCHEMA = "sid string, call_out string, call_in string, call_type string, call_time bigint, duration bigint"
 
 
-def text_lines(spark: SparkSession, path: str, stream: bool = False, line_sep: str | None = "\n") -> DataFrame:
+def text_lines(spark: SparkSession, path: str, stream: bool = False, line_sep: str | None = "\n",
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per line of the text files under ``path`` (``line``), with the file each came from.
 
     Lines end at ``line_sep`` (LF by default, so a carriage return stays part of
@@ -20,6 +21,8 @@ def text_lines(spark: SparkSession, path: str, stream: bool = False, line_sep: s
     reader = spark.readStream if stream else spark.read
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.text(path)
     return df.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"))
 
