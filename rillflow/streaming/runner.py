@@ -22,6 +22,8 @@ def use_rocksdb_state(spark) -> None:
     if current in (None, "", _DEFAULT_STATE_STORE):
         spark.conf.set(key, _ROCKSDB_STATE_STORE)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        # Counting rows needs a read before every write; the count is only a metric.
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def run_until_idle(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
