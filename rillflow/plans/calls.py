@@ -219,8 +219,8 @@ def call_log_clean_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     job = job_folder(spark, "call_log_clean_load")
     clean, quarantine = C.validate_calls(load(spark, folder, "call_log"))
-    write_partitioned(clean, f"{job}/clean", ["call_date"])
-    quarantine.write.mode("overwrite").parquet(f"{job}/quarantine")
+    write_partitioned(clean, f"{job}/clean", ["call_date"], replace_partitions=True)
+    write_partitioned(quarantine, f"{job}/quarantine", ["reason"], replace_partitions=True)
     return spark.read.parquet(f"{job}/clean").select(*C.CLEAN_CALL_COLUMNS)
 
 
@@ -291,7 +291,7 @@ def success_duration_upsert_from_csv(spark: SparkSession, csv_path: str) -> Data
     The table is declared with its six-column schema over ``csv_path``; SQL selects
     the successful calls; every step of the per-station total becomes a changelog
     row, and only the added rows are upserted into a keyed table (latest step per
-    station wins), which is read back.
+    station wins), which is read back.  Steps follow the order rows are read in.
     """
     job = job_folder(spark, "success_duration_upsert")
     table = f"call_csv_{job.rsplit('/', 1)[-1]}"
@@ -301,121 +301,9 @@ def success_duration_upsert_from_csv(spark: SparkSession, csv_path: str) -> Data
         F.monotonically_increasing_id().alias("feed_pos"),
     )
     ok = spark.sql("SELECT sid, call_type, duration, feed_pos FROM {calls} WHERE call_type = 'success'", calls=trimmed)
-    steps = CL.running_sum_steps(ok, "sid", "duration", "feed_pos").withColumn("call_type", F.lit(C.SUCCESS)).withColumn(
-        "prev_call_type", F.lit(C.SUCCESS)
-    )
-    changed = (F.col("step") == 1) | ~F.col("prev_total_duration").eqNullSafe(F.col("total_duration"))
-    return CL.retract_changelog(steps, "sid", ["call_type", "total_duration"], changed).select(
-        "sid", "step", "is_add", "call_type", "total_duration"
-    )
-
-
-SUCCESS_CHANGELOG_SQL = _TRIMMED_CALLS + """
-, s AS (SELECT sid, duration, row_number() OVER (PARTITION BY sid ORDER BY feed_pos) AS step FROM c
-        WHERE call_type = 'success')
-, t AS (SELECT sid, step, sum(duration) OVER (PARTITION BY sid ORDER BY step ROWS UNBOUNDED PRECEDING) AS total FROM s)
-, p AS (SELECT sid, step, total, lag(total) OVER (PARTITION BY sid ORDER BY step) AS prev FROM t)
-SELECT sid, step, true AS is_add, 'success' AS call_type, CAST(total AS BIGINT) AS total_duration
-FROM p WHERE step = 1 OR prev IS DISTINCT FROM total
-UNION ALL
-SELECT sid, step, false AS is_add, 'success' AS call_type, CAST(prev AS BIGINT) AS total_duration
-FROM p WHERE step > 1 AND prev IS DISTINCT FROM total
-"""
-
-
-def call_log_clean_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the call log, quarantine bad rows, drop replays and write the clean table by call date.
-
-    Returns the clean table read back.  The load overwrites only the call dates it
-    holds, so rerunning it leaves the table unchanged.
-    """
-    job = job_folder(spark, "call_log_clean_load")
-    clean, quarantine = C.validate_calls(load(spark, folder, "call_log"))
-    write_partitioned(clean, f"{job}/clean", ["call_date"])
-    quarantine.write.mode("overwrite").parquet(f"{job}/quarantine")
-    return spark.read.parquet(f"{job}/clean").select(*C.CLEAN_CALL_COLUMNS)
-
-
-CLEAN_CALLS_SQL = _TRIMMED_CALLS + """
-SELECT DISTINCT feed_pos, sid, call_out, call_in, call_type, epoch_ms(call_time) AS call_time, duration
-FROM c WHERE call_type IN ('success', 'busy', 'barring', 'fail') AND duration IS NOT NULL
-"""
-
-
-def station_stats_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-station call totals merged batch by batch into a keyed target table; replays count once."""
-    job = job_folder(spark, "station_stats_merge")
-    return run_station_stats_merge(spark, folder, job)
-
-
-def run_station_stats_merge(spark: SparkSession, folder: str, job: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run (or resume) the merge stream over ``folder`` with its target and checkpoint in ``job``."""
-    merge = C.StationTotalsMerge(f"{job}/target")
-    stream = load_stream(spark, folder, "call_log", max_files_per_trigger)
-    run_until_idle(stream.writeStream.foreachBatch(merge.process), f"{job}/checkpoint")
-    return merge.current(spark)
-
-
-STATION_TOTALS_SQL = _TRIMMED_CALLS + """
-SELECT sid, count(*) AS calls, count(*) FILTER (WHERE call_type = 'success') AS successes,
-       CAST(coalesce(sum(duration) FILTER (WHERE call_type = 'success'), 0) AS BIGINT) AS total_duration,
-       epoch_ms(max(call_time)) AS last_call_time
-FROM (SELECT DISTINCT * FROM c) GROUP BY sid
-"""
-
-
-def late_call_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Per station and 3 s window: successful calls dropped as late under the 2 s feed-order bound."""
-    drops = C.late_success_drops(load(spark, folder, "call_log"), 3000, None, delay_ms=2000)
-    return drops.select("sid", "window_start", "window_end", "dropped", "max_watermark_ms")
-
-
-LATE_DROPS_SQL = _TRIMMED_CALLS + """
-, m AS (SELECT feed_pos, max(call_time) AS mx FROM c GROUP BY feed_pos)
-, w AS (SELECT feed_pos, max(mx) OVER (ORDER BY feed_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm
-        FROM m)
-, k AS (SELECT c.*, call_time // 3000 * 3000 AS ws, wm FROM c JOIN w USING (feed_pos) WHERE call_type = 'success')
-SELECT sid, epoch_ms(ws) AS window_start, epoch_ms(ws + 3000) AS window_end, count(*) AS dropped,
-       max(wm) AS max_watermark_ms
-FROM k WHERE wm IS NOT NULL AND ws + 3000 - 1 <= wm GROUP BY sid, ws
-"""
-
-
-def call_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Call-log rows the clean load rejects (one per feed position), with the reason."""
-    _, quarantine = C.validate_calls(load(spark, folder, "call_log"))
-    return quarantine.dropDuplicates(["feed_pos"]).select("feed_pos", "sid", "call_type", "duration", "reason")
-
-
-CALL_QUARANTINE_SQL = _TRIMMED_CALLS + """
-SELECT DISTINCT feed_pos, sid, call_type, duration,
-       CASE WHEN call_type IS NULL THEN 'missing call_type'
-            WHEN call_type NOT IN ('success', 'busy', 'barring', 'fail') THEN 'unknown call_type'
-            ELSE 'missing duration' END AS reason
-FROM c WHERE call_type IS NULL OR call_type NOT IN ('success', 'busy', 'barring', 'fail') OR duration IS NULL
-"""
-
-
-def success_duration_upsert_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
-    """SQL over a declared headerless CSV call table, kept as an upsert result.
-
-    The table is declared with its six-column schema over ``csv_path``; SQL selects
-    the successful calls; every step of the per-station total becomes a changelog
-    row, and only the added rows are upserted into a keyed table (latest step per
-    station wins), which is read back.
-    """
-    job = job_folder(spark, "success_duration_upsert")
-    table = f"call_csv_{job.rsplit('/', 1)[-1]}"
-    create_csv_table(spark, table, CALL_CSV_DDL, csv_path, read_options=True)
-    ok = spark.sql(
-        f"SELECT sid, call_type, duration, feed_pos FROM "
-        f"(SELECT *, monotonically_increasing_id() AS feed_pos FROM {table})"
-    )
-    ok = C.normalize_calls(ok.withColumn("call_time", F.lit(0).cast("bigint"))).where(C.is_success())
     steps = CL.running_sum_steps(ok, "sid", "duration", "feed_pos")
     adds = steps.select("sid", "step", F.lit(C.SUCCESS).alias("call_type"), "total_duration")
-    adds.write.mode("overwrite").parquet(f"{job}/upserts")
+    adds.write.parquet(f"{job}/upserts")
     latest = spark.read.parquet(f"{job}/upserts").groupBy("sid").agg(
         F.max_by(F.struct("call_type", "total_duration"), F.col("step")).alias("_row")
     )

@@ -143,7 +143,7 @@ def parity_rows(spark: SparkSession, folder: str) -> DataFrame:
 def parity_split_select(spark: SparkSession, folder: str) -> DataFrame:
     """Route rows into per-tag sub-streams written to one folder per tag in a single pass; read back."""
     out = job_folder(spark, "parity_split_select") + "/by_tag"
-    parity_rows(spark, folder).write.mode("overwrite").partitionBy("tag").parquet(out)
+    parity_rows(spark, folder).write.partitionBy("tag").parquet(out)
     return select_tag(spark, out, "even").unionByName(select_tag(spark, out, "odd"))
 
 

@@ -36,8 +36,8 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as headerless CSV files under ``path`` (one file per task)."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as headerless CSV files under ``path`` (one file per task); an existing path is an error."""
     w = df.write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -49,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a one-string-column DataFrame as text files, one LF-terminated line per row."""
     df.write.mode(mode).option("lineSep", "\n").text(path)
 
@@ -69,12 +69,17 @@ def create_csv_table(spark: SparkSession, name: str, schema: str, path: str, rea
     spark.sql(f"CREATE TABLE {name} ({schema}) USING csv OPTIONS ({opts}) LOCATION '{path}'")
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic overwrite), so reloads are idempotent."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .format(fmt)
-        .save(path)
-    )
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
+                      replace_partitions: bool = False) -> None:
+    """Write ``df`` partitioned by ``partition_by``.
+
+    With ``replace_partitions`` only the partitions present in ``df`` are replaced
+    (dynamic overwrite), so reloading the same rows leaves the table unchanged;
+    otherwise the rows are appended.  Use it only on a table the job owns.
+    """
+    writer = df.write.partitionBy(*partition_by).format(fmt)
+    if replace_partitions:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.save(path)
