@@ -154,18 +154,20 @@ class StationTotalsMerge:
             batch.select("feed_pos", java_trim("sid").alias("sid"), java_trim("call_type").alias("call_type"),
                          "call_time", "duration")
             .dropDuplicates(["feed_pos"])
-            .withColumn("feed_range", F.floor(F.col("feed_pos") / F.lit(self.RANGE)).cast("bigint"))
-        )
-        rows = rows.persist()
-        earlier = self.applied.before(spark, batch_id)
-        if earlier:
-            # Only the feed ranges this batch touches can hold its replays: prune to them.
-            touched = [r[0] for r in rows.select("feed_range").distinct().collect()]
-            applied = spark.read.parquet(self.applied.path).where(
-                F.col("batch_id").isin(earlier) & F.col("feed_range").isin(touched)
-            )
-            rows = rows.join(applied.select("feed_range", "feed_pos"), ["feed_range", "feed_pos"], "left_anti")
+            .withColumn("feed_range", F.call_function("div", F.col("feed_pos"), F.lit(self.RANGE).cast("bigint")))
+        ).persist()
+        cached = [rows]
         try:
+            earlier = self.applied.before(spark, batch_id)
+            if earlier:
+                # Only the feed ranges this batch touches can hold its replays: prune to them.
+                touched = [r[0] for r in rows.select("feed_range").distinct().collect()]
+                applied = spark.read.parquet(self.applied.path).where(
+                    F.col("batch_id").isin(earlier) & F.col("feed_range").isin(touched)
+                )
+                rows = rows.join(applied.select("feed_range", "feed_pos"), ["feed_range", "feed_pos"], "left_anti")
+                rows = rows.persist()
+                cached.append(rows)
             ok = F.col("call_type") == F.lit(SUCCESS)
             delta = rows.groupBy("sid").agg(
                 F.count(F.lit(1)).alias("calls"),
@@ -182,7 +184,8 @@ class StationTotalsMerge:
             self.target.write(delta, batch_id)
             self.applied.write(rows.select("feed_range", "feed_pos"), batch_id, ["feed_range"])
         finally:
-            rows.unpersist()
+            for df in cached:
+                df.unpersist()
 
     def history(self, spark) -> DataFrame:
         """Every completed version of the target: batch_id and the totals after that batch."""
