@@ -12,7 +12,7 @@ BASE_MS = 1_709_510_400_000  # 2024-03-04 00:00:00 UTC
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def _run_to_folder(spark, stream, out, checkpoint):
@@ -203,3 +203,28 @@ def test_carried_state_steps_equal_batch_across_restarts(spark, scratch):
         got = groups.run(load_stream(spark, kv, "keyed_value", max_files_per_trigger=1), f"{scratch}/ck-groups")
     expected = [(1, 1, 1, 4), (1, 2, 4, 5), (1, 3, 8, 5), (2, 1, 6, -5)]
     assert _rows(got.select("key", "group_no", "last_seq", "avg_value")) == expected
+
+
+def test_flagship_stream_equals_batch_for_random_splits(spark, tmp_path_factory):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    calls_strategy = st.lists(
+        st.tuples(st.sampled_from(["s0", "s1"]), st.sampled_from(["success", "fail", " success"]),
+                  st.integers(0, 40_000), st.one_of(st.none(), st.integers(0, 9))),
+        min_size=1, max_size=18,
+    )
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(calls_strategy, st.lists(st.integers(1, 17), max_size=3))
+    def check(feed, cuts):
+        scratch = str(tmp_path_factory.mktemp("flagship"))
+        rows = [_call(sid, kind, t, d, i) for i, (sid, kind, t, d) in enumerate(feed)]
+        bounds = sorted({c for c in cuts if c < len(rows)} | {0, len(rows)})
+        for p, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+            write_part(f"{scratch}/in", "call_log", rows[lo:hi], p)
+        got = calls.run_hop_call_stats_stream(spark, f"{scratch}/in", f"{scratch}/job", max_files_per_trigger=1)
+        expected = C.late_success_window_stats(load(spark, f"{scratch}/in", "call_log"), 5000, 3000, delay_ms=2000)
+        assert _rows(got) == _rows(expected)
+
+    check()
