@@ -32,3 +32,17 @@ def test_feed_order_windows_are_partitioned(spark, small_dir):
     # The per-key running count is partitioned by key and feed range, never by key alone.
     plan = _plan(sensors.running_count_by_key_batch(spark, small_dir))
     assert "hashpartitioning(id" in plan and "_rng" in plan
+
+
+def test_per_key_top_rows_limit_before_the_shuffle(spark, small_dir):
+    from rillflow.plans import keyed
+
+    plan = _plan(keyed.group_smallest_rows(spark, small_dir))
+    # The plan prints top-down: the partial limit appears below (after) the exchange it feeds.
+    assert "WindowGroupLimit" in plan
+    assert plan.index("Exchange hashpartitioning") < plan.rindex("row_number(), 2, Partial")
+
+
+def test_lateness_keeps_aggregation_partial(spark, small_dir):
+    plan = _plan(calls.late_call_stats(spark, small_dir))
+    assert "partial_count" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
