@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from rillflow import functions as R
 from rillflow.functions.time import window_bounds
-from tests import jvm_reference as J
+from tests import jvm_rules as J
 
 EDGE_STRINGS = ["a  b ", " a", "", "  ", "a  ", "\t x \r", "a😀", "人亮 x", "x\x0by\x0cz", "a,,b,"]
 
