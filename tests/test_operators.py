@@ -173,3 +173,17 @@ def test_partition_tokenize_runs_teardown(spark):
                                   "path string, line_no bigint, line string")
     out = T.tokenize_partitions(lines)
     assert _rows(out) == [("p", 1, 1, "H"), ("p", 1, 2, "llo"), ("p", 1, 3, "w"), ("p", 1, 4, "rld_1"), ("p", 2, 1, "")]
+
+
+def test_csv_source_reads_the_same_rows_as_a_stream(spark, scratch):
+    from rillflow.sources.files import call_csv
+    from rillflow.streaming.runner import append_to_folder, run_until_idle
+
+    # Made-up call rows: the numbers are placeholders, not real subscribers.
+    rows = [(" s1", "00000000001", None, "success", 1000, 5), ("s2", "00000000002", "a,b", "fail\t", 2000, None)]
+    df = spark.createDataFrame(rows, "sid string, call_out string, call_in string, call_type string, "
+                                     "call_time bigint, duration bigint")
+    K.write_csv(df, f"{scratch}/calls")
+    run_until_idle(append_to_folder(call_csv(spark, f"{scratch}/calls", stream=True), f"{scratch}/out"),
+                   f"{scratch}/ck")
+    assert _rows(spark.read.parquet(f"{scratch}/out")) == _rows(df) == _rows(call_csv(spark, f"{scratch}/calls"))
