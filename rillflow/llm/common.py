@@ -36,11 +36,12 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row")
 
 
-def with_results(df: DataFrame, *results: str) -> DataFrame:
-    """The carried ``row`` unpacked, followed by ``results``; a result replaces an input column of its name."""
-    own = {r.lower() for r in results}
-    kept = [F.col("row")[f.name].alias(f.name) for f in df.schema["row"].dataType if f.name.lower() not in own]
-    return df.select(*kept, *results)
+def with_results(df: DataFrame, *results: str, order: list[str] | None = None) -> DataFrame:
+    """The carried ``row`` unpacked, in the given column ``order``, then ``results``; these replace columns of their names."""
+    left = {r.lower(): r for r in results}
+    columns = [F.col(left.pop(name.lower())) if name.lower() in left else F.col("row")[name].alias(name)
+               for name in order or df.schema["row"].dataType.names]
+    return df.select(*columns, *left.values())
 
 
 def unit_hash(*columns: Column, seed: int = 0) -> Column:
