@@ -80,3 +80,22 @@ def words(text: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, p
 def hashed(strings: pa.Array, key: str = "0123456789abcdef") -> np.ndarray:
     """A 64-bit hash of each string."""
     return pd.util.hash_array(np.asarray(strings.to_pylist(), dtype=object), hash_key=key, categorize=False)
+
+
+def labelled_sample(labels: DataFrame, label: str, each: int, seed: int = 0) -> DataFrame:
+    """About ``each`` rows of every value of ``label``, or all of a rarer one, chosen by a hash of ``doc_id``."""
+    counts = labels.where(F.col(label).isNotNull()).groupBy(label).count().collect()
+    share = F.lit(0.0)
+    for value, n in counts:
+        share = F.when(F.col(label) == value, min(1.0, each / n)).otherwise(share)
+    return labels.where(F.col(label).isNotNull() & (unit_hash(F.col("doc_id"), seed=seed) < share))
+
+
+def byte_ends(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts after one another, and where each text ends."""
+    text = pc.fill_null(text, "")
+    kind = np.int64 if pa.types.is_large_string(text.type) else np.int32
+    bounds = np.frombuffer(text.buffers()[1], kind)[text.offset : text.offset + len(text) + 1].astype(np.int64)
+    data = text.buffers()[2]
+    whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
+    return whole[bounds[0] : bounds[-1]], bounds[1:] - bounds[0]
