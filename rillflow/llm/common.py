@@ -79,7 +79,7 @@ def words(text: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, p
 
 def hashed(strings: pa.Array, key: str = "0123456789abcdef") -> np.ndarray:
     """A 64-bit hash of each string."""
-    return pd.util.hash_array(np.asarray(strings.to_pylist(), dtype=object), hash_key=key, categorize=False)
+    return pd.util.hash_array(strings.to_numpy(zero_copy_only=False).astype(object), hash_key=key, categorize=False)
 
 
 def labelled_sample(labels: DataFrame, label: str, each: int, seed: int = 0) -> DataFrame:
