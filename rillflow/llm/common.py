@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.session import job_folder, use_utc
+from rillflow.session import job_folder, ship_package, use_utc
 
 #: Java pattern of a word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,6 +26,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     It cuts the lineage: later steps read finished files, also after executors are lost.
     """
+    ship_package(df.sparkSession)
     path = job_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

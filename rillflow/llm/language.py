@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.llm.common import byte_ends, labelled_sample, table, text_slices, training_rows, whole_row, with_results
+from rillflow.session import ship_package
 
 UNKNOWN = "und"
 
@@ -112,6 +113,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, window: int
 
     Texts that are null or have no letter get ``und`` and 0, as do all texts without a network.
     """
+    ship_package(docs.sparkSession)
     carried = docs.select(whole_row(docs), "text")
 
     def predict(batches):

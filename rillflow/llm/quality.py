@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from rillflow.llm.common import (byte_ends, labelled_sample, table, text_slices, training_rows, whole_row,
                                  with_results, words)
+from rillflow.session import ship_package
 
 #: Classes of bytes whose shares of a text are measured.
 BYTE_CLASSES = {
@@ -134,6 +135,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, each: int = 10_000) -> Add
 
     None if no labelled document is found.
     """
+    ship_package(docs.sparkSession)
     sample = labelled_sample(labels.select("doc_id", "quality"), "quality", each)
 
     def measure(batches):
@@ -153,6 +155,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel | None) -> DataFrame:
 
     Null texts count as empty.
     """
+    ship_package(docs.sparkSession)
     carried = docs.select(whole_row(docs), "text")
 
     def score(batches):
