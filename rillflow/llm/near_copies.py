@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from rillflow.llm.common import hashed, stored, table, text_slices, words
 from rillflow.llm.components import components
+from rillflow.session import ship_package
 
 #: N-grams that count as common. They come last when a set's rarest are chosen; this changes the speed, not the result.
 COMMON = 100_000
 #: Sets of one group that are compared in one place.
-TILE = 2000
+TILE = 10_000
 #: 64-bit words of a bitmap.
 BITMAP = 16
 #: Shares and factors below are whole percent, so that no rounding moves a limit.
@@ -133,15 +134,27 @@ def _rarest(docs: DataFrame, width: int, least: int, common: np.ndarray, buckets
     return docs.select("text").mapInArrow(choose, "bucket int, grams binary, sets binary, sizes binary")
 
 
+def _stars(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """The links ``a`` - ``b`` as one link from each node to the smallest that it is connected with."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    root, a, b = np.arange(len(nodes)), place[: len(a)], place[len(a) :]
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    hung = root != np.arange(len(nodes))
+    return pd.DataFrame({"a": nodes[hung], "b": nodes[root[hung]]})
+
+
 def _suspects(least: int):
-    """Of one bucket: links between sets that share an n-gram and are neighbours by size, close enough for a link."""
+    """Of one bucket: what links sets that share an n-gram and are neighbours by size, close enough for a link."""
     def pair(found: pd.DataFrame) -> pd.DataFrame:
         grams, sets, sizes = (np.frombuffer(b"".join(found[c]), kind) for c, kind in (
             ("grams", np.uint64), ("sets", np.int64), ("sizes", np.int32)))
         order = np.lexsort((sets, sizes, grams))
         grams, sets, sizes = grams[order], sets[order], sizes[order].astype(np.int64)
         near = (grams[1:] == grams[:-1]) & (sets[1:] != sets[:-1]) & (PERCENT * sizes[:-1] >= least * sizes[1:])
-        return pd.DataFrame({"a": sets[1:][near], "b": sets[:-1][near]}).drop_duplicates()
+        return _stars(sets[1:][near], sets[:-1][near])
 
     return pair
 
@@ -221,6 +234,7 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
     empty texts have none and no links. ``component_id`` is the smallest doc_id that links lead to. Rows that
     repeat an id each count, those without an id for themselves; an empty table gives no rows. Sets are told apart by 64-bit hashes.
     """
+    ship_package(docs.sparkSession)
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(max(16, size >> 24))
     blocks = stored(_sets(docs, width), "shingle_sets")
@@ -228,7 +242,7 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
         F.sum("g.times").alias("times")).orderBy(F.desc("times"), "shared").limit(COMMON).collect()
     common = np.array([r.shared for r in common], np.int64).view(np.uint64)
     suspects = _rarest(docs, width, least, common, buckets).groupBy("bucket").applyInPandas(_suspects(least), "a long, b long")
-    groups = components(suspects)
+    groups = components(stored(suspects, "suspect_links"))
 
     each = blocks.select(F.explode(F.arrays_zip("doc_ids", "sizes", "sets")).alias("d")).select(
         F.col("d.doc_ids").alias("doc_id"), F.col("d.sizes").alias("size"), F.col("d.sets").alias("set"))
@@ -251,11 +265,11 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
         for _, tile in found.groupby("tile"):
             tile = tile.drop_duplicates("set")
             a, b = linked(tile["set"].to_numpy(), [np.frombuffer(g, np.uint64) for g in tile["grams"]], least)
-            links.append(pd.DataFrame({"a": a, "b": b}))
+            links.append(_stars(a, b))
         return pd.concat(links)
 
     compared = tiles.join(read_sets, "set").withColumn("bucket", F.pmod("tile", F.lit(4 * buckets)))
-    links = compared.groupBy("bucket").applyInPandas(compare, "a long, b long")
+    links = stored(compared.groupBy("bucket").applyInPandas(compare, "a long, b long"), "near_copy_links")
     roots = components(links).join(firsts, F.col("node") == F.col("set")).select("set", "root", "doc_id")
     smallest = roots.groupBy("root").agg(F.min("doc_id").alias("least"))
     of_set = stored(roots.join(smallest, "root").select("set", "least"), "near_copy_groups")

@@ -64,7 +64,7 @@ def splitters(sized: DataFrame, wanted: list[tuple[float, float]]) -> list[tuple
     return [found[i] for i in range(len(wanted))]
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = 24, tolerance: float = 0.005, pieces: int = 4) -> DataFrame:
+def shard_by_bytes(docs: DataFrame, shards: int = 24, tolerance: float = 0.005, pieces: int = 16) -> DataFrame:
     """``docs`` with ``size``, ``shard`` and ``slot``: shards of nearly equal bytes, numbered from 0.
 
     A row's size is its UTF-8 text and 8 bytes for its id. Rows above the mean size are cut into
