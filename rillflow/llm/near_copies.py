@@ -19,7 +19,9 @@ from rillflow.llm.components import components
 from rillflow.session import ship_package
 
 #: N-grams that count as common. They come last when a set's rarest are chosen; this changes the speed, not the result.
-COMMON = 100_000
+COMMON = 300_000
+#: Percent of a set's n-grams by which its choice of rare ones is longer than one shared n-gram needs.
+MORE = 5
 #: Sets of one group that are compared in one place.
 TILE = 10_000
 #: 64-bit words of a bitmap.
@@ -88,15 +90,18 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_ids": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
                 "sizes": pa.array([np.diff(ends)], pa.list_(pa.int64())), "sets": pa.array([ids], pa.list_(pa.int64())),
-                "shared": pa.array([gram[times > 2].view(np.int64)], pa.list_(pa.int64())),
-                "times": pa.array([times[times > 2]], pa.list_(pa.int64()))})
+                "shared": pa.array([gram[times > 1].view(np.int64)], pa.list_(pa.int64())),
+                "times": pa.array([times[times > 1]], pa.list_(pa.int64()))})
 
     return docs.select("doc_id", "text").mapInArrow(
         measure, "doc_ids array<long>, sizes array<long>, sets array<long>, shared array<long>, times array<long>")
 
 
 def _rarest(docs: DataFrame, width: int, least: int, common: np.ndarray, buckets: int) -> DataFrame:
-    """The rarest n-grams of each set, packed by bucket: two sets with a link share one of them."""
+    """The rarest n-grams of each set, packed by bucket.
+
+    With ``n - ceil(least * n) + m`` of them from each, two sets with a link share the ``m`` rarest that they share at all.
+    """
     order = np.argsort(common)
     rank = (len(common) - order).astype(np.uint64)  # the most frequent last
     common = common[order]
@@ -119,7 +124,7 @@ def _rarest(docs: DataFrame, width: int, least: int, common: np.ndarray, buckets
             grams[moved] = grams[by]
             within = np.arange(len(owner)) - np.searchsorted(owner, owner)
             n = sizes[owner]
-            chosen = within <= n - -(-least * n // PERCENT)
+            chosen = within <= n - -(-least * n // PERCENT) + MORE * n // PERCENT
             grams, sets, n = grams[chosen], ids[owner[chosen]], n[chosen]
             bucket = (grams % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -147,14 +152,19 @@ def _stars(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
 
 
 def _suspects(least: int):
-    """Of one bucket: what links sets that share an n-gram and are neighbours by size, close enough for a link."""
+    """Of one bucket: what links sets that share an n-gram and are neighbours by size, close enough for a link.
+
+    A row with the same set twice has the number of its n-grams that other sets hold too.
+    """
     def pair(found: pd.DataFrame) -> pd.DataFrame:
         grams, sets, sizes = (np.frombuffer(b"".join(found[c]), kind) for c, kind in (
             ("grams", np.uint64), ("sets", np.int64), ("sizes", np.int32)))
         order = np.lexsort((sets, sizes, grams))
         grams, sets, sizes = grams[order], sets[order], sizes[order].astype(np.int64)
         near = (grams[1:] == grams[:-1]) & (sets[1:] != sets[:-1]) & (PERCENT * sizes[:-1] >= least * sizes[1:])
-        return _stars(sets[1:][near], sets[:-1][near])
+        links = _stars(sets[1:][near], sets[:-1][near])
+        held, times = np.unique(sets[np.append(near, False) | np.append(False, near)], return_counts=True)
+        return pd.concat([links.assign(times=0), pd.DataFrame({"a": held, "b": held, "times": times})])
 
     return pair
 
@@ -195,7 +205,7 @@ def linked(sets: np.ndarray, grams: list[np.ndarray], least: int) -> tuple[np.nd
 
 
 def _tiles(suspects: DataFrame) -> DataFrame:
-    """``suspects`` (set, root, size) with the tiles in which each set is compared.
+    """``suspects`` (set, doc_id, root, size) with the tiles in which each set is compared.
 
     A group of up to ``TILE`` sets is one tile. A larger one is cut into bands of size, each a quarter wider
     than the one below, and bands into blocks; blocks of the same or the next band share a tile, two at a time.
@@ -222,8 +232,8 @@ def _tiles(suspects: DataFrame) -> DataFrame:
         F.coalesce(pairs(F.col("above"), lambda i: block(b, here), lambda i: block(b + 1, i)), nowhere),
         F.coalesce(pairs(F.col("below"), lambda i: block(b - 1, i), lambda i: block(b, here)), nowhere))
     whole = F.array(F.struct(F.lit(-1).alias("low"), F.lit(-1).alias("high")))
-    return joined.select("set", "root", F.explode(F.coalesce(tiles, whole)).alias("tile")).select(
-        "set", F.xxhash64("root", "tile").alias("tile"))
+    return joined.select("set", "doc_id", "root", F.explode(F.coalesce(tiles, whole)).alias("tile")).select(
+        "set", "doc_id", F.xxhash64("root", "tile").alias("tile"))
 
 
 def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
@@ -241,24 +251,30 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
     common = blocks.select(F.explode(F.arrays_zip("shared", "times")).alias("g")).groupBy("g.shared").agg(
         F.sum("g.times").alias("times")).orderBy(F.desc("times"), "shared").limit(COMMON).collect()
     common = np.array([r.shared for r in common], np.int64).view(np.uint64)
-    suspects = _rarest(docs, width, least, common, buckets).groupBy("bucket").applyInPandas(_suspects(least), "a long, b long")
-    groups = components(stored(suspects, "suspect_links"))
+    suspects = _rarest(docs, width, least, common, buckets).groupBy("bucket").applyInPandas(
+        _suspects(least), "a long, b long, times long")
+    suspects = stored(suspects, "suspect_links")
+    groups = components(suspects.where("a != b").select("a", "b"))
+    held = suspects.where("a = b").groupBy("a").agg(F.sum("times").alias("times"))
 
     each = blocks.select(F.explode(F.arrays_zip("doc_ids", "sizes", "sets")).alias("d")).select(
         F.col("d.doc_ids").alias("doc_id"), F.col("d.sizes").alias("size"), F.col("d.sets").alias("set"))
     firsts = each.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
-    there = stored(groups.join(firsts, groups["node"] == firsts["set"]).select("set", "root", "size", "doc_id"), "suspects")
+    there = groups.join(firsts, groups["node"] == firsts["set"]).join(held, F.col("set") == F.col("a"))
+    # A partner has at least the share ``least`` of the set's n-grams, and so much of what makes its choice longer.
+    enough = 1 + F.floor(F.col("size") * MORE * least / PERCENT**2)
+    there = stored(there.where(F.col("times") >= enough).select("set", "root", "size", "doc_id"), "suspects")
     tiles = _tiles(there)
 
     def read(batches):
         for batch in text_slices(batches):
             grams, ends = shingles(batch["text"], width)
             own = np.flatnonzero(_set_ids(grams, ends) == batch["set"].to_numpy())  # an id may have several texts
-            yield pa.RecordBatch.from_arrays([batch["set"].take(pa.array(own)), pa.array(
-                [grams[ends[i] : ends[i + 1]].tobytes() for i in own], pa.binary())], ["set", "grams"])
+            packed = pa.array([grams[ends[i] : ends[i + 1]].tobytes() for i in own], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(own)) for c in ("set", "tile")), packed],
+                                             ["set", "tile", "grams"])
 
-    texts = docs.select("doc_id", "text").join(there.select("doc_id", "set"), "doc_id").select("set", "text")
-    read_sets = texts.mapInArrow(read, "set long, grams binary")
+    texts = docs.select("doc_id", "text").join(tiles, "doc_id").select("set", "tile", "text")
 
     def compare(found: pd.DataFrame) -> pd.DataFrame:
         links = []
@@ -268,7 +284,7 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
             links.append(_stars(a, b))
         return pd.concat(links)
 
-    compared = tiles.join(read_sets, "set").withColumn("bucket", F.pmod("tile", F.lit(4 * buckets)))
+    compared = texts.mapInArrow(read, "set long, tile long, grams binary").withColumn("bucket", F.pmod("tile", F.lit(4 * buckets)))
     links = stored(compared.groupBy("bucket").applyInPandas(compare, "a long, b long"), "near_copy_links")
     roots = components(links).join(firsts, F.col("node") == F.col("set")).select("set", "root", "doc_id")
     smallest = roots.groupBy("root").agg(F.min("doc_id").alias("least"))
