@@ -23,7 +23,7 @@ COMMON = 300_000
 #: Percent of a set's n-grams by which its choice of rare ones is longer than one shared n-gram needs.
 MORE = 5
 #: Sets of one group that are compared in one place.
-TILE = 10_000
+TILE = 2000
 #: 64-bit words of a bitmap.
 BITMAP = 16
 #: Shares and factors below are whole percent, so that no rounding moves a limit.
@@ -246,7 +246,7 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(max(16, size >> 24))
+    buckets = int(max(64, size >> 24))
     blocks = stored(_sets(docs, width), "shingle_sets")
     common = blocks.select(F.explode(F.arrays_zip("shared", "times")).alias("g")).groupBy("g.shared").agg(
         F.sum("g.times").alias("times")).orderBy(F.desc("times"), "shared").limit(COMMON).collect()
@@ -284,7 +284,7 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
             links.append(_stars(a, b))
         return pd.concat(links)
 
-    compared = texts.mapInArrow(read, "set long, tile long, grams binary").withColumn("bucket", F.pmod("tile", F.lit(4 * buckets)))
+    compared = texts.mapInArrow(read, "set long, tile long, grams binary").withColumn("bucket", F.pmod("tile", F.lit(buckets)))
     links = stored(compared.groupBy("bucket").applyInPandas(compare, "a long, b long"), "near_copy_links")
     roots = components(links).join(firsts, F.col("node") == F.col("set")).select("set", "root", "doc_id")
     smallest = roots.groupBy("root").agg(F.min("doc_id").alias("least"))
