@@ -43,7 +43,7 @@ def _blocks(docs: DataFrame, buckets: int) -> DataFrame:
     def encode(batches):
         from pyspark import TaskContext
 
-        for n, batch in enumerate(text_slices(batches, 16 << 20)):
+        for n, batch in enumerate(text_slices(batches)):
             block = (TaskContext.get().partitionId() << 32) + n
             bounds, codes, distinct = words(batch["text"])
             train = batch["train"].to_numpy(zero_copy_only=False).astype(bool)
@@ -191,7 +191,8 @@ def train_states(blocks: DataFrame, usual: np.ndarray, states: int, passes: int,
     Its first guess comes from some passes over at most ``warm_pieces`` pieces of one block.
     """
     model = StateModel.fresh(states)
-    first = blocks.where("exists(train, t -> t)").orderBy("block").limit(1).collect()
+    smallest = blocks.where("exists(train, t -> t)").agg(F.min("block")).first()[0]
+    first = blocks.where(F.col("block") == smallest).collect()
     if not first:
         return StateModel.fitted(np.zeros((CLASSES + 3 + states, states)), usual)
     kinds, sizes = _training(first[0].asDict())
