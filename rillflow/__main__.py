@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from rillflow.plans import keyed, text, words
 from rillflow.session import job_folder, use_utc
-from rillflow.sinks.upsert import upsert_writer
 from rillflow.sources.files import text_lines
 from rillflow.streaming.runner import use_rocksdb_state
+from rillflow.streaming.windowed import partials_writer
 from rillflow.tables import load_stream
 
 DEFAULT_JOB = "sliding_word_count"
@@ -30,23 +30,24 @@ DEFAULT_JOB = "sliding_word_count"
 
 def _word_lines(spark: SparkSession, args) -> object:
     if args.table:
-        return load_stream(spark, args.input, "text_line", args.max_files).withWatermark("arrival_ts", "0 seconds")
+        return load_stream(spark, args.input, "text_line", args.max_files)
     lines = text_lines(spark, args.input, stream=True, max_files_per_trigger=args.max_files)
-    return lines.withColumn("arrival_ts", F.current_timestamp()).withWatermark("arrival_ts", "0 seconds")
+    return lines.withColumn("arrival_ts", F.current_timestamp())
 
 
 def _keyed_job(keyed_flag: bool, measure: str):
     def build(spark, args):
-        stream = load_stream(spark, args.input, "keyed_value", args.max_files).withWatermark("arrival_ts", "0 seconds")
-        agg = keyed.keyed_sums(stream, keyed_flag) if measure == "sum" else keyed.keyed_counts(stream, keyed_flag)
-        return agg.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{args.state}/table")), "table"
+        stream = load_stream(spark, args.input, "keyed_value", args.max_files)
+        aggregate = keyed.keyed_sums if measure == "sum" else keyed.keyed_counts
+        writer = partials_writer(f"{args.state}/table", lambda df: aggregate(df, keyed_flag))
+        return stream.writeStream.foreachBatch(writer), "table"
 
     return build
 
 
 def _sliding(spark, args):
-    agg = text.sliding_counts(_word_lines(spark, args))
-    return agg.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{args.state}/table")), "table"
+    writer = partials_writer(f"{args.state}/table", text.second_counts)
+    return _word_lines(spark, args).writeStream.foreachBatch(writer), "table"
 
 
 def _sorted_events(spark, args):

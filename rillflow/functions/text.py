@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 WHITESPACE = r"\s"          # one of space, tab, LF, VT, FF, CR (Java's \s)
 NON_WORD_RUN = r"\W+"       # a run of characters outside A-Z, a-z, 0-9 and underscore
 # Characters up to U+0020, the set a JVM-style trim removes from both ends.
-_TRIM_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The look-behind lets only the start of a run begin a match, which keeps long runs linear.
+_TRIM_EDGES = r"^[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]++\z"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INT32 = 4294967296  # 2**32
 
@@ -36,7 +37,8 @@ def java_split(s, regex: str) -> Column:
     """
     s = _col(s)
     if _SIMPLE_SEPARATOR.match(regex):
-        stripped = F.regexp_replace(s, f"(?:{regex})+\\z", "")
+        one = regex if len(regex) == 1 else regex.removesuffix("+")
+        stripped = F.regexp_replace(s, f"(?<!{one}){one}++\\z", "")
         return (
             F.when(s == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
@@ -94,8 +96,15 @@ def strict_double(s) -> Column:
 
 
 def decimal_text(x) -> Column:
-    """A double in shortest decimal form with at least one fractional digit (35.8, 25.0, -3.5)."""
-    return _col(x).cast("string")
+    """A double in shortest decimal form with at least one fractional digit (35.8, 25.0, 0.0001, 10000000.0).
+
+    Numbers that need more than 20 digits before or 18 after the point keep their exponent.
+    """
+    text = _col(x).cast("string")
+    plain = F.regexp_replace(F.call_function(
+        "format_number", text.try_cast("decimal(38,18)"), F.lit("0.0#################")), ",", "")
+    exact = text.contains("E") & (plain.try_cast("double") == _col(x))
+    return F.when(exact, plain).otherwise(text)
 
 
 def concat_text(*parts) -> Column:

@@ -35,11 +35,11 @@ def count_and_mean_steps(df: DataFrame, key: str, value_col: str, order_col: str
     """Per key and step: count so far and mean of the non-null values so far, before and after."""
     totals = running_totals(
         df, [key], order_col,
-        sums={"_sum": F.col(value_col).cast("decimal(38,6)"), "_nn": F.col(value_col).isNotNull().cast("bigint")},
+        sums={"_sum": F.col(value_col).cast("decimal(38,18)"), "_nn": F.col(value_col).isNotNull().cast("bigint")},
         position_col="step",
     )
     mean = F.when(F.col("_nn") > 0, F.col("_sum").cast("double") / F.col("_nn"))
-    prev_sum = F.col("_sum") - F.coalesce(F.col(value_col).cast("decimal(38,6)"), F.lit(0))
+    prev_sum = F.col("_sum") - F.coalesce(F.col(value_col).cast("decimal(38,18)"), F.lit(0))
     prev_nn = F.col("_nn") - F.col(value_col).isNotNull().cast("bigint")
     prev_mean = F.when(prev_nn > 0, prev_sum.cast("double") / prev_nn)
     return totals.select(

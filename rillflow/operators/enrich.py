@@ -10,11 +10,14 @@ through Arrow batches, never one Python call per task.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import time
 from collections import deque
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def async_enrich(
@@ -32,42 +35,42 @@ def async_enrich(
     ``open_client`` (optional) builds a per-partition client passed as ``row["_client"]``.
     ``out_schema`` names the output columns, which ``call`` must return.
     """
-    names = [f.strip().split(" ")[0] for f in out_schema.split(",")]
+    columns = to_arrow_schema(StructType.fromDDL(out_schema))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = open_client() if open_client else None
         pool = cf.ThreadPoolExecutor(max_workers=threads)
         try:
             for batch in batches:
                 results: list[dict] = []
                 in_flight: deque = deque()
-                for row in batch.to_dict("records"):
+                for row in batch.to_pylist():
                     if client is not None:
                         row["_client"] = client
                     if len(in_flight) >= capacity:
                         _drain(in_flight, results, timeout_s, ordered, one=True)
-                    in_flight.append(pool.submit(call, row))
+                    in_flight.append((pool.submit(call, row), time.monotonic() + timeout_s))
                 _drain(in_flight, results, timeout_s, ordered, one=False)
-                yield pd.DataFrame(results, columns=names)
+                yield pa.RecordBatch.from_pylist(results, columns)
         finally:
             pool.shutdown(wait=False, cancel_futures=True)
             if client is not None and hasattr(client, "close"):
                 client.close()
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def _drain(in_flight: deque, results: list, timeout_s: float, ordered: bool, one: bool) -> None:
+    """Take finished calls; the oldest call's deadline, counted from when it was handed in, ends the wait."""
     while in_flight:
-        if ordered:
-            fut = in_flight.popleft()
-            results.append(fut.result(timeout=timeout_s))
-        else:
-            done, _ = cf.wait(list(in_flight), timeout=timeout_s, return_when=cf.FIRST_COMPLETED)
-            if not done:
-                raise TimeoutError(f"an enrichment call took longer than {timeout_s} s")
-            for fut in done:
-                in_flight.remove(fut)
-                results.append(fut.result())
+        oldest, deadline = in_flight[0]
+        waited = [oldest] if ordered else [call for call, _ in in_flight]
+        done, _ = cf.wait(waited, timeout=max(0.0, deadline - time.monotonic()), return_when=cf.FIRST_COMPLETED)
+        if not oldest.done() and time.monotonic() >= deadline:
+            raise TimeoutError(f"an enrichment call took longer than {timeout_s} s")
+        results.extend(call.result() for call in done)
+        left = [entry for entry in in_flight if entry[0] not in done]
+        in_flight.clear()
+        in_flight.extend(left)
         if one:
             return

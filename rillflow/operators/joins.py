@@ -1,35 +1,22 @@
-"""Equi-joins, size-checked broadcast lookups, side files and enrichment through an external call."""
+"""Equi-joins, lookups, side files and enrichment through an external call."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup shipped whole to every task; larger ones fall back to a shuffle join.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def latest_by_version(df: DataFrame, key: str, value_cols: list[str], version_col: str = "version") -> DataFrame:
     """One row per key: the values of its highest version (later writes overwrite earlier ones)."""
     packed = F.struct(*[F.col(c) for c in value_cols])
     return df.groupBy(key).agg(F.max_by(packed, F.col(version_col)).alias("_v")).select(key, "_v.*")
 
 
-def lookup(df: DataFrame, on, table: DataFrame, table_key: str, value_cols: list[str],
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup(df: DataFrame, on, table: DataFrame, table_key: str, value_cols: list[str]) -> DataFrame:
     """Left-join ``value_cols`` of ``table`` (unique on ``table_key``) onto ``df`` where ``on`` equals the key.
 
-    The table is broadcast when a count proves it small, so ``df`` is not shuffled;
-    rows of ``df`` are never repeated or dropped.
+    The planner broadcasts a small table by its own estimate; rows of ``df`` are never repeated or dropped.
     """
-    side = checked_broadcast(table.select(F.col(table_key).alias("_lk"), *value_cols), max_broadcast_rows)
+    side = table.select(F.col(table_key).alias("_lk"), *value_cols)
     on_col = F.col(on) if isinstance(on, str) else on
     return df.join(side, on_col == F.col("_lk"), "left").drop("_lk")
 
@@ -41,31 +28,13 @@ def nested_pairs(left: DataFrame, right: DataFrame, key: str, left_name: str, ri
     return l2.join(r2, "_k").select(left_name, right_name)
 
 
-# Largest side file accepted as a per-task constant.
-MAX_SIDE_FILE_BYTES = 64 << 20
+def side_file_content(side_files: DataFrame, path: str, path_col: str = "path", content_col: str = "content") -> Column:
+    """The whole content of one side file, read once for the query that uses it; fails unless there is exactly one."""
+    missing = F.raise_error(F.lit(f"not exactly one side file {path!r}")).cast("string")
+    return side_files.where(F.col(path_col) == F.lit(path)).agg(
+        F.when(F.count(F.lit(1)) == 1, F.first(content_col)).otherwise(missing)).scalar()
 
 
-def side_file_content(side_files: DataFrame, path: str, path_col: str = "path", content_col: str = "content") -> str:
-    """The whole content of one side file; fails when the path is missing or the file is too large."""
-    rows = (
-        side_files.where(F.col(path_col) == F.lit(path))
-        .select(content_col, F.octet_length(content_col).alias("_bytes"))
-        .limit(2)
-        .collect()
-    )
-    if not rows:
-        raise FileNotFoundError(f"no side file {path!r}")
-    if len(rows) > 1:
-        raise ValueError(f"side file {path!r} appears more than once")
-    if rows[0]["_bytes"] > MAX_SIDE_FILE_BYTES:
-        raise ValueError(f"side file {path!r} exceeds {MAX_SIDE_FILE_BYTES} bytes")
-    return rows[0][content_col]
-
-
-def append_side_file(df: DataFrame, text_col: str, content: str, separator: str, out_col: str) -> DataFrame:
-    """Append ``separator`` and a side file's content to ``text_col``.
-
-    The content is a literal of the plan, so every task receives it once with its
-    task description and no shuffle or join is needed.
-    """
-    return df.withColumn(out_col, F.concat(F.col(text_col), F.lit(separator), F.lit(content)))
+def append_side_file(df: DataFrame, text_col: str, content: Column, separator: str, out_col: str) -> DataFrame:
+    """Append ``separator`` and a side file's content to ``text_col``, without a shuffle or join."""
+    return df.withColumn(out_col, F.concat(F.col(text_col), F.lit(separator), content))

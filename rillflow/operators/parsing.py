@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rillflow.functions import format_utc_millis, java_split, java_trim, millis_to_time, strict_double, strict_long
 
+#: Greatest epoch milliseconds that a timestamp of microseconds holds.
+MOST_MILLIS = (2**63 - 1) // 1000
 CALL_FIELDS = ["sid", "call_out", "call_in", "call_type", "call_time", "duration"]
 
 
@@ -76,15 +78,15 @@ def parse_timed_words(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``word,epoch_millis`` lines to word, ts_ms and UTC date text; ``ok`` flags bad lines.
 
     Trailing empty fields are dropped first; the word is not trimmed; the time must
-    be an optional minus sign and digits.
+    be an optional minus sign and digits.  Times beyond what a timestamp holds have no date.
     """
     parts = java_split(line_col, ",")
     raw_ts = _field(parts, 2)
-    ts = F.when(raw_ts.rlike(r"^-?[0-9]+$"), raw_ts.try_cast("bigint"))
+    ts = F.when(raw_ts.rlike(r"^-?[0-9]+\z"), raw_ts.try_cast("bigint"))
     ok = (F.size(parts) >= 2) & ts.isNotNull()
     ts_ok = F.when(ok, ts)
     return lines.select(
         *[c for c in lines.columns if c != line_col],
         F.coalesce(_field(parts, 1), F.lit("")).alias("word"), ts_ok.alias("ts_ms"),
-        format_utc_millis(millis_to_time(ts_ok)).alias("date"), ok.alias("ok"),
+        format_utc_millis(millis_to_time(F.when(F.abs(ts_ok) <= MOST_MILLIS, ts_ok))).alias("date"), ok.alias("ok"),
     )

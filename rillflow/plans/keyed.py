@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,11 @@ from rillflow.functions import java_rem, trunc_div
 from rillflow.functions import parity_partition as parity_index
 from rillflow.operators import ranking as R
 from rillflow.operators import stateful as S
+from rillflow.operators.enrich import async_enrich
+from rillflow.session import job_folder
 from rillflow.streaming.carried import CountWindowStep
 from rillflow.streaming.runner import append_to_folder, run_until_idle
-from rillflow.streaming.windowed import run_windowed_upsert
-from rillflow.session import job_folder
-from rillflow.streaming.windowed import windowed
+from rillflow.streaming.windowed import run_window_partials, windowed
 from rillflow.tables import load, load_stream
 
 
@@ -180,14 +182,7 @@ def parity_partition(spark: SparkSession, folder: str) -> DataFrame:
 PARITY_PARTITION_SQL = "SELECT seq, key, CAST(((key % 2) + 2) % 2 AS INTEGER) AS partition_id FROM keyed_value"
 
 
-# Processing-time windows: arrival_ts is non-decreasing in feed order, so a zero-delay
-# watermark drops no row and lets the state of finished windows go.
-
-def _arrivals(spark: SparkSession, folder: str, stream: bool) -> DataFrame:
-    if stream:
-        return load_stream(spark, folder, "keyed_value").withWatermark("arrival_ts", "0 seconds")
-    return _values(spark, folder)
-
+# Processing-time windows: each micro-batch adds its own sums, so input files may come in any order.
 
 def keyed_sums(df: DataFrame, keyed: bool) -> DataFrame:
     """Sum of non-null values per (key and) 5-second tumbling window of arrival time."""
@@ -201,9 +196,9 @@ def keyed_counts(df: DataFrame, keyed: bool) -> DataFrame:
 
 def run_tumble_stream(spark: SparkSession, folder: str, job: str, keyed: bool, measure: str) -> DataFrame:
     """Run (or resume) one of the processing-time window streams over ``folder``; return its current table."""
-    stream = _arrivals(spark, folder, stream=True)
-    agg = keyed_sums(stream, keyed) if measure == "sum" else keyed_counts(stream, keyed)
-    return run_windowed_upsert(agg, ["key"] if keyed else [], job)
+    aggregate = keyed_sums if measure == "sum" else keyed_counts
+    return run_window_partials(load_stream(spark, folder, "keyed_value"), lambda df: aggregate(df, keyed),
+                               ["key"] if keyed else [], job)
 
 
 def tumble_sum_keyed(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,31 +256,8 @@ FROM keyed_value GROUP BY {_ARRIVAL_WINDOW}
 """
 
 
-def key_profile_call(row: dict) -> dict:
-    """Stand-in for a remote key-profile service: describes a key (its parity and magnitude band).
-
-    A deployment passes its own client call; this one answers locally so the job
-    runs where no service is reachable.
-    """
-    key = row["key"]
-    band = len(str(abs(key)))
-    return {
-        "seq": row["seq"], "key": key, "value": row["value"],
-        "profile": f"{'even' if key % 2 == 0 else 'odd'}-{band}",
-    }
-
-
-def async_lookup(spark: SparkSession, folder: str, capacity: int = 20, threads: int = 4,
-                 timeout_s: float = 60.0) -> DataFrame:
-    """Every keyed value enriched through the key-profile call, at most ``capacity`` calls in flight per task."""
-    from rillflow.operators.enrich import async_enrich
-
+def async_lookup(spark: SparkSession, folder: str, call: Callable[[dict], dict], out_schema: str, capacity: int = 20,
+                 threads: int = 4, timeout_s: float = 60.0) -> DataFrame:
+    """Every keyed value through ``call``, which asks a service; at most ``capacity`` calls in flight per task."""
     rows = _values(spark, folder).select("seq", "key", "value")
-    return async_enrich(rows, key_profile_call, "seq bigint, key bigint, value bigint, profile string",
-                        capacity=capacity, threads=threads, timeout_s=timeout_s)
-
-
-KEY_PROFILE_SQL = """
-SELECT seq, key, value, CASE WHEN key % 2 = 0 THEN 'even' ELSE 'odd' END || '-' || CAST(length(CAST(abs(key) AS VARCHAR)) AS VARCHAR) AS profile
-FROM keyed_value
-"""
+    return async_enrich(rows, call, out_schema, capacity=capacity, threads=threads, timeout_s=timeout_s)

@@ -12,7 +12,7 @@ from rillflow.operators import text as T
 from rillflow.session import job_folder
 from rillflow.sinks import files as K
 from rillflow.sources.files import text_lines
-from rillflow.streaming.windowed import flush_open_windows, run_windowed_append, run_windowed_upsert, windowed, windowed_output
+from rillflow.streaming.windowed import flush_open_windows, run_windowed_append, run_window_partials, windowed, windowed_output
 from rillflow.tables import load, load_stream
 
 
@@ -191,11 +191,24 @@ def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
     return load_stream(spark, folder, "text_line").withWatermark("arrival_ts", "0 seconds")
 
 
+def second_counts(lines: DataFrame) -> DataFrame:
+    """Word occurrences per second; each second's count is a part of five sliding windows."""
+    return windowed(_timed_words(lines), "arrival_ts", 1000, None, ["word"], [F.count(F.lit(1)).alias("cnt")])
+
+
+def windows_of_seconds(seconds: DataFrame) -> DataFrame:
+    """Counts per 5-second window starting every second, from counts per second."""
+    second = F.expr("INTERVAL 1 SECOND")
+    starts = F.sequence(F.col("window_start") - 4 * second, F.col("window_start"), second)
+    spread = seconds.select("word", F.explode(starts).alias("window_start"), "cnt")
+    return spread.groupBy("word", "window_start").agg(F.sum("cnt").alias("cnt")).select(
+        "word", "window_start", (F.col("window_start") + 5 * second).alias("window_end"), "cnt")
+
+
 def sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming word count over sliding 5 s / 1 s windows of arrival time; the final table is read back."""
     job = job_folder(spark, "sliding_word_count")
-    result = run_windowed_upsert(sliding_counts(_line_stream(spark, folder)), ["word"], job)
-    return result.select("word", "window_start", "window_end", "cnt")
+    return windows_of_seconds(run_window_partials(load_stream(spark, folder, "text_line"), second_counts, ["word"], job))
 
 
 def run_restartable_word_count(spark: SparkSession, folder: str, job: str, end_of_input: bool) -> DataFrame:

@@ -25,6 +25,8 @@ CSV_OPTIONS = {
 # that never occurs in data (U+0000) to keep "" apart from a missing value.
 CSV_READ_OPTIONS = {
     "header": "false",
+    "multiLine": "true",  # a quoted value may hold line breaks, which a stated lineSep keeps as they are
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "nullValue": "\u0000",

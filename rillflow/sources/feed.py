@@ -32,7 +32,8 @@ def _files(path: str):
     return [root], filesystem
 
 
-def _max_position(path: str, column: str) -> int | None:
+def _positions(path: str, column: str) -> tuple[int, int] | None:
+    """The smallest and largest feed position, from the files' footers."""
     import pyarrow.parquet as pq
 
     best = None
@@ -44,7 +45,7 @@ def _max_position(path: str, column: str) -> int | None:
             stats = meta.row_group(g).column(idx).statistics
             if stats is None or not stats.has_min_max:
                 raise ValueError(f"{f} has no statistics for {column}; cannot plan ranges from footers")
-            best = stats.max if best is None else max(best, stats.max)
+            best = (stats.min, stats.max) if best is None else (min(best[0], stats.min), max(best[1], stats.max))
     return best
 
 
@@ -59,14 +60,14 @@ class FeedStreamReader(DataSourceStreamReader):
         self.path = options["path"]
         self.column = options.get("order_column", "seq")
         self.range_rows = int(options.get("range_rows", 65536))
-        self.start = int(options.get("start", 0))
 
     def initialOffset(self) -> dict:
-        return {"position": self.start}
+        found = _positions(self.path, self.column)
+        return {"position": int(found[0]) if found else 0}
 
     def latestOffset(self) -> dict:
-        top = _max_position(self.path, self.column)
-        return {"position": self.start if top is None else max(self.start, int(top) + 1)}
+        found = _positions(self.path, self.column)
+        return {"position": int(found[1]) + 1 if found else 0}
 
     def partitions(self, start: dict, end: dict):
         lo, hi = int(start["position"]), int(end["position"])

@@ -4,8 +4,8 @@ On a stream the window is grouped as Spark's ``window`` struct of a watermarked
 time column, so state for windows behind the watermark is dropped.  Two ways
 to deliver results:
 
-* :func:`run_windowed_upsert` emits changed windows each micro-batch into the
-  keyed upsert table (results are final when the stream is idle);
+* :func:`run_window_partials` writes each micro-batch's own sums and counts and
+  adds them up on reading, so that rows may come in any order and no state is kept;
 * :func:`run_windowed_append` emits each window once, after it closes, to a
   folder with Spark's exactly-once file sink, and when a bounded input ends,
   :func:`flush_open_windows` adds the windows the watermark had not closed.
@@ -18,8 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.sinks.upsert import read_upserts, upsert_writer
 from rillflow.streaming.runner import append_to_folder, final_watermark, run_until_idle
+from rillflow.streaming.versions import BatchVersions
 
 
 def _duration(ms: int) -> str:
@@ -41,20 +41,35 @@ def windowed(
     )
 
 
-def run_windowed_upsert(agg_stream: DataFrame, keys: list[str], job: str) -> DataFrame:
-    """Run a windowed stream in update mode into the keyed upsert table; return the current table."""
-    spark = agg_stream.sparkSession
-    writer = agg_stream.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{job}/table"))
-    run_until_idle(writer, f"{job}/checkpoint")
-    return read_upserts(spark, f"{job}/table", [*keys, "window_start"])
+def partials_writer(path: str, aggregate: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``aggregate`` of each batch; a replayed batch replaces its own rows."""
+    versions = BatchVersions(path)
+    return lambda batch, batch_id: versions.write(aggregate(batch), batch_id)
+
+
+def read_partials(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Windows with the sums of what all batches have written for them; ``keys`` come before the bounds."""
+    log = BatchVersions(path).read_all(spark).drop("batch_id")
+    by = [*keys, "window_start", "window_end"]
+    return log.groupBy(*by).agg(*[F.sum(c).alias(c) for c in log.columns if c not in by])
+
+
+def run_window_partials(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], keys: list[str], job: str) -> DataFrame:
+    """Run (or resume) ``aggregate``, made of sums and counts, over ``stream``; return the windows so far."""
+    run_until_idle(stream.writeStream.foreachBatch(partials_writer(f"{job}/table", aggregate)), f"{job}/checkpoint")
+    return read_partials(stream.sparkSession, f"{job}/table", keys)
 
 
 def run_windowed_append(agg_stream: DataFrame, job: str):
     """Run (or resume) a windowed stream in append mode: each closed window is written once.
 
+    A row for a window that is already written can't be counted any more; it fails the run.
     Returns the event-time watermark after the run (a timestamp string, or None).
     """
     query = run_until_idle(append_to_folder(agg_stream, f"{job}/windows"), f"{job}/checkpoint")
+    late = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+    if late:
+        raise ValueError(f"{late} counts arrived for windows that were already written")
     return final_watermark(query)
 
 

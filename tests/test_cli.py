@@ -1,11 +1,11 @@
 """The command-line entry point runs a job to idle over an input folder."""
 
 from rillflow.__main__ import main
-from rillflow.sinks.upsert import read_upserts
+from rillflow.streaming.windowed import read_partials
 from rillflow.tables import load
 
 
 def test_tumble_count_all_until_idle(spark, small_dir, scratch):
     assert main(["tumble_count_all", "--input", small_dir, "--state", scratch, "--until-idle"]) == 0
-    table = read_upserts(spark, f"{scratch}/table", ["window_start"])
+    table = read_partials(spark, f"{scratch}/table", [])
     assert sum(r.cnt for r in table.collect()) == load(spark, small_dir, "keyed_value").count()

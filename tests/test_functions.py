@@ -1,11 +1,15 @@
 """Column functions follow JVM string and integer semantics, including edge cases."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rillflow import functions as R
+from rillflow.functions import decimal_text, java_split, java_trim, strict_long
 from rillflow.functions.time import window_bounds
+from rillflow.operators.parsing import parse_timed_words
 from tests import jvm_rules as J
 
 EDGE_STRINGS = ["a  b ", " a", "", "  ", "a  ", "\t x \r", "a😀", "人亮 x", "x\x0by\x0cz", "a,,b,"]
@@ -114,3 +118,20 @@ def test_registered_table_function_equals_native_form(spark):
     assert sorted(map(tuple, sql)) == sorted(
         (i, w, J.utf16_length(w)) for i in ids for w in J.split(i, "_")
     )
+
+
+def test_long_runs_of_separators_split_in_linear_time(spark):
+    line = "a" + "\u5b57" * 20_000 + "b"
+    started = time.monotonic()
+    df = spark.createDataFrame([(line, " x" + " " * 20_000 + "y ")], "s string, t string")
+    assert tuple(df.select(java_split("s", r"\W+"), java_trim("t")).first()) == (["a", "b"], "x" + " " * 20_000 + "y")
+    assert time.monotonic() - started < 10
+
+
+def test_numbers_end_where_the_text_ends_and_print_plainly(spark):
+    df = spark.createDataFrame([("123\r",), ("123\n",), ("123",)], "s string")
+    assert [r[0] for r in df.select(strict_long("s")).collect()] == [None, None, 123]
+    numbers = spark.createDataFrame([(1e7,), (1e-4,), (35.8,), (-25.0,), (1.5e30,), (0.0,)], "x double")
+    assert [r[0] for r in numbers.select(decimal_text("x")).collect()] == ["10000000.0", "0.0001", "35.8", "-25.0", "1.5E30", "0.0"]
+    words = parse_timed_words(spark.createDataFrame([("w,9223372036854775807",), ("w,5\r",)], "line string"))
+    assert [tuple(r) for r in words.collect()] == [("w", 2**63 - 1, None, True), ("w", None, None, False)]

@@ -1,5 +1,7 @@
 """Small exact cases for joins, lookups, ranking, sinks and partitioning."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,17 +22,18 @@ def _rows(df):
 
 @pytest.fixture
 def sides(spark):
-    names = spark.createDataFrame([(1, "zs"), (2, "ls"), (3, "ww")], "id int, name string")
-    cities = spark.createDataFrame([(1, "beijing"), (2, "shanghai"), (4, "guangzhou")], "id int, city string")
+    names = spark.createDataFrame([(7, "Ida"), (8, None), (9, "Ole")], "id int, name string")
+    cities = spark.createDataFrame([(7, "Łódź"), (7, "Bern"), (10, "Oslo")], "id int, city string")
     return names, cities
 
 
 def test_outer_joins(sides):
     names, cities = sides
-    assert _rows(names.join(cities, "id", "left")) == [(1, "zs", "beijing"), (2, "ls", "shanghai"), (3, "ww", None)]
+    assert _rows(names.join(cities, "id", "left")) == [
+        (7, "Ida", "Bern"), (7, "Ida", "Łódź"), (8, None, None), (9, "Ole", None)]
     right = names.join(cities, "id", "right").select(cities["id"], "name", "city")
-    assert _rows(right) == [(1, "zs", "beijing"), (2, "ls", "shanghai"), (4, None, "guangzhou")]
-    assert len(names.join(cities, "id", "full").collect()) == 4
+    assert _rows(right) == [(10, None, "Oslo"), (7, "Ida", "Bern"), (7, "Ida", "Łódź")]
+    assert len(names.join(cities, "id", "full").collect()) == 5
 
 
 def test_nested_pairs_flatten_to_inner_join(sides):
@@ -41,38 +44,34 @@ def test_nested_pairs_flatten_to_inner_join(sides):
 
 
 def test_lookup_latest_version_and_misses(spark):
-    people = spark.createDataFrame([(1, "zs"), (2, "ls"), (3, "nobody"), (4, None), (5, "zs ")], "pid int, name string")
-    ages = spark.createDataFrame([("zs", 18, 1), ("ls", 20, 2), ("zs", 19, 3), ("ls", None, 4)],
+    people = spark.createDataFrame([(1, "Ida"), (2, "Ole"), (3, "nobody"), (4, None), (5, "Ida ")], "pid int, name string")
+    ages = spark.createDataFrame([("Ole", 61, 1), ("Ida", 33, 5), ("Ole", None, 4), ("Ida", 32, 2)],
                                  "name string, age int, version bigint")
     out = J.lookup(people, "name", J.latest_by_version(ages, "name", ["age"]), "name", ["age"])
-    assert _rows(out) == [(1, "zs", 19), (2, "ls", None), (3, "nobody", None), (4, None, None), (5, "zs ", None)]
-
-
-def test_lookup_is_broadcast_when_small(spark):
-    people = spark.createDataFrame([(1, "zs")], "pid int, name string")
-    ages = spark.createDataFrame([("zs", 18)], "name string, age int")
-    plan = J.lookup(people, "name", ages, "name", ["age"])._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
+    assert _rows(out) == [(1, "Ida", 33), (2, "Ole", None), (3, "nobody", None), (4, None, None), (5, "Ida ", None)]
 
 
-def test_side_file_must_exist(spark):
-    side = spark.createDataFrame([("a.txt", "x\ny")], "path string, content string")
-    assert J.side_file_content(side, "a.txt") == "x\ny"
-    with pytest.raises(FileNotFoundError):
-        J.side_file_content(side, "missing.txt")
+def test_side_file_must_exist_once(spark):
+    side = spark.createDataFrame([("a.txt", "x\ny"), ("b.txt", ""), ("b.txt", "")], "path string, content string")
+    content = lambda path: spark.range(1).select(J.side_file_content(side, path)).first()[0]
+    assert content("a.txt") == "x\ny"
+    for path in ("missing.txt", "b.txt"):
+        with pytest.raises(Exception, match="exactly one side file"):
+            content(path)
 
 
 def test_first_rows_per_key(spark):
-    rows = [(2, "zs", 0), (4, "ls", 1), (3, "ww", 2), (1, "xw", 3), (1, "aw", 4), (1, "mw", 5),
-            (2, "as", 6), (2, "cc", 7)]
+    rows = [(5, "pear", 0), (9, "fig", 1), (7, "plum", 2), (5, "kiwi", 3), (9, "nut", 4), (5, "date", 5),
+            (7, "apple", 6), (9, "lime", 7)]
     df = spark.createDataFrame(rows, "key int, name string, seq int")
-    assert [r.name for r in R.first_rows(df, "seq", 3).collect()] == ["zs", "ls", "ww"]
+    assert [r.name for r in R.first_rows(df, "seq", 3).collect()] == ["pear", "fig", "plum"]
     firsts = R.group_first_rows(df, "key", [F.col("seq")], 2)
-    assert sorted(r.name for r in firsts.collect()) == sorted(["xw", "aw", "zs", "as", "ww", "ls"])
+    assert sorted(r.name for r in firsts.collect()) == ["apple", "fig", "kiwi", "nut", "pear", "plum"]
     smallest = R.group_first_rows(df, "key", [F.col("name"), F.col("seq")], 2)
-    assert sorted(r.name for r in smallest.collect()) == sorted(["aw", "mw", "as", "cc", "ww", "ls"])
+    assert sorted(r.name for r in smallest.collect()) == ["apple", "date", "fig", "kiwi", "lime", "plum"]
     top = R.global_top_rows(df, [F.col("key").asc(), F.col("name").desc()], 5)
-    assert [r.name for r in top.orderBy("rank").collect()] == ["xw", "mw", "aw", "zs", "cc"]
+    assert [r.name for r in top.orderBy("rank").collect()] == ["pear", "kiwi", "date", "plum", "apple"]
+
 
 
 def test_sort_within_partitions_keeps_rows_in_place(spark):
@@ -187,3 +186,23 @@ def test_csv_source_reads_the_same_rows_as_a_stream(spark, scratch):
     run_until_idle(append_to_folder(call_csv(spark, f"{scratch}/calls", stream=True), f"{scratch}/out"),
                    f"{scratch}/ck")
     assert _rows(spark.read.parquet(f"{scratch}/out")) == _rows(df) == _rows(call_csv(spark, f"{scratch}/calls"))
+
+
+def test_one_stuck_call_among_fast_ones_fails_in_time(spark):
+    def call(row):
+        time.sleep(5 if row["v"] == 0 else 0.01)
+        return {"v": row["v"]}
+
+    with pytest.raises(Exception, match="took longer"):
+        async_enrich(spark.range(400).coalesce(1).toDF("v"), call, "v bigint", capacity=4, timeout_s=0.5).collect()
+
+
+def test_enrichment_keeps_large_integers_beside_nulls(spark):
+    df = spark.createDataFrame([(9007199254740993,), (None,)], "v bigint")
+    assert _rows(async_enrich(df, lambda row: row, "v bigint")) == [(9007199254740993,), (None,)]
+
+
+def test_csv_values_with_line_breaks_read_back(spark, scratch):
+    rows = [("a\nb", 1), ('"\r\n', 2), ("", 3), (None, 4)]
+    K.write_csv(spark.createDataFrame(rows, "s string, n int"), f"{scratch}/csv")
+    assert _rows(K.read_csv(spark, f"{scratch}/csv", "s string, n int")) == sorted(rows, key=repr)

@@ -59,7 +59,6 @@ CASES = [
     (keyed.tumble_sum_all, keyed.TUMBLE_SUM_ALL_SQL),
     (keyed.tumble_count_keyed, keyed.TUMBLE_COUNT_KEYED_SQL),
     (keyed.tumble_count_all, keyed.TUMBLE_COUNT_ALL_SQL),
-    (keyed.async_lookup, keyed.KEY_PROFILE_SQL),
     (text.file_word_count, text.WORD_COUNT_SQL),
     (text.top_words, text.TOP_WORDS_SQL),
     (text.distinct_nonword_tokens, text.DISTINCT_TOKENS_SQL),

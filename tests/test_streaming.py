@@ -1,10 +1,14 @@
 """Streams give the same rows as their batch twins, across micro-batches and restarts."""
 
+import datetime
+
 from rillflow.operators import calls as C
 from rillflow.operators import stateful as S
-from rillflow.plans import calls, text, topics, words
+from rillflow.plans import calls, keyed, text, topics, words
+from rillflow.sources.feed import read_feed
 from rillflow.streaming import state as ST
 from rillflow.streaming.runner import append_to_folder, run_until_idle
+from rillflow.streaming.windowed import run_window_partials
 from rillflow.tables import load, load_stream
 from tests.streams import write_part
 
@@ -53,13 +57,13 @@ def test_running_count_and_jump_alerts_survive_restarts(spark, scratch):
 
 def test_count_window_stream_keeps_pending_value(spark, scratch):
     data = f"{scratch}/in"
-    values = [3, 5, 7, 4, 2, 9, 4]
+    values = [10, -3, 0, 8, 1, 1, 6]
     write_part(data, "keyed_value", [(i, 1, v, None) for i, v in enumerate(values[:3])], 0)
     write_part(data, "keyed_value", [(3 + i, 1, v, None) for i, v in enumerate(values[3:])], 1)
     write_part(data, "keyed_value", [(10, 2, -7, None), (11, 2, None, None), (12, 2, -4, None)], 2)
     stream = load_stream(spark, data, "keyed_value", max_files_per_trigger=1)
     out = _run_to_folder(spark, ST.count_window_stream(stream), f"{scratch}/out", f"{scratch}/ck")
-    expected = [(1, 1, 1, 4), (1, 2, 3, 5), (1, 3, 5, 5), (2, 1, 12, -5)]
+    expected = [(1, 1, 1, 3), (1, 2, 3, 4), (1, 3, 5, 1), (2, 1, 12, -5)]
     assert _rows(out.select("key", "group_no", "last_seq", "avg_value")) == expected
     assert _rows(S.count_window_means(load(spark, data, "keyed_value"))) == expected
 
@@ -228,3 +232,22 @@ def test_flagship_stream_equals_batch_for_random_splits(spark, tmp_path_factory)
         assert _rows(got) == _rows(expected)
 
     check()
+
+
+def test_window_streams_take_files_in_reverse_time_order(spark, scratch):
+    data = f"{scratch}/in"
+    at = lambda second: datetime.datetime(2024, 3, 4, 0, 0, second, tzinfo=datetime.timezone.utc)
+    for part, second in enumerate((40, 21, 3)):
+        write_part(data, "keyed_value", [(part, 1, second, at(second)), (9 + part, 2, None, at(second))], part)
+    stream = load_stream(spark, data, "keyed_value", max_files_per_trigger=1)
+    counts = run_window_partials(stream, lambda df: keyed.keyed_counts(df, False), [], f"{scratch}/counts")
+    assert sorted(r.cnt for r in counts.collect()) == [2, 2, 2]
+    sums = run_window_partials(stream, lambda df: keyed.keyed_sums(df, True), ["key"], f"{scratch}/sums")
+    assert sorted((r.key, r.total) for r in sums.where("key = 1").collect()) == [(1, 3), (1, 21), (1, 40)]
+
+
+def test_feed_source_serves_positions_below_zero(spark, scratch):
+    spark.createDataFrame([(-5, "a"), (2, "b")], "seq bigint, id string").write.parquet(f"{scratch}/feed")
+    stream = read_feed(spark, f"{scratch}/feed", "seq bigint, id string")
+    run_until_idle(append_to_folder(stream, f"{scratch}/out"), f"{scratch}/ck")
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == [-5, 2]
