@@ -9,15 +9,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.session import job_folder, use_utc
+from rillflow.session import job_folder, ship_package, use_utc
 
 #: Java pattern of a word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def ready(spark: SparkSession) -> None:
+    """Give Python workers this package, and long texts in batches that they can hold beside their own arrays."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table of ``folder``."""
     use_utc(spark)
+    ready(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -31,9 +38,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def whole_row(df: DataFrame) -> Column:
-    """All columns of a row as one struct, so that working columns can't clash with them."""
-    return F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row")
+def whole_row(df: DataFrame, but: str | None = None) -> Column:
+    """All columns of a row, ``but`` for one, as one struct, so that working columns can't clash with them."""
+    return F.struct(*[df[f"`{c}`"] for c in df.columns if c != but]).alias("row")
 
 
 def with_results(df: DataFrame, *results: str, order: list[str] | None = None) -> DataFrame:
@@ -63,6 +70,7 @@ def text_slices(batches, limit: int = 8 << 20):
         edges = np.flatnonzero(np.diff(group, prepend=-1)) if len(group) else []
         for start, end in zip(edges, [*edges[1:], len(group)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def words(text: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillflow.llm.common import byte_ends, labelled_sample, table, text_slices, training_rows, whole_row, with_results
-from rillflow.session import ship_package
+from rillflow.llm.common import byte_ends, labelled_sample, ready, table, text_slices, training_rows, whole_row, with_results
 
 UNKNOWN = "und"
 
@@ -113,8 +112,8 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, window: int
 
     Texts that are null or have no letter get ``und`` and 0, as do all texts without a network.
     """
-    ship_package(docs.sparkSession)
-    carried = docs.select(whole_row(docs), "text")
+    ready(docs.sparkSession)
+    carried = docs.select(whole_row(docs, but="text"), "text")
 
     def predict(batches):
         for batch in text_slices(batches):
@@ -125,11 +124,11 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, window: int
                 mean = network.predict(*byte_ends(pc.ascii_lower(text)), window)
                 names[letters] = np.array(network.languages, dtype=object)[mean[letters].argmax(axis=1)]
                 score[letters] = np.minimum(mean[letters].max(axis=1), 1)
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(names, pa.string()), pa.array(score)],
-                                             ["row", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], pa.array(names, pa.string()), pa.array(score)],
+                                             ["row", "text", "lang_pred", "score"])
 
-    schema = T.StructType([carried.schema["row"], *T.StructType.fromDDL("lang_pred string, score double")])
-    return with_results(carried.mapInArrow(predict, schema), "lang_pred", "score")
+    schema = T.StructType([*carried.schema, *T.StructType.fromDDL("lang_pred string, score double")])
+    return with_results(carried.mapInArrow(predict, schema), "text", "lang_pred", "score", order=docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

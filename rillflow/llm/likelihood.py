@@ -17,8 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import hashed, stored, table, text_slices, training_rows, words
-from rillflow.session import ship_package
+from rillflow.llm.common import hashed, ready, stored, table, text_slices, training_rows, words
 
 #: Classes of words by their first two and last three letters; two more are the end of a text and unknown words.
 CLASSES = 16_384
@@ -227,7 +226,7 @@ def score_texts(docs: DataFrame, train: Column, states: int = 8, passes: int = 2
     empty; rows that repeat an id are scored each; an empty table gives no rows. Without training texts every
     word is unknown. Words are told apart by 64-bit hashes.
     """
-    ship_package(docs.sparkSession)
+    ready(docs.sparkSession)
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(max(8, size >> 24))
     encoded = stored(_blocks(docs.withColumn("train", F.coalesce(train, F.lit(False))), buckets), "token_codes")

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillflow.llm.common import hashed, stored, table, text_slices, with_results
-from rillflow.session import ship_package
+from rillflow.llm.common import hashed, ready, stored, table, text_slices, with_results
 
 #: Hashes of lines that one index is planned for.
 SHARD_LINES = 1_000_000
@@ -98,7 +97,7 @@ def _line_hashes(docs: DataFrame, shards: int, parts: int, least: int) -> DataFr
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        for n, batch in enumerate(text_slices(batches, 16 << 20)):
+        for n, batch in enumerate(text_slices(batches, 8 << 20)):
             owner, _, codes, keys = line_keys(batch["text"])
             long = pc.greater_equal(pc.utf8_length(keys), least).to_numpy(zero_copy_only=False).astype(bool)
             first, second = hashed(keys), hashed(keys, "fedcba9876543210")
@@ -185,14 +184,14 @@ def drop_repeated_lines(docs: DataFrame, least: int = 10) -> DataFrame:
     ``n_lines`` (before) and ``n_dropped`` follow. A null text counts as one empty line and becomes
     empty. Rows without an id stay whole; rows that repeat an id count as one document.
     """
-    ship_package(docs.sparkSession)
+    ready(docs.sparkSession)
     others = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "text"]).alias("row")
     drops = repeated_lines(docs, least)
     joined = docs.select(others, F.col("doc_id").alias("of"), "text").join(
         drops, F.col("of") == F.col("doc"), "left").select("row", "text", "drop")
 
     def apply(batches):
-        for batch in text_slices(batches, 16 << 20):
+        for batch in text_slices(batches, 8 << 20):
             owner, lines, codes, keys = line_keys(batch["text"])
             drop = batch["drop"]
             # A line and its document as one number.

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import hashed, stored, table, text_slices, words
+from rillflow.llm.common import hashed, ready, stored, table, text_slices, words
 from rillflow.llm.components import components
-from rillflow.session import ship_package
 
 #: N-grams that count as common. They come last when a set's rarest are chosen; this changes the speed, not the result.
 COMMON = 300_000
@@ -83,7 +82,7 @@ def _once(ids: np.ndarray, grams: np.ndarray, ends: np.ndarray) -> tuple[np.ndar
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     """Blocks with each document's id, number of n-grams and set, and the n-grams that several sets of the block hold."""
     def measure(batches):
-        for batch in text_slices(batches, 16 << 20):
+        for batch in text_slices(batches, 8 << 20):
             grams, ends = shingles(batch["text"], width)
             ids = _set_ids(grams, ends)
             gram, times = np.unique(_once(ids, grams, ends)[1], return_counts=True)
@@ -109,7 +108,7 @@ def _rarest(docs: DataFrame, width: int, least: int, common: np.ndarray, buckets
     maybe[(common >> np.uint64(44)).astype(np.int64)] = True
 
     def choose(batches):
-        for batch in text_slices(batches, 16 << 20):
+        for batch in text_slices(batches, 8 << 20):
             grams, ends = shingles(batch["text"], width)
             ids, sizes = _set_ids(grams, ends), np.diff(ends)
             _, grams, owner = _once(ids, grams, ends)
@@ -244,7 +243,7 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
     empty texts have none and no links. ``component_id`` is the smallest doc_id that links lead to. Rows that
     repeat an id each count, those without an id for themselves; an empty table gives no rows. Sets are told apart by 64-bit hashes.
     """
-    ship_package(docs.sparkSession)
+    ready(docs.sparkSession)
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(max(64, size >> 24))
     blocks = stored(_sets(docs, width), "shingle_sets")

@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import stored, table, text_slices
-from rillflow.session import ship_package
+from rillflow.llm.common import ready, stored, table, text_slices
 
 #: Id that ends each document.
 END = 0
@@ -193,7 +192,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024) -> DataFrame:
     The driver gets the histogram of ``window`` lengths and sends back the plan for it, whose size
     depends on ``window`` alone.
     """
-    ship_package(docs.sparkSession)
+    ready(docs.sparkSession)
     blocks = stored(token_blocks(docs, vocabulary), "token_blocks")
     lengths = blocks.select("block", F.explode("lengths").alias("n"))
     tally = lengths.groupBy("block", (F.col("n") % window).alias("length")).agg(

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillflow.llm.common import (byte_ends, labelled_sample, table, text_slices, training_rows, whole_row,
+from rillflow.llm.common import (byte_ends, labelled_sample, ready, table, text_slices, training_rows, whole_row,
                                  with_results, words)
-from rillflow.session import ship_package
 
 #: Classes of bytes whose shares of a text are measured.
 BYTE_CLASSES = {
@@ -135,7 +134,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, each: int = 10_000) -> Add
 
     None if no labelled document is found.
     """
-    ship_package(docs.sparkSession)
+    ready(docs.sparkSession)
     sample = labelled_sample(labels.select("doc_id", "quality"), "quality", each)
 
     def measure(batches):
@@ -155,16 +154,16 @@ def score_quality(docs: DataFrame, model: AdditiveModel | None) -> DataFrame:
 
     Null texts count as empty.
     """
-    ship_package(docs.sparkSession)
-    carried = docs.select(whole_row(docs), "text")
+    ready(docs.sparkSession)
+    carried = docs.select(whole_row(docs, but="text"), "text")
 
     def score(batches):
         for batch in text_slices(batches):
             scores = model.predict(measures(batch["text"])) if model else np.full(len(batch), 0.5)
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores)], ["row", "score"])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], pa.array(scores)], ["row", "text", "score"])
 
-    schema = T.StructType([carried.schema["row"], T.StructField("score", T.DoubleType())])
-    return with_results(carried.mapInArrow(score, schema), "score")
+    schema = T.StructType([*carried.schema, T.StructField("score", T.DoubleType())])
+    return with_results(carried.mapInArrow(score, schema), "text", "score", order=docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

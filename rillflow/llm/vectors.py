@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.session import ship_package
+from rillflow.llm.common import ready
 
 #: Rows of a block of candidates and of a block of queries.
 CANDIDATES, QUERIES = 8192, 2048
@@ -40,7 +40,7 @@ def best_partners(queries: DataFrame, candidates: DataFrame, k: int, kind: str,
     least the ``k`` best of each query. Only vectors of the same length meet. A row isn't its own partner;
     rows that repeat an id count once. Ties go to the smaller id.
     """
-    ship_package(queries.sparkSession)
+    ready(queries.sparkSession)
     spread = lambda n, size: max(1, -(-n // size))
     across, down = spread(candidates.count(), CANDIDATES), spread(queries.count(), QUERIES)
     place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
