@@ -21,7 +21,7 @@ from rillflow.llm.common import ready, stored, table, text_slices
 #: Id that ends each document.
 END = 0
 #: Distinct pieces of text whose ids a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 _TOKENIZERS: dict[int, "_Encoder"] = {}
 
