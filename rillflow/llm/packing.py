@@ -8,6 +8,7 @@ combination. The few rests that rounding leaves over are laid end to end and cut
 
 from __future__ import annotations
 
+import base64
 import os
 
 import numpy as np
@@ -23,6 +24,9 @@ END = 0
 #: Distinct pieces of text whose ids a worker remembers before it starts anew.
 REMEMBERED = 400_000
 
+#: How a text falls into parts before byte pairs are merged inside each.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _TOKENIZERS: dict[int, "_Encoder"] = {}
 
 
@@ -34,15 +38,15 @@ class _Encoder:
     """
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.model = Tokenizer.from_str(vocabulary)
-        self.model.encode_special_tokens = True
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
+        self.model = tiktoken.Encoding("own", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, int] = {}
         self.ids, self.ends = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
 
     def plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32) for e in self.model.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(self.model.encode_ordinary(t), dtype=np.uint32) for t in texts]
 
     def learn(self, parts: list[str]) -> None:
         """Append the ids of new ``parts``, encoded with the space before them."""
@@ -91,7 +95,6 @@ def token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches):
         from pyspark import TaskContext
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = hash(vocabulary)
         if key not in _TOKENIZERS:
             _TOKENIZERS[key] = _Encoder(vocabulary)
@@ -185,8 +188,8 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024) -> DataFrame:
     """Pieces of all ``docs`` (doc_id, text) with their place in sequences of at most ``window`` tokens.
 
     Each row has the piece's token ``ids`` (little-endian 32-bit), ``doc_id``, ``start`` in its document,
-    ``length``, ``doc_tokens``, ``sequence_id`` and ``offset`` there. ``vocabulary`` is the JSON of a
-    byte-level tokenizer. Only the last sequence has room left. Null texts count as empty and have the end
+    ``length``, ``doc_tokens``, ``sequence_id`` and ``offset`` there. ``vocabulary`` has the ranks of a
+    byte-level tokenizer, one in a line after its token in base 64. Only the last sequence has room left. Null texts count as empty and have the end
     id alone; rows that repeat an id are packed each for itself; an empty table gives no rows.
 
     The driver gets the histogram of ``window`` lengths and sends back the plan for it, whose size
@@ -263,7 +266,7 @@ def _pieces(row: dict, plan: dict, window: int):
             "doc_tokens": sizes[doc[s]], "sequence_id": sequence[s], "offset": offset[s]})
 
 
-def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
     """The tokenizer file ``name`` of ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
