@@ -99,7 +99,7 @@ def token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
         if key not in _TOKENIZERS:
             _TOKENIZERS[key] = _Encoder(vocabulary)
         encoder = _TOKENIZERS[key]
-        for n, batch in enumerate(text_slices(batches, 4 << 20)):
+        for n, batch in enumerate(text_slices(batches, 2 << 20)):
             ids, ends = encoder.encode(pc.fill_null(batch["text"], ""))
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([(TaskContext.get().partitionId() << 32) + n], pa.int64()),
