@@ -133,14 +133,12 @@ class StationTotalsMerge:
     """Merge each batch's per-station totals into a keyed target, remembering applied feed positions.
 
     Per batch ``k``: rows whose feed position was applied by an earlier batch are
-    removed (an anti-join against the applied set, pruned by feed-position range),
-    replays inside the batch collapse, the new rows are aggregated per station and
+    removed (an anti-join against the applied set, read only between the batch's own
+    smallest and greatest position), replays inside the batch collapse, the new rows are aggregated per station and
     added to target version ``k - 1`` to give version ``k``.  A replayed batch
     reads the same earlier versions and rewrites the same files.
     """
 
-    RANGE = 1 << 20  # feed positions per partition of the applied set
-
     def __init__(self, path: str):
         from rillflow.streaming.versions import BatchVersions
 
@@ -154,18 +152,16 @@ class StationTotalsMerge:
             batch.select("feed_pos", java_trim("sid").alias("sid"), java_trim("call_type").alias("call_type"),
                          "call_time", "duration")
             .dropDuplicates(["feed_pos"])
-            .withColumn("feed_range", F.call_function("div", F.col("feed_pos"), F.lit(self.RANGE).cast("bigint")))
         ).persist()
         cached = [rows]
         try:
             earlier = self.applied.before(spark, batch_id)
             if earlier:
-                # Only the feed ranges this batch touches can hold its replays: prune to them.
-                touched = [r[0] for r in rows.select("feed_range").distinct().collect()]
+                low, high = rows.agg(F.min("feed_pos"), F.max("feed_pos")).first()
                 applied = spark.read.parquet(self.applied.path).where(
-                    F.col("batch_id").isin(earlier) & F.col("feed_range").isin(touched)
+                    F.col("batch_id").isin(earlier) & F.col("feed_pos").between(F.lit(low), F.lit(high))
                 )
-                rows = rows.join(applied.select("feed_range", "feed_pos"), ["feed_range", "feed_pos"], "left_anti")
+                rows = rows.join(applied.select("feed_pos"), "feed_pos", "left_anti")
                 rows = rows.persist()
                 cached.append(rows)
             ok = F.col("call_type") == F.lit(SUCCESS)
@@ -182,7 +178,7 @@ class StationTotalsMerge:
                     F.sum("total_duration").alias("total_duration"), F.max("last_call_ms").alias("last_call_ms"),
                 )
             self.target.write(delta, batch_id)
-            self.applied.write(rows.select("feed_range", "feed_pos"), batch_id, ["feed_range"])
+            self.applied.write(rows.select("feed_pos"), batch_id)
         finally:
             for df in cached:
                 df.unpersist()

@@ -5,13 +5,11 @@ Used as a ``foreachBatch`` step.  Per micro-batch ``k``:
 * records that do not parse go to ``quarantine/batch_id=k`` with partition,
   offset and the raw value;
 * parsed records equal in (id, ts, temperature) are retries of one reading; the
-  one with the smallest (timestamp, partition, offset) is kept;
-* readings already kept by an earlier batch are removed with an anti-join
-  against the ``seen`` table, partitioned by hour of the reading so that only
-  the hours present in the batch are read;
-* kept readings go to ``clean/batch_id=k`` and their keys to ``seen/batch_id=k``.
+  one with the smallest (timestamp, partition, offset) goes to ``clean/batch_id=k``.
 
 Every write replaces the batch's own folder, so a replayed batch changes nothing.
+Retries that fell into different batches are removed by the same rule on reading, so
+the result does not depend on how the records were split into batches.
 """
 
 from __future__ import annotations
@@ -24,51 +22,32 @@ from rillflow.streaming.versions import BatchVersions
 KEY = ["id", "ts", "temperature"]
 
 
+def first_of_retries(readings: DataFrame) -> DataFrame:
+    """One row per reading: the record with the smallest (timestamp, partition, offset)."""
+    first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
+    return readings.groupBy(*KEY).agg(first).select(*KEY, "first.partition", "first.offset", "first.timestamp")
+
+
 class ReadingIngest:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
         self.quarantined = BatchVersions(f"{self.path}/quarantine")
         self.kept = BatchVersions(f"{self.path}/clean")
-        self.seen = BatchVersions(f"{self.path}/seen")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cached = [batch.persist()]
+        batch = batch.persist()
         try:
             bad = batch.where(~F.col("ok")).select(
                 "partition", "offset", F.col("value").alias("raw_value"), F.lit("unparsable").alias("reason")
             )
             self.quarantined.write(bad, batch_id)
-
-            first = F.min_by(
-                F.struct("partition", "offset", "timestamp"), F.struct("timestamp", "partition", "offset")
-            )
-            kept = (
-                batch.where("ok").groupBy(*KEY).agg(first.alias("_first"))
-                .select(*KEY, "_first.partition", "_first.offset", "_first.timestamp")
-                .withColumn("ts_hour", F.floor(F.col("ts") / 3600).cast("bigint"))
-            )
-            earlier = self.seen.before(spark, batch_id)
-            if earlier:
-                kept = kept.persist()
-                cached.append(kept)
-                # Retries repeat the reading's own time, so only the hours in this batch matter.
-                hours = [r[0] for r in kept.select("ts_hour").distinct().collect()]
-                seen = spark.read.parquet(self.seen.path).where(
-                    F.col("batch_id").isin(earlier) & F.col("ts_hour").isin(hours)
-                )
-                kept = kept.join(seen.select("ts_hour", *KEY), ["ts_hour", *KEY], "left_anti")
-            kept = kept.persist()
-            cached.append(kept)
-            self.kept.write(kept.drop("ts_hour"), batch_id)
-            self.seen.write(kept.select("ts_hour", *KEY), batch_id, ["ts_hour"])
+            self.kept.write(first_of_retries(batch.where("ok")), batch_id)
         finally:
-            for df in cached:
-                df.unpersist()
+            batch.unpersist()
 
     def clean(self, spark: SparkSession) -> DataFrame:
         """The clean readings table: id, ts (UTC instant), temperature, partition, offset."""
-        rows = self.kept.read_all(spark)
+        rows = first_of_retries(self.kept.read_all(spark))
         return rows.select("id", F.timestamp_seconds("ts").alias("ts"), "temperature", "partition", "offset")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
