@@ -15,8 +15,8 @@ from rillflow.operators.parsing import decode_utf8, parse_sensor_csv, parse_sens
 from rillflow.session import job_folder
 from rillflow.sinks.topics import header, messages, publish_stream, read_published
 from rillflow.sources import topics as T
+from rillflow.streaming.carried import JumpAlertStep
 from rillflow.streaming.runner import append_to_folder, run_until_idle
-from rillflow.streaming.state import jump_alert_stream
 from rillflow.tables import load, load_stream
 
 SENSOR_TOPIC = "sensor-readings"
@@ -143,9 +143,14 @@ SELECT id, to_timestamp(ts) AS ts, temperature, "partition", "offset" FROM k
 
 
 def jump_alert_to_topic(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
-    """Sensor jump alerts as CSV messages keyed by sensor, from a stream with the last reading in state."""
+    """Sensor jump alerts as CSV messages keyed by sensor, from a stream that carries each sensor's last reading.
+
+    Alerts are found first, split by sensor and feed range, and published by a second stream over what is complete.
+    """
     job = job_folder(spark, "jump_alert_to_topic")
-    alerts = jump_alert_stream(load_stream(spark, folder, "sensor_reading"), "id", "temperature", "seq", threshold)
+    step = JumpAlertStep(f"{job}/alerts", threshold=threshold)
+    found = step.run(load_stream(spark, folder, "sensor_reading"), f"{job}/alerts/checkpoint")
+    alerts = spark.readStream.schema(found.schema).parquet(step.output.path)
     value = F.concat_ws(",", F.col("id"), decimal_text("previous_value"), decimal_text("current_value"))
     msgs = messages(alerts, value, key=F.col("id"), headers={"seq": F.col("seq")})
     run_until_idle(publish_stream(msgs, "sensor-alerts", path=f"{job}/topics"), f"{job}/checkpoint")
