@@ -7,17 +7,21 @@ files (or, with ``--table``, for ``text_line`` Parquet files) and keeps the
 per-window counts in an upsert table under ``--state``.  Without
 ``--until-idle`` a job runs until stopped, one micro-batch per ``--trigger``;
 stopping and starting it again with the same ``--state`` resumes from its
-checkpoint.  Every job prints the folder its results are written to.
+checkpoint.  Every job prints the folder its results are written to.  Jobs that
+write a window when it closes leave the last ones open; with ``--until-idle`` they
+also write all windows, open ones included, to a new folder, and print it.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.operators.calls import success_closing_windows
 from rillflow.plans import keyed, text, words
 from rillflow.session import job_folder, use_utc
 from rillflow.sources.files import text_lines
@@ -50,10 +54,20 @@ def _sliding(spark, args):
     return _word_lines(spark, args).writeStream.foreachBatch(writer), "table"
 
 
-def _sorted_events(spark, args):
-    closing = words.sorted_events_windows(f"{args.state}/state")
-    stream = load_stream(spark, args.input, "timed_word_line", args.max_files)
-    return stream.writeStream.foreachBatch(closing.process), "state/windows"
+#: Jobs that write a window when it closes: their table, and the windows for a state folder.
+CLOSING_JOBS = {
+    "hop_call_stats": ("call_log", lambda path: success_closing_windows(path, 5000, 3000, 2000)),
+    "window_sorted_events": ("timed_word_line", words.sorted_events_windows),
+}
+
+
+def _closing_job(name: str):
+    def build(spark, args):
+        table, windows = CLOSING_JOBS[name]
+        stream = load_stream(spark, args.input, table, args.max_files)
+        return stream.writeStream.foreachBatch(windows(f"{args.state}/state").process), "state/windows"
+
+    return build
 
 
 JOBS = {
@@ -62,7 +76,7 @@ JOBS = {
     "tumble_sum_all": _keyed_job(False, "sum"),
     "tumble_count_keyed": _keyed_job(True, "count"),
     "tumble_count_all": _keyed_job(False, "count"),
-    "window_sorted_events": _sorted_events,
+    **{name: _closing_job(name) for name in CLOSING_JOBS},
 }
 
 
@@ -88,6 +102,10 @@ def main(argv: list[str] | None = None) -> int:
     query = writer.start()
     print(f"{args.job}: results in {args.state}/{results}", flush=True)
     query.awaitTermination()
+    if args.until_idle and args.job in CLOSING_JOBS:
+        whole = f"{args.state}/all-windows-{time.time_ns()}"
+        CLOSING_JOBS[args.job][1](f"{args.state}/state").result(spark, flush=True).write.parquet(whole)
+        print(f"{args.job}: all windows in {whole}", flush=True)
     return 0
 
 
