@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,6 @@ REMEMBERED = 400_000
 #: How a text falls into parts before byte pairs are merged inside each.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_TOKENIZERS: dict[int, "_Encoder"] = {}
-
 
 class _Encoder:
     """Token ids of texts, encoding each distinct word once.
@@ -90,15 +89,18 @@ class _Encoder:
         return out, ends
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> _Encoder:
+    """The encoder that all tasks of a worker share; tasks get this function by name, not a copy of its cache."""
+    return _Encoder(vocabulary)
+
+
 def token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids of all ``docs`` in blocks (block, doc_ids, lengths, ids as little-endian 32-bit numbers)."""
     def encode(batches):
         from pyspark import TaskContext
 
-        key = hash(vocabulary)
-        if key not in _TOKENIZERS:
-            _TOKENIZERS[key] = _Encoder(vocabulary)
-        encoder = _TOKENIZERS[key]
+        encoder = _encoder(vocabulary)
         for n, batch in enumerate(text_slices(batches, 2 << 20)):
             ids, ends = encoder.encode(pc.fill_null(batch["text"], ""))
             yield pa.RecordBatch.from_pydict({
@@ -258,8 +260,8 @@ def _pieces(row: dict, plan: dict, window: int):
     first = (np.cumsum(sizes) - sizes)[doc] + start
     ids = memoryview(row["ids"])
     ids_of = np.array(row["doc_ids"], dtype=object)
-    for i in range(0, len(doc), 4096):
-        s = slice(i, i + 4096)
+    for i in range(0, len(doc), 1024):
+        s = slice(i, i + 1024)
         yield pa.RecordBatch.from_pydict({
             "doc_id": pa.array(ids_of[doc[s]], pa.int64()), "start": start[s], "length": length[s],
             "ids": pa.array([bytes(ids[4 * a : 4 * (a + n)]) for a, n in zip(first[s], length[s])], pa.binary()),
