@@ -4,21 +4,23 @@ Whole windows are cut from long documents first. The rest of each document is sh
 Combinations of two or three such lengths that fill a window exactly are the columns of a non-negative
 least-squares problem whose right side is the histogram of the lengths: it says how often to use each
 combination. The few rests that rounding leaves over are laid end to end and cut at window borders.
+A few thousand windows of documents are enough for that, so each task packs what it reads, block by block.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import ready, stored, table, text_slices
+from rillflow.llm.common import ready, table, text_slices
 
 #: Id that ends each document.
 END = 0
@@ -95,22 +97,20 @@ def _encoder(vocabulary: str) -> _Encoder:
     return _Encoder(vocabulary)
 
 
-def token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Token ids of all ``docs`` in blocks (block, doc_ids, lengths, ids as little-endian 32-bit numbers)."""
-    def encode(batches):
-        from pyspark import TaskContext
-
-        encoder = _encoder(vocabulary)
-        for n, batch in enumerate(text_slices(batches, 2 << 20)):
-            ids, ends = encoder.encode(pc.fill_null(batch["text"], ""))
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array([(TaskContext.get().partitionId() << 32) + n], pa.int64()),
-                "doc_ids": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                "lengths": pa.array([np.diff(ends, prepend=0)], pa.list_(pa.int64())),
-                "ids": pa.array([ids.astype("<u4").tobytes()], pa.binary())})
-
-    return docs.select("doc_id", "text").mapInArrow(
-        encode, "block long, doc_ids array<long>, lengths array<long>, ids binary")
+def _blocks(batches, encoder: _Encoder, tokens: int):
+    """Blocks of at least ``tokens`` tokens, but for the last: document ids, lengths and all token ids."""
+    doc_ids, lengths, ids, held = [], [], [], 0
+    for batch in text_slices(batches, 2 << 20):
+        coded, ends = encoder.encode(pc.fill_null(batch["text"], ""))
+        doc_ids.append(batch["doc_id"])
+        lengths.append(np.diff(ends, prepend=0))
+        ids.append(coded)
+        held += len(coded)
+        if held >= tokens:
+            yield pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
+            doc_ids, lengths, ids, held = [], [], [], 0
+    if held:
+        yield pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
 
 
 def combinations(window: int, counts: np.ndarray, most: int = 4096) -> np.ndarray:
@@ -130,35 +130,34 @@ def combinations(window: int, counts: np.ndarray, most: int = 4096) -> np.ndarra
     return every[(np.where(every > 0, counts[every], 1) > 0).all(axis=1)]
 
 
-def repeats(rows: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def repeats(rows: np.ndarray, counts: np.ndarray, rounds: int = 20) -> np.ndarray:
     """How often to use each combination: non-negative least squares against ``counts``, rounded down.
 
     Solved by coordinate descent; then scaled back wherever rounding would use a length too often.
     """
-    left, x = counts.astype(float).copy(), np.zeros(len(rows))
-    left[0] = 0
-    used = [np.unique(r[r > 0], return_counts=True) for r in rows]
-    for _ in range(rounds if len(rows) else 0):
+    left, x = counts.astype(float).tolist(), [0.0] * len(rows)
+    used = [sorted(Counter(n for n in row if n).items()) for row in rows.tolist()]
+    norms = [sum(times * times for _, times in u) for u in used]
+    for _ in range(rounds):
         moved = 0.0
-        for k, (lengths, times) in enumerate(used):
-            step = max(-x[k], float(left[lengths] @ times) / float(times @ times))
+        for k, u in enumerate(used):
+            step = max(-x[k], sum(left[n] * times for n, times in u) / norms[k])
             if step:
                 x[k] += step
-                left[lengths] -= step * times
+                for n, times in u:
+                    left[n] -= step * times
                 moved = max(moved, abs(step))
-        if moved < 0.01 * max(1.0, counts.max() / 1000):
+        if moved < 0.1:
             break
-    stock, whole = counts.astype(np.int64).copy(), np.zeros(len(rows), np.int64)
-    for k in np.argsort(-x, kind="stable"):
-        lengths, times = used[k]
-        whole[k] = min(int(x[k]), int((stock[lengths] // times).min()))
-        stock[lengths] -= whole[k] * times
-    for k in np.argsort(-whole, kind="stable"):  # what rounding left
-        lengths, times = used[k]
-        more = int((stock[lengths] // times).min())
-        whole[k] += more
-        stock[lengths] -= more * times
-    return whole
+    stock, whole = counts.tolist(), [0] * len(rows)
+    order = sorted(range(len(rows)), key=lambda k: -x[k])
+    for most in ([int(n) for n in x], [int(counts.sum())] * len(rows)):  # then what rounding left
+        for k in order:
+            more = min(most[k], *(stock[n] // times for n, times in used[k]))
+            whole[k] += more
+            for n, times in used[k]:
+                stock[n] -= more * times
+    return np.array(whole, np.int64)
 
 
 def plan_windows(counts: np.ndarray, window: int) -> dict:
@@ -186,61 +185,44 @@ def plan_windows(counts: np.ndarray, window: int) -> dict:
             "laid": np.cumsum(size) - size, "used": sequence, "all": sequence - int(-size.sum() // window)}
 
 
-def pack(docs: DataFrame, vocabulary: str, window: int = 1024) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, window: int = 1024, block: int = 2048) -> DataFrame:
     """Pieces of all ``docs`` (doc_id, text) with their place in sequences of at most ``window`` tokens.
 
     Each row has the piece's token ``ids`` (little-endian 32-bit), ``doc_id``, ``start`` in its document,
     ``length``, ``doc_tokens``, ``sequence_id`` and ``offset`` there. ``vocabulary`` has the ranks of a
-    byte-level tokenizer, one in a line after its token in base 64. Only the last sequence has room left. Null texts count as empty and have the end
-    id alone; rows that repeat an id are packed each for itself; an empty table gives no rows.
+    byte-level tokenizer, one in a line after its token in base 64. Null texts count as empty and have the
+    end id alone; rows that repeat an id are packed each for itself; an empty table gives no rows.
 
-    The driver gets the histogram of ``window`` lengths and sends back the plan for it, whose size
-    depends on ``window`` alone.
+    Each partition is packed by itself, in blocks of at least ``block`` windows, so nothing is shuffled. Only
+    the last sequence of a block has room left. Sequence ids are distinct but have gaps between partitions.
     """
     ready(docs.sparkSession)
-    blocks = stored(token_blocks(docs, vocabulary), "token_blocks")
-    lengths = blocks.select("block", F.explode("lengths").alias("n"))
-    tally = lengths.groupBy("block", (F.col("n") % window).alias("length")).agg(
-        F.count("*").alias("rests"), F.sum(F.floor(F.col("n") / window)).alias("full"))
-    tally = stored(tally, "token_lengths")
-    counts = np.zeros(window, np.int64)
-    for length, n in tally.groupBy("length").agg(F.sum("rests")).collect():
-        counts[length] = n
-    plan = plan_windows(counts, window)
-
-    # What the blocks before hold of each length, and of whole windows.
-    before = Window.partitionBy("length").orderBy("block")
-    ranks = tally.where("length > 0").select(
-        "block", "length", (F.sum("rests").over(before) - F.col("rests")).alias("first")).groupBy("block").agg(
-        F.collect_list("length").alias("rest_lengths"), F.collect_list("first").alias("rest_ranks"))
-    fulls = tally.groupBy("block").agg(F.sum("full").alias("full"))
-    fulls = fulls.select("block", (F.sum("full").over(Window.orderBy("block")) - F.col("full")).alias("full_before"))
-    placed = blocks.join(fulls, "block").join(ranks, "block", "left")
 
     def place(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield from _pieces(row, plan, window)
+        from pyspark import TaskContext
 
-    return placed.mapInArrow(place, "doc_id long, start long, length long, ids binary, doc_tokens long, "
-                                    "sequence_id long, offset long")
+        sequence = TaskContext.get().partitionId() << 32
+        for doc_ids, sizes, ids in _blocks(batches, _encoder(vocabulary), block * window):
+            plan = plan_windows(np.bincount(sizes % window, minlength=window), window)
+            yield from _pieces(doc_ids, sizes, ids, plan, window, sequence)
+            sequence += plan["all"] + int((sizes // window).sum())
+
+    return docs.select("doc_id", "text").mapInArrow(
+        place, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
-def _pieces(row: dict, plan: dict, window: int):
-    """The pieces of one block of documents."""
-    sizes = np.array(row["lengths"], np.int64)
+def _pieces(doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray, plan: dict, window: int, sequence_id: int):
+    """The pieces of one block of documents, in sequences from ``sequence_id`` on."""
     full, rest = sizes // window, sizes % window
     doc = np.repeat(np.arange(len(sizes)), full)
     nth = np.arange(len(doc)) - np.repeat(np.cumsum(full) - full, full)
-    parts = [(doc, nth * window, np.full(len(doc), window), plan["all"] + row["full_before"] + np.arange(len(doc)),
+    parts = [(doc, nth * window, np.full(len(doc), window), plan["all"] + np.arange(len(doc)),
               np.zeros(len(doc), np.int64))]
 
     order = np.argsort(rest, kind="stable")
     order = order[rest[order] > 0]
     length = rest[order]
-    base = np.zeros(window, np.int64)
-    base[row["rest_lengths"] or []] = row["rest_ranks"] or []
-    rank = np.arange(len(order)) - np.searchsorted(length, length) + base[length]
+    rank = np.arange(len(order)) - np.searchsorted(length, length)
     start = full[order] * window
     fits = rank < plan["loose"][length]
     span = np.int64(1) << 44
@@ -258,14 +240,13 @@ def _pieces(row: dict, plan: dict, window: int):
 
     doc, start, length, sequence, offset = (np.concatenate(x).astype(np.int64) for x in zip(*parts))
     first = (np.cumsum(sizes) - sizes)[doc] + start
-    ids = memoryview(row["ids"])
-    ids_of = np.array(row["doc_ids"], dtype=object)
+    data = memoryview(ids.astype("<u4").tobytes())
     for i in range(0, len(doc), 1024):
         s = slice(i, i + 1024)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": pa.array(ids_of[doc[s]], pa.int64()), "start": start[s], "length": length[s],
-            "ids": pa.array([bytes(ids[4 * a : 4 * (a + n)]) for a, n in zip(first[s], length[s])], pa.binary()),
-            "doc_tokens": sizes[doc[s]], "sequence_id": sequence[s], "offset": offset[s]})
+            "doc_id": doc_ids.take(pa.array(doc[s])).cast(pa.int64()), "start": start[s], "length": length[s],
+            "ids": pa.array([data[4 * a : 4 * (a + n)] for a, n in zip(first[s], length[s])], pa.binary()),
+            "doc_tokens": sizes[doc[s]], "sequence_id": sequence_id + sequence[s], "offset": offset[s]})
 
 
 def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
