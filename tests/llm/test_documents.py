@@ -158,7 +158,11 @@ def test_packed_pieces_restore_every_document(docs, nothing):
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == lengths.get(r.sequence_id, 0) and len(r.ids) == 4 * r.length
         lengths[r.sequence_id] = r.offset + r.length
-    assert max(lengths.values()) == 64 and sum(n < 64 for n in lengths.values()) <= 1
+    assert max(lengths.values()) == 64
+    short = [sequence >> 32 for sequence, n in lengths.items() if n < 64]  # the task that packed each
+    assert len(short) == len(set(short))
+    together = pack(docs.coalesce(1), vocabulary(), window=64).groupBy("sequence_id").sum("length").collect()
+    assert sum(n < 64 for _, n in together) <= 1 and sum(n for _, n in together) == sum(lengths.values())
     assert pack(nothing, vocabulary()).count() == 0
 
 
