@@ -212,16 +212,20 @@ FROM p WHERE step > 1 AND prev IS DISTINCT FROM total
 
 
 def call_log_clean_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the call log, quarantine bad rows, drop replays and write the clean table by call date.
+    """Validate the call log into a new clean table and return it."""
+    return load_clean_calls(spark, folder, job_folder(spark, "call_log_clean_load"))
 
-    Returns the clean table read back.  The load overwrites only the call dates it
-    holds, so rerunning it leaves the table unchanged.
+
+def load_clean_calls(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Validate the call log, quarantine bad rows, drop replays and write the clean table of ``target`` by call date.
+
+    Returns the clean table read back.  A load replaces only the call dates it holds, so each delivery
+    must hold whole days; rerunning it leaves the table unchanged.
     """
-    job = job_folder(spark, "call_log_clean_load")
     clean, quarantine = C.validate_calls(load(spark, folder, "call_log"))
-    write_partitioned(clean, f"{job}/clean", ["call_date"], replace_partitions=True)
-    write_partitioned(quarantine, f"{job}/quarantine", ["reason"], replace_partitions=True)
-    return spark.read.parquet(f"{job}/clean").select(*C.CLEAN_CALL_COLUMNS)
+    write_partitioned(clean, f"{target}/clean", ["call_date"], replace_partitions=True)
+    write_partitioned(quarantine, f"{target}/quarantine", ["reason"], replace_partitions=True)
+    return spark.read.parquet(f"{target}/clean").select(*C.CLEAN_CALL_COLUMNS)
 
 
 CLEAN_CALLS_SQL = _TRIMMED_CALLS + """

@@ -73,13 +73,13 @@ def create_csv_table(spark: SparkSession, name: str, schema: str, path: str, rea
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
                       replace_partitions: bool = False) -> None:
-    """Write ``df`` partitioned by ``partition_by``.
+    """Write ``df`` partitioned by ``partition_by``; rows of one partition gather in few files of even size.
 
     With ``replace_partitions`` only the partitions present in ``df`` are replaced
     (dynamic overwrite), so reloading the same rows leaves the table unchanged;
     otherwise the rows are appended.  Use it only on a table the job owns.
     """
-    writer = df.write.partitionBy(*partition_by).format(fmt)
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).format(fmt)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

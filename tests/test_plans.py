@@ -46,3 +46,9 @@ def test_per_key_top_rows_limit_before_the_shuffle(spark, small_dir):
 def test_lateness_keeps_aggregation_partial(spark, small_dir):
     plan = _plan(calls.late_call_stats(spark, small_dir))
     assert "partial_count" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_rerun_of_the_clean_load_leaves_its_table_unchanged(spark, small_dir, tmp_path):
+    first = sorted(map(str, calls.load_clean_calls(spark, small_dir, str(tmp_path)).collect()))
+    again = sorted(map(str, calls.load_clean_calls(spark, small_dir, str(tmp_path)).collect()))
+    assert first and again == first
