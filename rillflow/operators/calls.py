@@ -129,6 +129,31 @@ def validate_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def daily_report(calls: DataFrame) -> DataFrame:
+    """Outcomes, talk time, callers and busiest UTC hour of the calls of each station and day.
+
+    Replays count once.  Calls that ``validate_calls`` would reject are counted as ``rejected`` and nowhere else.
+    """
+    once = calls.dropDuplicates(["feed_pos"]).select(
+        java_trim("sid").alias("sid"), java_trim("call_type").alias("call_type"), "call_out", "duration",
+        millis_to_time("call_time").alias("at"))
+    valid = F.coalesce(F.col("call_type").isin(*CALL_TYPES) & F.col("duration").isNotNull(), F.lit(False))
+    outcome = lambda name: F.count_if(F.col("valid") & (F.col("call_type") == name))
+    talk = F.when(F.col("valid") & (F.col("call_type") == "success"), F.col("duration"))
+    by_hour = F.array(*[F.count_if(F.col("valid") & (F.hour("at") == hour)) for hour in range(24)])
+    days = once.withColumn("valid", valid).groupBy("sid", F.to_date("at").alias("call_date")).agg(
+        F.count_if("valid").alias("calls"), F.count_if(~F.col("valid")).alias("rejected"),
+        outcome("success").alias("succeeded"), outcome("busy").alias("busy"), outcome("barring").alias("barring"),
+        outcome("fail").alias("failed"), F.coalesce(F.sum(talk), F.lit(0)).alias("talk_seconds"),
+        F.percentile(talk, 0.5).alias("median_talk"),
+        F.count_distinct(F.when(F.col("valid"), F.col("call_out"))).alias("callers"), by_hour.alias("by_hour"))
+    busiest = F.array_position("by_hour", F.array_max("by_hour")) - 1  # the first of equal hours
+    return days.select(
+        "sid", "call_date", "calls", "rejected", "succeeded", "busy", "barring", "failed",
+        F.when(F.col("calls") > 0, F.col("succeeded") / F.col("calls")).alias("success_rate"), "talk_seconds",
+        "median_talk", "callers", F.when(F.col("calls") > 0, busiest).cast("int").alias("busiest_hour"))
+
+
 class StationTotalsMerge:
     """Merge each batch's per-station totals into a keyed target, remembering applied feed positions.
 

@@ -234,6 +234,47 @@ FROM c WHERE call_type IN ('success', 'busy', 'barring', 'fail') AND duration IS
 """
 
 
+def station_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report per station over the whole call log, written to a new table."""
+    return write_daily_report(spark, folder, job_folder(spark, "station_daily_report"))
+
+
+def write_daily_report(spark: SparkSession, folder: str, target: str, date: str | None = None) -> DataFrame:
+    """Write the daily report per station, of one ``date`` or of all, to the table ``target`` and return the table.
+
+    The table is partitioned by call date; only the dates that are reported are replaced.
+    """
+    report = C.daily_report(load(spark, folder, "call_log"))
+    if date is not None:
+        report = report.where(F.col("call_date") == F.lit(date).cast("date"))
+    write_partitioned(report, target, ["call_date"], replace_partitions=True)
+    return spark.read.schema(report.schema).parquet(target).select(report.columns)
+
+
+DAILY_REPORT_SQL = _TRIMMED_CALLS + """
+, once AS (SELECT DISTINCT ON (feed_pos) *, epoch_ms(call_time) AS made,
+                  coalesce(call_type IN ('success', 'busy', 'barring', 'fail') AND duration IS NOT NULL, false) AS valid
+           FROM c),
+hours AS (SELECT sid, CAST(made AS DATE) AS call_date, hour(made) AS h, count(*) AS n FROM once WHERE valid GROUP BY ALL),
+busiest AS (SELECT sid, call_date, h FROM hours
+            QUALIFY row_number() OVER (PARTITION BY sid, call_date ORDER BY n DESC, h) = 1),
+days AS (
+  SELECT sid, CAST(made AS DATE) AS call_date, count(*) FILTER (valid) AS calls, count(*) FILTER (NOT valid) AS rejected,
+         count(*) FILTER (valid AND call_type = 'success') AS succeeded,
+         count(*) FILTER (valid AND call_type = 'busy') AS busy,
+         count(*) FILTER (valid AND call_type = 'barring') AS barring,
+         count(*) FILTER (valid AND call_type = 'fail') AS failed,
+         CAST(coalesce(sum(duration) FILTER (valid AND call_type = 'success'), 0) AS BIGINT) AS talk_seconds,
+         CAST(median(duration) FILTER (valid AND call_type = 'success') AS DOUBLE) AS median_talk,
+         count(DISTINCT call_out) FILTER (valid) AS callers
+  FROM once GROUP BY ALL)
+SELECT d.sid, d.call_date, calls, rejected, succeeded, busy, barring, failed,
+       CASE WHEN calls > 0 THEN succeeded / calls END AS success_rate, talk_seconds, median_talk, callers,
+       CAST(h AS INTEGER) AS busiest_hour
+FROM days d LEFT JOIN busiest b ON d.sid IS NOT DISTINCT FROM b.sid AND d.call_date IS NOT DISTINCT FROM b.call_date
+"""
+
+
 def station_stats_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Per-station call totals merged batch by batch into a keyed target table; replays count once."""
     job = job_folder(spark, "station_stats_merge")

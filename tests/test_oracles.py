@@ -18,6 +18,7 @@ CASES = [
     (calls.success_count_upsert, calls.SUCCESS_COUNTS_SQL),
     (calls.success_duration_changelog, calls.SUCCESS_CHANGELOG_SQL),
     (calls.call_log_clean_load, calls.CLEAN_CALLS_SQL),
+    (calls.station_daily_report, calls.DAILY_REPORT_SQL),
     (calls.station_stats_merge, calls.STATION_TOTALS_SQL),
     (calls.late_call_drops, calls.LATE_DROPS_SQL),
     (calls.call_quarantine, calls.CALL_QUARANTINE_SQL),

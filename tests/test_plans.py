@@ -52,3 +52,10 @@ def test_rerun_of_the_clean_load_leaves_its_table_unchanged(spark, small_dir, tm
     first = sorted(map(str, calls.load_clean_calls(spark, small_dir, str(tmp_path)).collect()))
     again = sorted(map(str, calls.load_clean_calls(spark, small_dir, str(tmp_path)).collect()))
     assert first and again == first
+
+
+def test_report_of_one_date_replaces_that_date_alone(spark, small_dir, tmp_path):
+    whole = sorted(map(str, calls.write_daily_report(spark, small_dir, str(tmp_path)).collect()))
+    for date in ("2024-03-04", "1999-01-01"):  # the second has no calls
+        again = calls.write_daily_report(spark, small_dir, str(tmp_path), date)
+        assert sorted(map(str, again.collect())) == whole
