@@ -24,6 +24,8 @@ CLASSES = 16_384
 END, UNKNOWN = CLASSES, CLASSES + 1
 #: Tokens of a piece of training text. Each piece starts anew; scoring takes texts whole.
 PIECE = 256
+#: Training has settled when a pass raises the likelihood of the texts by less than this: log10 for each token.
+SETTLED = 1e-4
 
 
 def _word_classes(distinct: pa.Array) -> np.ndarray:
@@ -108,9 +110,12 @@ class StateModel:
         return cls(np.full(states, 1 / states), np.full((states, states), 0.05 / (states - 1)) + np.eye(states)
                    * (0.95 - 0.05 / (states - 1)), lift)
 
-    def expect(self, kinds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Expected counts of classes, moves and starts by state, in one table, for texts of ``sizes`` tokens."""
-        states = len(self.start)
+    def expect(self, kinds: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, float]:
+        """Expected counts of classes, moves and starts by state, in one table, for texts of ``sizes`` tokens.
+
+        Also log10 of how much likelier the texts are, piece by piece, than their words alone.
+        """
+        states, gain = len(self.start), 0.0
         out = np.zeros((CLASSES + 2 + states + 1, states))
         pieces = -(-sizes // PIECE)
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -123,10 +128,13 @@ class StateModel:
             live = np.searchsorted(-n, -np.arange(n[0]), side="left")  # texts that have a token at each step
             seen = [kinds[own[:m] + t] for t, m in enumerate(live)]
             ahead = [lift[seen[0]] * self.start.astype(np.float32)]
-            ahead[0] /= ahead[0].sum(axis=1, keepdims=True)
+            scales = [ahead[0].sum(axis=1, keepdims=True)]
+            ahead[0] /= scales[0]
             for t in range(1, len(live)):
                 now = (ahead[-1][: live[t]] @ move) * lift[seen[t]]
-                ahead.append(now / now.sum(axis=1, keepdims=True))
+                scales.append(now.sum(axis=1, keepdims=True))
+                ahead.append(now / scales[-1])
+            gain += float(np.log10(np.concatenate(scales)).sum(dtype=np.float64))
             back = np.ones((len(own), states), np.float32)
             posts = [None] * len(live)
             for t in range(len(live) - 1, -1, -1):
@@ -142,7 +150,7 @@ class StateModel:
             every, post = np.concatenate(seen), np.concatenate(posts)
             for s in range(states):
                 out[: CLASSES + 2, s] += np.bincount(every, post[:, s], CLASSES + 2)
-        return out
+        return out, gain
 
     @classmethod
     def fitted(cls, expected: np.ndarray, usual: np.ndarray, prior: float = 200.0) -> StateModel:
@@ -184,43 +192,79 @@ def _training(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return _token_kinds(row)[np.repeat(train, sizes)], sizes[train]
 
 
-def train_states(blocks: DataFrame, usual: np.ndarray, states: int, passes: int, warm_pieces: int = 1000) -> StateModel:
-    """A model trained in ``passes`` over all training texts.
+def _sample(blocks: DataFrame, pieces: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes and sizes of about ``pieces`` training pieces of all blocks, chosen by a hash of doc_id and place."""
+    size = F.explode(F.arrays_zip("sizes", "train")).alias("t")
+    every = blocks.select(size).where("t.train").agg(F.sum(F.ceil(F.col("t.sizes") / PIECE))).first()[0]
+    share = min(1.0, pieces / (every or 1))
+
+    def choose(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                kinds, sizes = _training(row)
+                ids = np.array([i if d is None else d for i, d in enumerate(row["doc_ids"])], np.int64)
+                ids = ids[np.array(row["train"], bool)]
+                parts = -(-sizes // PIECE)
+                nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                length = np.minimum(np.repeat(sizes, parts) - nth * PIECE, PIECE)
+                names = pd.util.hash_array(np.repeat(pd.util.hash_array(ids), parts) + nth.astype(np.uint64))
+                kept = names / 2.0**64 < share if share < 1 else np.ones(len(names), bool)
+                yield pa.RecordBatch.from_pydict({
+                    "kinds": pa.array([kinds[np.repeat(kept, length)].tobytes()], pa.binary()),
+                    "sizes": pa.array([length[kept]], pa.list_(pa.int64()))})
+
+    found = blocks.mapInArrow(choose, "kinds binary, sizes array<long>").collect()
+    return (np.frombuffer(b"".join(r.kinds for r in found), np.uint16),
+            np.array([n for r in found for n in r.sizes], np.int64))
+
+
+def _settle(model: StateModel, usual: np.ndarray, expect, passes: int | None = None) -> StateModel:
+    """``model`` after passes of ``expect``, which gives its expected counts and gain, until the gain stops rising."""
+    last, done = -np.inf, 0
+    while passes is None or done < passes:
+        expected, gain = expect(model)
+        model, done = StateModel.fitted(expected, usual), done + 1
+        if not gain - last > SETTLED * expected[: CLASSES + 2].sum():
+            break
+        last = gain
+    return model
+
+
+def train_states(blocks: DataFrame, usual: np.ndarray, states: int, passes: int | None = None,
+                 warm_pieces: int = 2000) -> StateModel:
+    """A model trained in passes over all training texts until their likelihood settles, or in at most ``passes``.
 
-    Its first guess comes from some passes over at most ``warm_pieces`` pieces of one block.
+    Its first guess settles on about ``warm_pieces`` pieces from all over the texts.
     """
-    model = StateModel.fresh(states)
-    smallest = blocks.where("exists(train, t -> t)").agg(F.min("block")).first()[0]
-    first = blocks.where(F.col("block") == smallest).collect()
-    if not first:
-        return StateModel.fitted(np.zeros((CLASSES + 3 + states, states)), usual)
-    kinds, sizes = _training(first[0].asDict())
-    kept = np.cumsum(-(-sizes // PIECE)) <= warm_pieces
-    kept[0] = True
-    for _ in range(20):
-        model = StateModel.fitted(model.expect(kinds[: sizes[kept].sum()], sizes[kept]), usual)
-    for _ in range(passes):
-        def expect(batches, model=model):
-            total = 0
+    model, shape = StateModel.fresh(states), (CLASSES + 3 + states, states)
+    kinds, sizes = _sample(blocks, warm_pieces)
+    if len(sizes):
+        model = _settle(model, usual, lambda m: m.expect(kinds, sizes))
+
+    def over_all(model):
+        def expect(batches):
+            total, gain = np.zeros(shape), 0.0
             for batch in batches:
                 for row in batch.to_pylist():
-                    total = total + model.expect(*_training(row))
-            if not np.isscalar(total):
-                yield pa.RecordBatch.from_pydict({"counts": pa.array([total.ravel()], pa.list_(pa.float64()))})
+                    own, more = model.expect(*_training(row))
+                    total, gain = total + own, gain + more
+            yield pa.RecordBatch.from_pydict({"counts": pa.array([np.append(total, gain)], pa.list_(pa.float64()))})
 
-        counted = blocks.mapInArrow(expect, "counts array<double>").select(F.posexplode("counts")).groupBy("pos").agg(
+        counted = blocks.drop("doc_ids").mapInArrow(expect, "counts array<double>").select(F.posexplode("counts")).groupBy("pos").agg(
             F.sum("col").alias("n")).toPandas()
-        expected = np.zeros((CLASSES + 3 + states) * states)
+        expected = np.zeros(shape[0] * shape[1] + 1)
         expected[counted.pos] = counted.n
-        model = StateModel.fitted(expected.reshape(-1, states), usual)
-    return model
+        return expected[:-1].reshape(shape), expected[-1]
+
+    return _settle(model, usual, over_all, passes)
 
 
-def score_texts(docs: DataFrame, train: Column, states: int = 8, passes: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, states: int = 8, passes: int | None = None) -> DataFrame:
     """Each text's likelihood: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are words, without regard to the case of A to Z, and the end of the text. The model learns from the
-    rows of ``docs`` (doc_id, text) where ``train`` is true. ``base_score`` is the log10 probability of the tokens
+    rows of ``docs`` (doc_id, text) where ``train`` is true, until their likelihood settles or in at most ``passes``
+    passes. ``base_score`` is the log10 probability of the tokens
     by their counts alone, each plus one, with one more word for all unknown ones; ``score`` is the model's.
     ``n_known`` counts the tokens that training texts have, ``train_tokens`` all of those. Null texts count as
     empty; rows that repeat an id are scored each; an empty table gives no rows. Without training texts every
@@ -242,7 +286,7 @@ def score_texts(docs: DataFrame, train: Column, states: int = 8, passes: int = 2
     usual[by_class.pos] = by_class.tokens + by_class.words
     usual[END], usual[UNKNOWN] = ends + (ends > 0), 1
     usual /= n + v + 1
-    model = train_states(own.select("block", "train", "sizes", "tokens", "kinds"), usual, states, passes)
+    model = train_states(own.select("doc_ids", "train", "sizes", "tokens", "kinds"), usual, states, passes)
 
     def score(batches):
         for batch in batches:

@@ -213,6 +213,19 @@ def test_likelihood_counts_and_scores(docs, nothing):
     assert score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_states_part_languages_of_an_ordered_table(spark):
+    """Made-up languages that follow one another in the table all gain from the states, not the first alone."""
+    from pyspark.sql import functions as F
+
+    rng = random.Random(3)
+    rows = [(1000 * k + i, " ".join(f"{c}{rng.choice('abdefghi')}{rng.choice('klmno')}{c}" for _ in range(60)))
+            for k, c in enumerate("pqrstuvw") for i in range(300)]
+    ordered = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id long, text string")
+    scores = score_texts(ordered, F.lit(True)).groupBy(F.floor(F.col("doc_id") / 1000)).agg(
+        F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).collect()
+    assert len(scores) == 8 and min(gain for _, gain in scores) > 0.5
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(2)
     model = StateModel(np.array([0.3, 0.7]), np.array([[0.9, 0.1], [0.4, 0.6]]), rng.random((CLASSES + 2, 2)) * 2)
