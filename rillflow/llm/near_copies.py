@@ -203,13 +203,14 @@ def linked(sets: np.ndarray, grams: list[np.ndarray], least: int) -> tuple[np.nd
     return np.array(a, np.int64), np.array(b, np.int64)
 
 
-def _tiles(suspects: DataFrame) -> DataFrame:
+def _tiles(suspects: DataFrame, least: int) -> DataFrame:
     """``suspects`` (set, doc_id, root, size) with the tiles in which each set is compared.
 
-    A group of up to ``TILE`` sets is one tile. A larger one is cut into bands of size, each a quarter wider
-    than the one below, and bands into blocks; blocks of the same or the next band share a tile, two at a time.
+    A group of up to ``TILE`` sets is one tile. A larger one is cut into bands of size, and bands into
+    blocks; blocks of the same or the next band share a tile, two at a time. A band is so wide that sets which
+    overlap by ``least`` percent are never further apart.
     """
-    band = F.floor(F.log("size") / F.log(F.lit(1.25))).cast("int")
+    band = F.floor(F.log("size") / F.log(F.lit(max(1.25, PERCENT / least)))).cast("int")
     banded = suspects.withColumn("band", band)
     counts = banded.groupBy("root", "band").count()
     total = counts.groupBy("root").agg(F.sum("count").alias("all"))
@@ -263,7 +264,7 @@ def near_copies(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
     # A partner has at least the share ``least`` of the set's n-grams, and so much of what makes its choice longer.
     enough = 1 + F.floor(F.col("size") * MORE * least / PERCENT**2)
     there = stored(there.where(F.col("times") >= enough).select("set", "root", "size", "doc_id"), "suspects")
-    tiles = _tiles(there)
+    tiles = _tiles(there, least)
 
     def read(batches):
         for batch in text_slices(batches):

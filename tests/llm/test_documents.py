@@ -14,7 +14,7 @@ from rillflow.llm.language import identify_languages, learn_languages
 from rillflow.llm.likelihood import CLASSES, StateModel, score_texts
 from rillflow.llm.lines import PerfectHash, drop_repeated_lines
 from rillflow.llm.mixing import mix_sources
-from rillflow.llm.near_copies import near_copies
+from rillflow.llm.near_copies import _tiles, near_copies
 from rillflow.llm.packing import pack, vocabulary
 from rillflow.llm.quality import AdditiveModel, learn_quality, measures, score_quality
 from rillflow.llm.sharding import shard_by_bytes
@@ -135,6 +135,17 @@ def test_near_copies_match_all_pairs(docs, nothing):
     assert near_copies(nothing).count() == 0
 
 
+def test_sets_of_a_large_group_meet_if_they_can_overlap_enough(spark):
+    from pyspark.sql import functions as F
+
+    sets = spark.range(2100).select(F.col("id").alias("set"), F.col("id").alias("doc_id"), F.lit(0).alias("root"),
+                                    F.when(F.col("id") % 2 == 0, 100).otherwise(190).alias("size"))
+    tiles = {}
+    for r in _tiles(sets, 50).where("set < 20").collect():
+        tiles.setdefault(r.set, set()).add(r.tile)
+    assert all(tiles[a] & tiles[b] for a, b in itertools.combinations(range(20), 2))
+
+
 def test_components_of_chains_and_random_links(spark):
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(0, 60)] + [(rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(150)]
