@@ -20,6 +20,16 @@ def _range_of(order_col: str, range_rows: int) -> Column:
     return F.call_function("div", F.col(order_col).cast("bigint"), F.lit(range_rows).cast("bigint"))
 
 
+def _with_carried(staged: DataFrame, carried: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row with what its keys and range carry; null keys and order values are values like others."""
+    by = [*keys, "_rng"]
+    other = carried.select(*[F.col(k).alias(f"_of_{k}") for k in by], *[c for c in carried.columns if c not in by])
+    same = F.lit(True)
+    for k in by:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return staged.join(other, same).drop(*[f"_of_{k}" for k in by])
+
+
 def running_totals(
     df: DataFrame,
     keys: list[str],
@@ -55,7 +65,7 @@ def running_totals(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
         *[F.sum(f"_t_{name}").over(before).alias(f"_b_{name}") for name in sums],
     )
-    out = staged.join(carried, [*keys, "_rng"], "inner").withColumn(position_col, F.col("_n_before") + F.col("_pos_in"))
+    out = _with_carried(staged, carried, keys).withColumn(position_col, F.col("_n_before") + F.col("_pos_in"))
     for name in sums:
         b, s = F.col(f"_b_{name}"), F.col(f"_s_{name}")
         out = out.withColumn(name, F.when(b.isNull(), s).when(s.isNull(), b).otherwise(b + s))
@@ -82,7 +92,7 @@ def previous_value(
         *keys, "_rng", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_rng")).alias("_last_before")
     )
     return (
-        staged.join(carried, [*keys, "_rng"], "inner")
+        _with_carried(staged, carried, keys)
         .withColumn(out_col, F.when(F.col("_first_in"), F.col("_last_before")).otherwise(F.col("_lag_in")))
         .drop("_rng", "_lag_in", "_first_in", "_last_before")
     )
@@ -105,8 +115,7 @@ def prefix_max_before(
     carried = per_range.select(*keys, "_rng", F.max("_rng_max").over(before).alias("_before_rng"))
     inner = Window.partitionBy(*keys, "_rng").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        staged.withColumn("_in_rng", F.max(value_col).over(inner))
-        .join(carried, [*keys, "_rng"], "inner")
+        _with_carried(staged.withColumn("_in_rng", F.max(value_col).over(inner)), carried, keys)
         .withColumn(out_col, F.greatest("_before_rng", "_in_rng"))
         .drop("_rng", "_in_rng", "_before_rng")
     )

@@ -2,6 +2,7 @@
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rillflow.operators import changelog as CL
 from rillflow.operators import stateful as S
@@ -86,3 +87,14 @@ def test_feed_watermark_is_prefix_maximum(spark, times):
     for i in range(len(times)):
         want = None if i == 0 else max(times[:i]) * 1000 - 2000
         assert got[i] == want
+
+
+def test_null_keys_and_positions_are_kept(spark):
+    rows = [("a", None), ("a", 1), ("a", 9), (None, 2), (None, 7), (None, None)]
+    df = spark.createDataFrame(rows, "id string, seq bigint")
+    counted = running_totals(df, ["id"], "seq", range_rows=3)
+    assert sorted(((r.id, r.seq, r.position) for r in counted.collect()), key=repr) == sorted(
+        [("a", None, 1), ("a", 1, 2), ("a", 9, 3), (None, None, 1), (None, 2, 2), (None, 7, 3)], key=repr)
+    before = previous_value(df.withColumn("v", F.col("seq")), ["id"], "seq", "v", "p", range_rows=3)
+    assert sorted(((r.id, r.seq, r.p) for r in before.collect()), key=repr) == sorted(
+        [("a", None, None), ("a", 1, None), ("a", 9, 1), (None, None, None), (None, 2, None), (None, 7, 2)], key=repr)
