@@ -16,6 +16,7 @@ from rillflow.sources.feed import read_feed
 from rillflow.streaming.carried import JumpAlertStep, RunningCountStep
 from rillflow.streaming.closing import ClosingWindows
 from rillflow.streaming.runner import append_to_folder, run_until_idle
+from rillflow.streaming.silences import run_silences
 from rillflow.tables import ddl, load, load_stream, table_path
 
 
@@ -318,3 +319,17 @@ WITH u AS (
 h AS (SELECT id, temperature, (list_reduce(units, lambda h, x: (h * 31 + x) % 4294967296) * 5) % 4294967296 AS w FROM u)
 SELECT id, CAST(CASE WHEN w >= 2147483648 THEN w - 4294967296 ELSE w END AS INTEGER) AS id_hash, temperature FROM h
 """
+
+
+def sensor_silences(spark: SparkSession, folder: str, limit: int = 1800) -> DataFrame:
+    """Stretches of more than ``limit`` seconds without a reading of a sensor, also those that still last, as a stream."""
+    return run_silences(load_stream(spark, folder, "sensor_reading"), job_folder(spark, "sensor_silences"), limit)
+
+
+SENSOR_SILENCES_SQL = """
+WITH r AS (SELECT DISTINCT id, ts FROM sensor_reading),
+n AS (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS following, (SELECT max(ts) FROM sensor_reading) AS now FROM r)
+SELECT id, make_timestamp(ts * 1000000) AS silent_from, make_timestamp(following * 1000000) AS silent_until,
+       coalesce(following, now) - ts AS silent_seconds
+FROM n WHERE coalesce(following, now) - ts > 1800
+"""

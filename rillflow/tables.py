@@ -31,6 +31,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "side_text": {"path": "string", "content": "string"},
     "keyed_value": {"seq": "bigint", "key": "bigint", "value": "bigint", "arrival_ts": "timestamp"},
     "word_tally": {"word": "string", "frequency": "int"},
+    "call_delivery": {"sid": "string", "station_pos": "bigint", "call_time": "bigint", "arrival_time": "bigint"},
 }
 
 

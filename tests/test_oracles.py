@@ -2,7 +2,7 @@
 
 import pytest
 
-from rillflow.plans import calls, keyed, people, sensors, text, topics, words
+from rillflow.plans import calls, keyed, people, sensors, stations, text, topics, words
 from tests.compare import diff
 
 CASES = [
@@ -23,6 +23,10 @@ CASES = [
     (calls.late_call_drops, calls.LATE_DROPS_SQL),
     (calls.call_quarantine, calls.CALL_QUARANTINE_SQL),
     (calls.station_stats_merge_history, calls.STATION_HISTORY_ONE_BATCH_SQL),
+    (stations.station_line_load, stations.STATION_LINE_LOAD_SQL),
+    (stations.station_activity_histogram, stations.STATION_HISTOGRAM_SQL),
+    (stations.call_feed_gaps, stations.CALL_FEED_GAPS_SQL),
+    (sensors.sensor_silences, sensors.SENSOR_SILENCES_SQL),
     (sensors.sensor_count_avg, sensors.SENSOR_COUNT_AVG_SQL),
     (sensors.sensor_count_avg_fluent, sensors.SENSOR_COUNT_AVG_SQL),
     (sensors.filter_rows, sensors.SENSOR_FILTER_SQL),
