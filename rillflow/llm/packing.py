@@ -43,25 +43,32 @@ class _Encoder:
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
         self.model = tiktoken.Encoding("own", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
+        self.bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.bytes[list(ranks.values())] = [len(token) for token in ranks]
+        self.forget()
+
+    def forget(self) -> None:
+        """Give back the memory of all words."""
+        self.known: dict[str, int] = {"": 0}
+        self.ids, self.ends = [np.empty(0, np.uint32)], [np.zeros(2, np.int64)]
 
     def plain(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(self.model.encode_ordinary(t), dtype=np.uint32) for t in texts]
 
     def learn(self, parts: list[str]) -> None:
-        """Append the ids of new ``parts``, encoded with the space before them."""
+        """Append the ids of new ``parts``, encoded as one text with a space before each; no token reaches over it."""
         if not parts:
             return
-        got = self.plain([" " + p for p in parts])
+        ids, = self.plain([" " + " ".join(parts)])
         self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
-        self.ids.append(np.concatenate(got))
-        self.ends.append(self.ends[-1][-1] + np.cumsum([len(g) for g in got]))
+        self.ids.append(ids)
+        upto = np.cumsum([len(p.encode()) + 1 for p in parts])
+        self.ends.append(self.ends[-1][-1] + np.searchsorted(np.cumsum(self.bytes[ids]), upto) + 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` after one another, each text's followed by ``END``, and where each text ends."""
         if len(self.known) > REMEMBERED:
-            self.known, self.ids, self.ends = {}, [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
+            self.forget()
         double = pc.match_substring_regex(texts, r"\s\s|\s$").to_numpy(zero_copy_only=False).astype(bool)
         split = pc.split_pattern(pc.if_else(pa.array(double), "", texts), " ")
         coded = split.flatten().dictionary_encode()
@@ -93,7 +100,7 @@ class _Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> _Encoder:
-    """The encoder that all tasks of a worker share; tasks get this function by name, not a copy of its cache."""
+    """The encoder that all tasks of a worker share, without the words; tasks get this function by name."""
     return _Encoder(vocabulary)
 
 
@@ -201,11 +208,14 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, block: int = 2048
     def place(batches):
         from pyspark import TaskContext
 
-        sequence = TaskContext.get().partitionId() << 32
-        for doc_ids, sizes, ids in _blocks(batches, _encoder(vocabulary), block * window):
-            plan = plan_windows(np.bincount(sizes % window, minlength=window), window)
-            yield from _pieces(doc_ids, sizes, ids, plan, window, sequence)
-            sequence += plan["all"] + int((sizes // window).sum())
+        sequence, encoder = TaskContext.get().partitionId() << 32, _encoder(vocabulary)
+        try:
+            for doc_ids, sizes, ids in _blocks(batches, encoder, block * window):
+                plan = plan_windows(np.bincount(sizes % window, minlength=window), window)
+                yield from _pieces(doc_ids, sizes, ids, plan, window, sequence)
+                sequence += plan["all"] + int((sizes // window).sum())
+        finally:
+            encoder.forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         place, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
