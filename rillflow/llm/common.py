@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -62,6 +64,14 @@ def training_rows(remainder: int, modulus: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder, F.lit(False))
 
 
+def give_back() -> None:
+    """Return freed memory to the system: a worker that waits for its next task would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches, limit: int = 8 << 20):
     """Record batches cut so that the ``text`` of each holds about ``limit`` bytes, or one longer text."""
     for batch in batches:
@@ -71,6 +81,7 @@ def text_slices(batches, limit: int = 8 << 20):
         for start, end in zip(edges, [*edges[1:], len(group)]):
             yield batch.slice(start, end - start)
         pa.default_memory_pool().release_unused()
+    give_back()
 
 
 def words(text: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import ready, table, text_slices
+from rillflow.llm.common import give_back, ready, table, text_slices
 
 #: Id that ends each document.
 END = 0
@@ -216,6 +216,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, block: int = 2048
                 sequence += plan["all"] + int((sizes // window).sum())
         finally:
             encoder.forget()
+            give_back()
 
     return docs.select("doc_id", "text").mapInArrow(
         place, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
