@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.operators.sequence import running_totals
+from rillflow.operators.sequence import previous_value, running_totals
 
 
 def retract_changelog(
@@ -35,16 +35,13 @@ def count_and_mean_steps(df: DataFrame, key: str, value_col: str, order_col: str
     """Per key and step: count so far and mean of the non-null values so far, before and after."""
     totals = running_totals(
         df, [key], order_col,
-        sums={"_sum": F.col(value_col).cast("decimal(38,18)"), "_nn": F.col(value_col).isNotNull().cast("bigint")},
+        sums={"_sum": F.col(value_col).cast("double"), "_nn": F.col(value_col).isNotNull().cast("bigint")},
         position_col="step",
     )
-    mean = F.when(F.col("_nn") > 0, F.col("_sum").cast("double") / F.col("_nn"))
-    prev_sum = F.col("_sum") - F.coalesce(F.col(value_col).cast("decimal(38,18)"), F.lit(0))
-    prev_nn = F.col("_nn") - F.col(value_col).isNotNull().cast("bigint")
-    prev_mean = F.when(prev_nn > 0, prev_sum.cast("double") / prev_nn)
-    return totals.select(
-        key, "step", F.col("step").alias("cnt"), mean.alias("avg_temp"),
-        (F.col("step") - 1).alias("prev_cnt"), prev_mean.alias("prev_avg_temp"),
+    means = totals.select(key, "step", F.when(F.col("_nn") > 0, F.col("_sum") / F.col("_nn")).alias("avg_temp"))
+    # The mean before a step is that of the step before; taking the value off the sum again would lose digits.
+    return previous_value(means, [key], "step", "avg_temp", "prev_avg_temp").select(
+        key, "step", F.col("step").alias("cnt"), "avg_temp", (F.col("step") - 1).alias("prev_cnt"), "prev_avg_temp",
     )
 
 

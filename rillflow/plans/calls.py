@@ -14,7 +14,7 @@ from rillflow.operators import calls as C
 from rillflow.operators import changelog as CL
 from rillflow.operators.windows import with_windows
 from rillflow.session import job_folder
-from rillflow.sinks.files import create_csv_table, write_partitioned
+from rillflow.sinks.files import create_csv_table, read_dates, replace_dates
 from rillflow.sinks.upsert import read_upserts, upsert_writer
 from rillflow.streaming.runner import run_until_idle
 from rillflow.tables import load, load_stream
@@ -219,13 +219,16 @@ def call_log_clean_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_clean_calls(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Validate the call log, quarantine bad rows, drop replays and write the clean table of ``target`` by call date.
 
-    Returns the clean table read back.  A load replaces only the call dates it holds, so each delivery
-    must hold whole days; rerunning it leaves the table unchanged.
+    Returns the clean table read back; rejected rows are in ``quarantine`` beside it, by call date too.  A load
+    replaces all rows of the dates it holds, so each delivery must hold whole days; rerunning it changes nothing.
     """
-    clean, quarantine = C.validate_calls(load(spark, folder, "call_log"))
-    write_partitioned(clean, f"{target}/clean", ["call_date"], replace_partitions=True)
-    write_partitioned(quarantine, f"{target}/quarantine", ["reason"], replace_partitions=True)
-    return spark.read.parquet(f"{target}/clean").select(*C.CLEAN_CALL_COLUMNS)
+    calls = load(spark, folder, "call_log")
+    clean, rejected = C.validate_calls(calls)
+    made_on = F.to_date(millis_to_time("call_time")).alias("call_date")
+    dates = calls.select(made_on).distinct()
+    replace_dates(clean, f"{target}/clean", dates, "feed_pos")
+    replace_dates(rejected.select("*", made_on), f"{target}/quarantine", dates, "feed_pos")
+    return read_dates(spark, f"{target}/clean", clean.schema, "feed_pos").select(*C.CLEAN_CALL_COLUMNS)
 
 
 CLEAN_CALLS_SQL = _TRIMMED_CALLS + """
@@ -244,11 +247,15 @@ def write_daily_report(spark: SparkSession, folder: str, target: str, date: str
 
     The table is partitioned by call date; only the dates that are reported are replaced.
     """
-    report = C.daily_report(load(spark, folder, "call_log"))
+    calls = load(spark, folder, "call_log")
+    made_on = F.to_date(millis_to_time("call_time")).alias("call_date")
+    dates = calls.select(made_on).distinct()
     if date is not None:
-        report = report.where(F.col("call_date") == F.lit(date).cast("date"))
-    write_partitioned(report, target, ["call_date"], replace_partitions=True)
-    return spark.read.schema(report.schema).parquet(target).select(report.columns)
+        day = F.lit(date).cast("date")
+        calls, dates = calls.where(made_on == day), spark.range(1).select(day.alias("call_date"))
+    report = C.daily_report(calls)
+    replace_dates(report, target, dates, "sid")
+    return read_dates(spark, target, report.schema, "sid").select(report.columns)
 
 
 DAILY_REPORT_SQL = _TRIMMED_CALLS + """

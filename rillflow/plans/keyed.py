@@ -150,8 +150,8 @@ def parity_split_select(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_tag(spark: SparkSession, out: str, tag: str) -> DataFrame:
-    """One tag's sub-stream from the routed folder (reads only that tag's folder)."""
-    return spark.read.parquet(f"{out}/tag={tag}").select("seq", "value", F.lit(tag).alias("tag"))
+    """One tag's sub-stream from the routed folder (reads only that tag's folder); empty if no row has the tag."""
+    return spark.read.schema("seq bigint, value bigint, tag string").parquet(out).where(F.col("tag") == tag)
 
 
 def parity_partition_stream(spark: SparkSession, folder: str) -> DataFrame:

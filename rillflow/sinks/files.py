@@ -9,6 +9,7 @@ exactly what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
     "header": "false",
@@ -85,3 +86,18 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
     else:
         writer = writer.mode("append")
     writer.save(path)
+
+
+def replace_dates(df: DataFrame, path: str, dates: DataFrame, key: str, date: str = "call_date") -> None:
+    """Write ``df`` to the table at ``path``, partitioned by ``date``, in place of all rows of the given ``dates``.
+
+    Spark replaces only partitions that get rows. So a date that has none now gets one without values, which
+    :func:`read_dates` leaves out; column ``key`` has to be filled in all others.
+    """
+    bare = dates.select(date).distinct().join(df.select(date).distinct(), date, "left_anti")
+    write_partitioned(df.unionByName(bare, allowMissingColumns=True), path, [date], replace_partitions=True)
+
+
+def read_dates(spark: SparkSession, path: str, schema, key: str) -> DataFrame:
+    """The table that :func:`replace_dates` wrote; without any dates it is empty."""
+    return spark.read.schema(schema).parquet(path).where(F.col(key).isNotNull())

@@ -63,13 +63,19 @@ def run_window_partials(stream: DataFrame, aggregate: Callable[[DataFrame], Data
 def run_windowed_append(agg_stream: DataFrame, job: str):
     """Run (or resume) a windowed stream in append mode: each closed window is written once.
 
-    A row for a window that is already written can't be counted any more; it fails the run.
+    A row for a window that is already written can't be counted any more.  It fails the run and, since Spark has
+    passed it by then, every later run of the job: only a new job over the whole input counts it.
     Returns the event-time watermark after the run (a timestamp string, or None).
     """
+    spark, missed = agg_stream.sparkSession, BatchVersions(f"{job}/late")
+    known = missed.latest_before(spark, 1)
+    if known is not None:
+        raise ValueError(f"{known.first()[0]} counts arrived for windows that were already written; start a new job")
     query = run_until_idle(append_to_folder(agg_stream, f"{job}/windows"), f"{job}/checkpoint")
     late = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
     if late:
-        raise ValueError(f"{late} counts arrived for windows that were already written")
+        missed.write(spark.createDataFrame([(late,)], "late bigint"), 0)
+        raise ValueError(f"{late} counts arrived for windows that were already written; start a new job")
     return final_watermark(query)
 
 
