@@ -106,3 +106,17 @@ def tokenize_partitions(
         lines.select("path", "line_no", "line"), tokenize, "path string, line_no bigint, pos int, word string",
         open_partition, close_partition,
     )
+
+
+def rising_words(counts: DataFrame, top: int) -> DataFrame:
+    """The ``top`` words of each hour by the rise of their count over the hour before, from (word, hour_start, cnt).
+
+    Each count meets the next hour's in one aggregation; an hour without the word, or without any lines, counts as 0.
+    """
+    hour, zero = F.expr("INTERVAL 1 HOUR"), F.lit(0).cast("bigint")
+    before = counts.select("word", (F.col("hour_start") + hour).alias("hour_start"), zero.alias("cnt"), F.col("cnt").alias("previous"))
+    both = counts.withColumn("previous", zero).unionByName(before).groupBy("word", "hour_start").agg(
+        F.sum("cnt").alias("cnt"), F.sum("previous").alias("previous"))
+    order = Window.partitionBy("hour_start").orderBy(F.desc("rise"), F.desc("cnt"), "word")
+    ranked = both.withColumn("rise", F.col("cnt") - F.col("previous")).where("rise > 0").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= top).select("hour_start", "rank", "word", "cnt", "previous", "rise")

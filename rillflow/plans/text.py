@@ -235,3 +235,27 @@ SELECT word, make_timestamp((sec - k) * 1000000) AS window_start, make_timestamp
        count(*) AS cnt
 FROM w, range(5) r(k) GROUP BY word, sec - k
 """
+
+
+def trending_words(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """For every hour of the text stream, the ``top`` words whose use rose most against the hour before."""
+    return run_trending_words(spark, folder, job_folder(spark, "trending_words"), top)
+
+
+def run_trending_words(spark: SparkSession, folder: str, job: str, top: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count (or go on counting) words by hour in ``job`` and rank them; late lines change their hour and the next."""
+    hourly = lambda lines: windowed(_timed_words(lines).where("word != ''"), "arrival_ts", 3_600_000, None, ["word"],
+                                    [F.count(F.lit(1)).alias("cnt")])
+    counts = run_window_partials(load_stream(spark, folder, "text_line", max_files_per_trigger), hourly, ["word"], job)
+    return T.rising_words(counts.select("word", F.col("window_start").alias("hour_start"), "cnt"), top)
+
+
+TRENDING_WORDS_SQL = r"""
+WITH w AS (SELECT epoch_us(arrival_ts) // 3600000000 AS h, unnest(regexp_split_to_array(line, '[ \t\n\x0B\f\r]')) AS word FROM text_line),
+c AS (SELECT h, word, count(*) AS cnt FROM w WHERE word <> '' GROUP BY ALL),
+r AS (SELECT c.*, coalesce(b.cnt, 0) AS previous FROM c LEFT JOIN c b ON b.word = c.word AND b.h = c.h - 1)
+SELECT make_timestamp(h * 3600000000) AS hour_start,
+       CAST(row_number() OVER (PARTITION BY h ORDER BY cnt - previous DESC, cnt DESC, word) AS INTEGER) AS rank,
+       word, cnt, previous, cnt - previous AS rise
+FROM r WHERE cnt > previous QUALIFY rank <= 10
+"""

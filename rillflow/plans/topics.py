@@ -16,6 +16,7 @@ from rillflow.session import job_folder
 from rillflow.sinks.topics import header, messages, publish_stream, read_published
 from rillflow.sources import topics as T
 from rillflow.streaming.carried import JumpAlertStep
+from rillflow.streaming.history import HourlyHistory
 from rillflow.streaming.runner import append_to_folder, run_until_idle
 from rillflow.tables import load, load_stream
 
@@ -218,3 +219,25 @@ QUARANTINE_SQL = _CSV_FIELDS.replace('SELECT "partition", "offset",', 'SELECT "p
 SELECT "partition", "offset", CAST(value AS VARCHAR) AS raw_value, 'unparsable' AS reason
 FROM g WHERE NOT coalesce(good, false)
 """
+
+
+def sensor_hourly_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly temperatures of each sensor from the delivered readings and the topic's messages, each reading once."""
+    return run_hourly_history(spark, folder, job_folder(spark, "sensor_hourly_history"))
+
+
+def run_hourly_history(spark: SparkSession, folder: str, job: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the history in ``job`` up to date with both inputs in ``folder`` and return it."""
+    history = HourlyHistory(job)
+    history.run(load_stream(spark, folder, "sensor_reading", max_files_per_trigger),
+                sensor_csv_records_with_raw(load_stream(spark, folder, "sensor_message", max_files_per_trigger)))
+    return history.current(spark)
+
+
+HOURLY_HISTORY_SQL = _CSV_FIELDS + """
+, r AS (SELECT id, ts, temperature FROM sensor_reading WHERE temperature IS NOT NULL
+        UNION SELECT p[1], CAST(p[2] AS BIGINT), CAST(p[3] AS DOUBLE) FROM g WHERE good)
+SELECT id, to_timestamp(ts // 3600 * 3600) AS hour_start, count(*) AS readings, min(temperature) AS min_temp,
+       max(temperature) AS max_temp, avg(temperature) AS avg_temp, arg_max(temperature, (ts, temperature)) AS last_temp
+FROM r GROUP BY id, ts // 3600
+"""

@@ -90,3 +90,42 @@ def test_gaps_reach_across_ranges_of_numbers(spark):
     assert a.received + a.missing == a.last_pos - a.first_pos + 1 and a.longest_gap == 233_500
     assert a.late == sum(n % 2 == 0 and n - 65_000 > 1000 for n in numbers) and a.max_delay_ms == 235_000
     assert (b.received, b.missing, b.gaps, b.longest_gap, b.late, b.max_delay_ms) == (1, 0, [], 0, 0, None)
+
+
+def test_history_corrects_the_hours_of_late_readings(spark, scratch):
+    from rillflow.plans.topics import run_hourly_history
+
+    luck = random.Random(5)
+    readings = [(luck.choice("ab"), luck.randint(0, 4) * 1800, luck.choice([None, 1.0, 2.5, -4.0]), n) for n in range(24)]
+    message = lambda n, r: ("t", 0, n, None, None if n == 3 else f" {r[0]},{r[1]} ,{r[2]}".encode(), None, 0)
+    kept = set()
+    for part in range(3):  # every input repeats some readings of the other
+        write_part(scratch, "sensor_reading", readings[part::4], part)
+        records = [message(n, r) for n, r in enumerate(readings) if n % 3 == part]
+        write_part(scratch, "sensor_message", records, part)
+        kept |= {r[:3] for r in readings[part::4] if r[2] is not None}
+        kept |= {r[:3] for n, r in enumerate(readings) if n % 3 == part and r[2] is not None and n != 3}
+        hours = defaultdict(list)
+        for name, ts, temperature in kept:
+            hours[name, ts // 3600 * 3600].append((ts, temperature))
+        want = {(k, h, len(v), min(t for _, t in v), max(t for _, t in v), max(v)[1]) for (k, h), v in hours.items()}
+        got = run_hourly_history(spark, scratch, f"{scratch}/job", max_files_per_trigger=1).collect()
+        assert {(r.id, round(r.hour_start.timestamp()), r.readings, r.min_temp, r.max_temp, r.last_temp) for r in got} == want
+        assert len(got) == len(want)
+    bad = {r.offset for r in spark.read.parquet(f"{scratch}/job/quarantine").collect()}
+    assert bad == {3} | {n for n, r in enumerate(readings) if r[2] is None}
+
+
+def test_a_late_file_changes_two_hours_of_trends(spark, scratch):
+    import datetime as dt
+
+    from rillflow.plans.text import run_trending_words
+
+    line = lambda n, hour, words: ("f", n, words, dt.datetime(2024, 3, 4, hour, 5, tzinfo=dt.timezone.utc))
+    write_part(scratch, "text_line", [line(1, 1, "a a b"), line(2, 2, "a a a b"), line(3, 4, "a \t b")], 0)
+    trends = lambda: {(r.hour_start.astimezone(dt.timezone.utc).hour, r["rank"], r.word, r.cnt, r.previous)
+                      for r in run_trending_words(spark, scratch, f"{scratch}/job", top=2).collect()}
+    after_a_gap = {(4, 1, "a", 1, 0), (4, 2, "b", 1, 0)}
+    assert trends() == {(1, 1, "a", 2, 0), (1, 2, "b", 1, 0), (2, 1, "a", 3, 2)} | after_a_gap
+    write_part(scratch, "text_line", [line(4, 1, "a a b b b")], 1)
+    assert trends() == {(1, 1, "a", 4, 0), (1, 2, "b", 4, 0)} | after_a_gap

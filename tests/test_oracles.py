@@ -73,6 +73,8 @@ CASES = [
     (text.row_counter_text_sink, text.ROW_COUNT_SQL),
     (text.side_file_enrich, text.SIDE_FILE_SQL),
     (text.word_frequency_sum, text.WORD_FREQUENCY_SQL),
+    (text.trending_words, text.TRENDING_WORDS_SQL),
+    (topics.sensor_hourly_history, topics.HOURLY_HISTORY_SQL),
     (text.sliding_word_count, text.SLIDING_WORD_COUNT_SQL),
     (text.restartable_word_count, text.SLIDING_WORD_COUNT_SQL),
     (people.person_city_inner_join, people.INNER_JOIN_SQL),
