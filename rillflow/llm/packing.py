@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import os
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,12 +97,6 @@ class _Encoder:
         return out, ends
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> _Encoder:
-    """The encoder that all tasks of a worker share, without the words; tasks get this function by name."""
-    return _Encoder(vocabulary)
-
-
 def _blocks(batches, encoder: _Encoder, tokens: int):
     """Blocks of at least ``tokens`` tokens, but for the last: document ids, lengths and all token ids."""
     doc_ids, lengths, ids, held = [], [], [], 0
@@ -208,14 +201,14 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, block: int = 2048
     def place(batches):
         from pyspark import TaskContext
 
-        sequence, encoder = TaskContext.get().partitionId() << 32, _encoder(vocabulary)
+        sequence, encoder = TaskContext.get().partitionId() << 32, _Encoder(vocabulary)
         try:
             for doc_ids, sizes, ids in _blocks(batches, encoder, block * window):
                 plan = plan_windows(np.bincount(sizes % window, minlength=window), window)
                 yield from _pieces(doc_ids, sizes, ids, plan, window, sequence)
                 sequence += plan["all"] + int((sizes // window).sum())
         finally:
-            encoder.forget()
+            encoder = None
             give_back()
 
     return docs.select("doc_id", "text").mapInArrow(
