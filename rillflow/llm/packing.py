@@ -24,7 +24,7 @@ from rillflow.llm.common import give_back, ready, table, text_slices
 #: Id that ends each document.
 END = 0
 #: Distinct pieces of text whose ids a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 #: How a text falls into parts before byte pairs are merged inside each.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
