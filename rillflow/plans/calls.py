@@ -16,6 +16,7 @@ from rillflow.operators.windows import with_windows
 from rillflow.session import job_folder
 from rillflow.sinks.files import create_csv_table, read_dates, replace_dates
 from rillflow.sinks.upsert import read_upserts, upsert_writer
+from rillflow.streaming.changelog import ChangelogStep
 from rillflow.streaming.runner import run_until_idle
 from rillflow.tables import load, load_stream
 
@@ -187,7 +188,20 @@ FROM c WHERE call_type = 'success' GROUP BY sid
 
 
 def success_duration_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """Every changing step of the per-station success duration total as withdrawn and added rows."""
+    """Every changing step of the per-station success duration total as withdrawn and added rows, as a stream."""
+    return run_duration_changelog(spark, folder, job_folder(spark, "success_duration_changelog"))
+
+
+def run_duration_changelog(spark: SparkSession, folder: str, job: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the changelog over ``folder`` with its state, output and checkpoint in ``job``."""
+    step = ChangelogStep(f"{job}/state", "sid", "feed_pos", {"total": F.col("duration")},
+                         [F.lit(C.SUCCESS).alias("call_type"), F.col("total").alias("total_duration")], changes_only=True)
+    calls = C.normalize_calls(load_stream(spark, folder, "call_log", max_files_per_trigger))
+    return step.run(calls.where(C.is_success()), f"{job}/checkpoint")
+
+
+def success_duration_changelog_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch twin: the changelog of the whole log."""
     ok = C.normalize_calls(load(spark, folder, "call_log")).where(C.is_success())
     steps = CL.running_sum_steps(ok, "sid", "duration", "feed_pos").withColumn("call_type", F.lit(C.SUCCESS)).withColumn(
         "prev_call_type", F.lit(C.SUCCESS)

@@ -14,6 +14,7 @@ from rillflow.sinks.files import create_csv_table
 from rillflow.sinks.upsert import read_upserts, upsert_writer
 from rillflow.sources.feed import read_feed
 from rillflow.streaming.carried import JumpAlertStep, RunningCountStep
+from rillflow.streaming.changelog import ChangelogStep
 from rillflow.streaming.closing import ClosingWindows
 from rillflow.streaming.runner import append_to_folder, run_until_idle
 from rillflow.streaming.silences import run_silences
@@ -219,7 +220,21 @@ SELECT id, seq, prev AS previous_temp, cur AS current_temp FROM r WHERE abs(cur
 
 
 def sensor_count_avg_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """Every step of the per-sensor count and mean as withdrawn and added rows."""
+    """Every step of the per-sensor count and mean as withdrawn and added rows, as a stream with carried totals."""
+    return run_sensor_changelog(spark, folder, job_folder(spark, "sensor_count_avg_changelog"))
+
+
+def run_sensor_changelog(spark: SparkSession, folder: str, job: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the changelog over ``folder`` with its state, output and checkpoint in ``job``."""
+    temperature = F.col("temperature")
+    step = ChangelogStep(
+        f"{job}/state", "id", "seq", {"total": temperature, "filled": temperature.isNotNull().cast("bigint")},
+        [F.col("step").alias("cnt"), F.when(F.col("filled") > 0, F.col("total") / F.col("filled")).alias("avg_temp")])
+    return step.run(load_stream(spark, folder, "sensor_reading", max_files_per_trigger), f"{job}/checkpoint")
+
+
+def sensor_count_avg_changelog_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch twin: the changelog of the whole table."""
     steps = CL.count_and_mean_steps(_readings(spark, folder), "id", "temperature", "seq")
     return CL.retract_changelog(steps, "id", ["cnt", "avg_temp"]).select(
         "id", "step", "is_add", "cnt", "avg_temp"

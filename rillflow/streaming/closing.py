@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators.windows import window_open, with_feed_watermark, with_windows
-from rillflow.streaming.versions import BatchVersions
+from rillflow.streaming.versions import BatchVersions, LatestVersion
 
 
 class ClosingWindows:
@@ -60,14 +60,13 @@ class ClosingWindows:
         self.order_col = order_col
 
         self.windows = BatchVersions(f"{self.path}/windows")
-        self.marks = BatchVersions(f"{self.path}/marks")
+        self.marks = LatestVersion(f"{self.path}/marks")
 
     def _previous(self, spark: SparkSession, batch_id: int):
-        done = self.marks.before(spark, batch_id)
-        if not done:
+        marks = self.marks.before(spark, batch_id)
+        if marks is None:
             return None, None
-        last = done[-1]
-        mark = spark.read.parquet(self.marks.folder(last)).first()["max_ms"]
+        last, mark = batch_id - 1, marks.first()["max_ms"]
         carried = None
         if self.windows.exists(spark, last, "status=open"):
             carried = spark.read.parquet(f"{self.windows.folder(last)}/status=open")

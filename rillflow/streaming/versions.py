@@ -71,3 +71,25 @@ class BatchVersions:
     def read_all(self, spark: SparkSession) -> DataFrame:
         """Every completed version, with its ``batch_id`` column."""
         return spark.read.parquet(self.path).where(F.col("batch_id").isin(self.done(spark)))
+
+
+class LatestVersion:
+    """The newest version of a small table that a ``foreachBatch`` step carries from each batch to the next.
+
+    Batch ``k`` reads what batch ``k - 1`` wrote and takes the place of what batch ``k - 2`` wrote, so two versions
+    exist however long the stream runs, and no batch lists the folders of earlier ones. A replayed batch finds what it
+    read the first time. Spark numbers a stream's batches from 0 without gaps.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/version={batch_id % 2}"
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """What the batch before ``batch_id`` wrote (None for the first batch)."""
+        return spark.read.parquet(self.folder(batch_id - 1)) if batch_id else None
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self.folder(batch_id))

@@ -17,6 +17,7 @@ CASES = [
     (calls.success_duration_upsert, calls.SUCCESS_TOTALS_SQL),
     (calls.success_count_upsert, calls.SUCCESS_COUNTS_SQL),
     (calls.success_duration_changelog, calls.SUCCESS_CHANGELOG_SQL),
+    (calls.success_duration_changelog_batch, calls.SUCCESS_CHANGELOG_SQL),
     (calls.call_log_clean_load, calls.CLEAN_CALLS_SQL),
     (calls.station_daily_report, calls.DAILY_REPORT_SQL),
     (calls.station_stats_merge, calls.STATION_TOTALS_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (sensors.jump_alert, sensors.SENSOR_JUMP_ALERT_SQL),
     (sensors.jump_alert_batch, sensors.SENSOR_JUMP_ALERT_SQL),
     (sensors.sensor_count_avg_changelog, sensors.SENSOR_CHANGELOG_SQL),
+    (sensors.sensor_count_avg_changelog_batch, sensors.SENSOR_CHANGELOG_SQL),
     (sensors.udf_string_hash, sensors.STRING_HASH_SQL),
     (sensors.udtf_split_explode, sensors.SPLIT_PIECES_SQL),
     (sensors.udaf_avg, sensors.SENSOR_MEAN_SQL),
