@@ -6,12 +6,16 @@ as views; they serve as independent checks of the Spark plans.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions import format_utc_millis, java_trim, millis_to_time
 from rillflow.operators import calls as C
 from rillflow.operators import changelog as CL
+from rillflow.operators.pseudonyms import with_tokens
+from rillflow.operators.sequence import prefix_max_before, running_totals
 from rillflow.operators.windows import with_windows
 from rillflow.session import job_folder
 from rillflow.sinks.files import create_csv_table, read_dates, replace_dates
@@ -391,3 +395,43 @@ def station_stats_merge_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # A single input file is merged as one batch, so its history is one version: batch 0.
 STATION_HISTORY_ONE_BATCH_SQL = STATION_TOTALS_SQL.replace("SELECT sid,", "SELECT 0 AS batch_id, sid,", 1)
+
+
+def call_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many calls each disorder bound, in whole seconds, accepts in time, to choose the bound of the call streams.
+
+    A call needs a bound as long as it lies behind the newest call before it in the feed.
+    """
+    calls = load(spark, folder, "call_log").select("feed_pos", "call_time").dropDuplicates(["feed_pos"])
+    behind = F.greatest(F.col("newest") - F.col("call_time"), F.lit(0))
+    needed = prefix_max_before(calls, "feed_pos", "call_time", "newest").groupBy(
+        F.call_function("div", F.coalesce(behind, F.lit(0)) + 999, F.lit(1000)).alias("bound_seconds")
+    ).agg(F.count("*").alias("calls"))
+    everything = needed.agg(F.sum("calls")).scalar()
+    return running_totals(needed, [], "bound_seconds", sums={"accepted": F.col("calls")}).select(
+        "bound_seconds", "calls", "accepted", (F.col("accepted") / everything).alias("accepted_share"))
+
+
+CALL_LATENESS_SQL = """
+WITH c AS (SELECT DISTINCT feed_pos, call_time FROM call_log),
+l AS (SELECT greatest(0, max(call_time) OVER (ORDER BY feed_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - call_time) AS ms FROM c)
+SELECT (ms + 999) // 1000 AS bound_seconds, count(*) AS calls, CAST(sum(count(*)) OVER (ORDER BY (ms + 999) // 1000) AS BIGINT) AS accepted,
+       sum(count(*)) OVER (ORDER BY (ms + 999) // 1000) / sum(count(*)) OVER () AS accepted_share
+FROM l GROUP BY (ms + 999) // 1000
+"""
+
+
+def shareable_call_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The call log with tokens in place of phone numbers, for analysts, under a secret that is forgotten afterwards."""
+    return share_calls(spark, folder, f"{job_folder(spark, 'shareable_call_log')}/calls", secrets.token_hex(32))
+
+
+def share_calls(spark: SparkSession, folder: str, target: str, secret: str) -> DataFrame:
+    """Write each call once to the new table ``target``, with both numbers replaced by tokens.
+
+    Runs with the same ``secret`` give a number the same token, so that their logs can be joined.
+    """
+    calls = load(spark, folder, "call_log").dropDuplicates(["feed_pos"]).select(
+        "feed_pos", "sid", "call_out", "call_in", "call_type", "call_time", "duration")
+    with_tokens(calls, {"call_out": "caller", "call_in": "callee"}, secret).write.parquet(target)
+    return spark.read.parquet(target)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import changelog as CL
 from rillflow.operators import stateful as S
+from rillflow.operators.series import regular_series
 from rillflow.operators.windows import window_open, with_feed_watermark, with_windows
 from rillflow.functions.registry import register_mean_aggregate, register_split_pieces, register_string_hash
 from rillflow.session import job_folder
@@ -348,3 +349,24 @@ SELECT id, make_timestamp(ts * 1000000) AS silent_from, make_timestamp(following
        coalesce(following, now) - ts AS silent_seconds
 FROM n WHERE coalesce(following, now) - ts > 1800
 """
+
+
+def finite_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered readings that have a finite temperature."""
+    t = F.col("temperature")
+    return _readings(spark, folder).where(t.isNotNull() & ~F.isnan(t) & (F.abs(t) < float("inf")))
+
+
+def sensor_regular_series(spark: SparkSession, folder: str, step: int = 300) -> DataFrame:
+    """Each sensor's temperature every ``step`` seconds, read off the lines between its readings, for charts and forecasts."""
+    points = finite_readings(spark, folder).dropDuplicates(["seq"]).groupBy("id", "ts").agg(F.avg("temperature").alias("temperature"))
+    return regular_series(points, "id", "ts", "temperature", step)
+
+
+SENSOR_SERIES_SQL = """
+WITH p AS (SELECT id, ts, avg(temperature) AS t FROM (SELECT DISTINCT * FROM sensor_reading WHERE isfinite(temperature)) GROUP BY 1, 2),
+g AS (SELECT id, unnest(generate_series((min(ts) + 299) // 300 * 300, max(ts), 300)) AS g FROM p GROUP BY id)
+SELECT g.id, to_timestamp(g) AS grid_time, a.ts - b.ts AS gap_seconds,
+       CASE WHEN b.ts = g THEN b.t ELSE b.t + (a.t - b.t) * (g - b.ts) / (a.ts - b.ts) END AS temperature
+FROM g ASOF JOIN p b ON g.id = b.id AND g >= b.ts ASOF JOIN p a ON g.id = a.id AND g <= a.ts
+"""

@@ -1,4 +1,4 @@
-"""Station jobs: lines in use, gaps in deliveries, and how active stations are."""
+"""Station jobs: lines in use, gaps in deliveries, outages, and how active stations are."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from rillflow.operators.gaps import numbering_gaps
 from rillflow.operators.lines import hourly_line_load
 from rillflow.session import job_folder
 from rillflow.streaming.histogram import run_histogram
+from rillflow.streaming.outages import OutageStep
 from rillflow.tables import load, load_stream
 
 
@@ -89,3 +90,27 @@ SELECT sid, count(*) AS received, min(station_pos) AS first_pos, max(station_pos
        max(delay) AS max_delay_ms
 FROM n GROUP BY sid
 """
+
+
+def station_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations where eight or more calls in a row failed, with the call that raised the alert and the end, as a stream."""
+    return run_outages(spark, folder, job_folder(spark, "station_outages"))
+
+
+def run_outages(spark: SparkSession, folder: str, job: str, limit: int = 8, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the alerts over ``folder`` with their state, output and checkpoint in ``job``."""
+    calls = _trimmed(load_stream(spark, folder, "call_log", max_files_per_trigger))
+    ok = F.coalesce(is_success(), F.lit(False)).alias("ok")
+    return OutageStep(f"{job}/state", limit).run(calls.select("sid", "feed_pos", "call_time", ok), f"{job}/checkpoint")
+
+
+STATION_OUTAGES_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT feed_pos, call_time, regexp_replace(sid, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS sid,
+         coalesce(regexp_replace(call_type, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = 'success', false) AS ok FROM call_log),
+r AS (SELECT *, count(*) FILTER (ok) OVER (PARTITION BY sid ORDER BY feed_pos) - ok::INT AS run FROM c)
+SELECT sid, min(feed_pos) AS first_pos, list(feed_pos ORDER BY feed_pos)[8] AS raised_pos, count(*) FILTER (NOT ok) AS failed,
+       make_timestamp(arg_min(call_time, feed_pos) * 1000) AS began_at,
+       make_timestamp(max(call_time) FILTER (ok) * 1000) AS ended_at
+FROM r GROUP BY sid, run HAVING count(*) FILTER (NOT ok) >= 8
+"""

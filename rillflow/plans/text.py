@@ -9,6 +9,7 @@ from rillflow.functions import concat_text, java_hash32, java_split, java_trim,
 from rillflow.functions.text import WHITESPACE
 from rillflow.operators import joins as J
 from rillflow.operators import text as T
+from rillflow.operators.search import read_index, update_index
 from rillflow.session import job_folder
 from rillflow.sinks import files as K
 from rillflow.sources.files import text_lines
@@ -259,3 +260,16 @@ SELECT make_timestamp(h * 3600000000) AS hour_start,
        word, cnt, previous, cnt - previous AS rise
 FROM r WHERE cnt > previous QUALIFY rank <= 10
 """
+
+
+def text_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A new search index over all text files: the lines of each file that hold a word, whatever its case and punctuation."""
+    index = job_folder(spark, "text_search_index")
+    update_index(load(spark, folder, "text_line"), index)
+    return read_index(spark, index)
+
+
+SEARCH_INDEX_SQL = r"""
+WITH w AS (SELECT path, line_no, lower(unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}]+'))) AS word FROM text_line)
+SELECT word, path, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS line_nos FROM w GROUP BY word, path
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rillflow.functions import decimal_text
 from rillflow.operators.parsing import decode_utf8, parse_sensor_csv, parse_sensor_lines as parse_lines
+from rillflow.operators.series import exact_medians, with_nearest
+from rillflow.plans.sensors import finite_readings
 from rillflow.session import job_folder
 from rillflow.sinks.topics import header, messages, publish_stream, read_published
 from rillflow.sources import topics as T
@@ -241,3 +243,25 @@ SELECT id, to_timestamp(ts // 3600 * 3600) AS hour_start, count(*) AS readings,
        max(temperature) AS max_temp, avg(temperature) AS avg_temp, arg_max(temperature, (ts, temperature)) AS last_temp
 FROM r GROUP BY id, ts // 3600
 """
+
+
+def sensor_input_drift(spark: SparkSession, folder: str, bound: int = 300) -> DataFrame:
+    """How far each sensor's topic readings lie from the delivered readings nearest in time, to find inputs that disagree."""
+    topic = sensor_message_ingest(spark, folder).select("id", F.unix_seconds("ts").alias("ts"), "temperature")
+    delivered = finite_readings(spark, folder).groupBy("id", "ts").agg(F.min_by("temperature", "seq").alias("temperature"))
+    pairs = with_nearest(topic, delivered, "id", "ts", "temperature", bound)
+    differences = pairs.select("id", "partner", (F.col("temperature") - F.col("partner")).alias("difference"))
+    totals = differences.groupBy("id").agg(
+        F.count("*").alias("readings"), F.count("partner").alias("compared"), F.max(F.abs("difference")).alias("greatest_difference"))
+    return totals.join(exact_medians(differences, "id", "difference"), "id", "left").select(
+        "id", "readings", "compared", F.col("median").alias("median_difference"), "greatest_difference")
+
+
+INPUT_DRIFT_SQL = _CSV_FIELDS + """
+, k AS (SELECT DISTINCT p[1] AS id, CAST(p[2] AS BIGINT) AS ts, CAST(p[3] AS DOUBLE) AS temperature FROM g WHERE good)
+, d AS (SELECT id, ts, arg_min(temperature, seq) AS t FROM sensor_reading WHERE isfinite(temperature) GROUP BY id, ts)
+, m AS (SELECT k.id, k.temperature - arg_min(d.t, (abs(d.ts - k.ts), d.ts)) AS difference
+        FROM k LEFT JOIN d ON d.id = k.id AND abs(d.ts - k.ts) <= 300 GROUP BY k.id, k.ts, k.temperature)
+SELECT id, count(*) AS readings, count(difference) AS compared, median(difference) AS median_difference,
+       max(abs(difference)) AS greatest_difference FROM m GROUP BY id
+"""

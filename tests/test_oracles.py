@@ -27,6 +27,11 @@ CASES = [
     (stations.station_line_load, stations.STATION_LINE_LOAD_SQL),
     (stations.station_activity_histogram, stations.STATION_HISTOGRAM_SQL),
     (stations.call_feed_gaps, stations.CALL_FEED_GAPS_SQL),
+    (stations.station_outages, stations.STATION_OUTAGES_SQL),
+    (calls.call_lateness_profile, calls.CALL_LATENESS_SQL),
+    (sensors.sensor_regular_series, sensors.SENSOR_SERIES_SQL),
+    (topics.sensor_input_drift, topics.INPUT_DRIFT_SQL),
+    (text.text_search_index, text.SEARCH_INDEX_SQL),
     (sensors.sensor_silences, sensors.SENSOR_SILENCES_SQL),
     (sensors.sensor_count_avg, sensors.SENSOR_COUNT_AVG_SQL),
     (sensors.sensor_count_avg_fluent, sensors.SENSOR_COUNT_AVG_SQL),
