@@ -253,6 +253,31 @@ def _pieces(doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray, plan: dict, w
             "doc_tokens": sizes[doc[s]], "sequence_id": sequence_id + sequence[s], "offset": offset[s]})
 
 
+def whole_sequences(pieces: DataFrame) -> DataFrame:
+    """The sequences of :func:`pack`, one row each, ready to train on.
+
+    ``tokens`` has the ids in order, and ``pieces`` says which stretch of which document they come from, so that a
+    model can be kept from looking at the document before. A sequence has at most one window of tokens, so groups are
+    small. An empty table gives no rows.
+    """
+    parts = pieces.groupBy("sequence_id").agg(
+        F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("parts"))
+    joined = parts.select(
+        "sequence_id", F.aggregate("parts", F.lit(b""), lambda so_far, part: F.concat(so_far, part["ids"])).alias("data"),
+        F.transform("parts", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["start"].alias("start"), p["length"].alias("length"))
+                    ).alias("pieces"))
+
+    def unpack(batches):
+        for batch in batches:
+            data = batch["data"]
+            ends = np.cumsum([0, *pc.binary_length(data).to_pylist()]) // 4
+            tokens = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(data.to_pylist()), "<i4"))
+            yield pa.RecordBatch.from_arrays([batch["sequence_id"], tokens, batch["pieces"]], ["sequence_id", "tokens", "pieces"])
+
+    return joined.mapInArrow(
+        unpack, "sequence_id long, tokens array<int>, pieces array<struct<doc_id: bigint, start: bigint, length: bigint>>")
+
+
 def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
     """The tokenizer file ``name`` of ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:

@@ -15,7 +15,7 @@ from rillflow.llm.likelihood import CLASSES, StateModel, score_texts
 from rillflow.llm.lines import PerfectHash, drop_repeated_lines
 from rillflow.llm.mixing import mix_sources
 from rillflow.llm.near_copies import _tiles, near_copies
-from rillflow.llm.packing import pack, vocabulary
+from rillflow.llm.packing import pack, vocabulary, whole_sequences
 from rillflow.llm.quality import AdditiveModel, learn_quality, measures, score_quality
 from rillflow.llm.sharding import shard_by_bytes
 
@@ -259,3 +259,16 @@ def test_measures_of_empty_texts_are_zero():
     assert not measures(pa.array([None, ""])).any()
     assert hashlib.sha256(measures(pa.array(["a b\nc"])).tobytes()).digest() == hashlib.sha256(
         measures(pa.array(["x", "a b\nc"]).slice(1)).tobytes()).digest()
+
+
+def test_sequences_join_their_pieces(docs, nothing):
+    pieces = pack(docs, vocabulary(), window=64).persist()
+    want = {}
+    for r in sorted(pieces.collect(), key=lambda r: (r.sequence_id, r.offset)):
+        tokens, parts = want.setdefault(r.sequence_id, ([], []))
+        tokens.extend(np.frombuffer(r.ids, "<u4").tolist())
+        parts.append((r.doc_id, r.start, r.length))
+    got = {r.sequence_id: (r.tokens, [tuple(p) for p in r.pieces]) for r in whole_sequences(pieces).collect()}
+    pieces.unpersist()
+    assert got == want and max(len(tokens) for tokens, _ in got.values()) == 64
+    assert whole_sequences(pack(nothing, vocabulary())).count() == 0
