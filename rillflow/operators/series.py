@@ -57,15 +57,16 @@ def with_nearest(readings: DataFrame, others: DataFrame, key: str, time: str, va
     return near.where("asks").select(key, time, value, partner.alias("partner"))
 
 
-def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+def exact_medians(counts: DataFrame, key: str, value: str) -> DataFrame:
     """The exact ``median`` of the non-null values of each ``key``: the mean of the middle two for an even number.
 
-    Equal values are counted first, and the counts added up in stretches of one unit, so no task holds all of a key.
+    ``counts`` has each value once a key, with its number ``n``. The numbers are added up in stretches of one unit of the
+    value, so no task holds all of a key. The median of nulls alone is null.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("n"))
     unit = F.greatest(F.least(F.floor(value).cast("double"), F.lit(9e18)), F.lit(-9e18)).cast("bigint")
-    ranked = running_totals(counts.withColumn("unit", unit), [key], "unit", sums={"up_to": F.col("n")}, range_rows=1,
-                            tiebreak=[F.col(value)])
-    sizes = counts.groupBy(key).agg(F.sum("n").alias("size"))
+    number = F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("n"))
+    ranked = running_totals(counts.withColumn("unit", F.when(F.col(value).isNotNull(), unit)), [key], "unit",
+                            sums={"up_to": number}, range_rows=1, tiebreak=[F.col(value)])
+    sizes = counts.groupBy(key).agg(F.sum(number).alias("size"))
     middle = [F.min(F.when(2 * F.col("up_to") >= F.col("size") + extra, F.col(value))) / 2 for extra in (0, 1)]
     return ranked.join(sizes, key).groupBy(key).agg((middle[0] + middle[1]).alias("median"))

@@ -250,10 +250,12 @@ def sensor_input_drift(spark: SparkSession, folder: str, bound: int = 300) -> Da
     topic = sensor_message_ingest(spark, folder).select("id", F.unix_seconds("ts").alias("ts"), "temperature")
     delivered = finite_readings(spark, folder).groupBy("id", "ts").agg(F.min_by("temperature", "seq").alias("temperature"))
     pairs = with_nearest(topic, delivered, "id", "ts", "temperature", bound)
-    differences = pairs.select("id", "partner", (F.col("temperature") - F.col("partner")).alias("difference"))
-    totals = differences.groupBy("id").agg(
-        F.count("*").alias("readings"), F.count("partner").alias("compared"), F.max(F.abs("difference")).alias("greatest_difference"))
-    return totals.join(exact_medians(differences, "id", "difference"), "id", "left").select(
+    difference = (F.col("temperature") - F.col("partner")).alias("difference")
+    counts = pairs.groupBy("id", difference).agg(F.count("*").alias("n"))
+    totals = counts.groupBy("id").agg(
+        F.sum("n").alias("readings"), F.coalesce(F.sum(F.when(F.col("difference").isNotNull(), F.col("n"))), F.lit(0)).alias("compared"),
+        F.max(F.abs("difference")).alias("greatest_difference"))
+    return totals.join(exact_medians(counts, "id", "difference"), "id").select(
         "id", "readings", "compared", F.col("median").alias("median_difference"), "greatest_difference")
 
 

@@ -4,6 +4,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillflow.operators.search import read_index, update_index
 from rillflow.operators.series import exact_medians, regular_series, with_nearest
@@ -81,9 +82,11 @@ def test_nearest_readings_equal_brute_force(spark, seed):
 def test_medians_are_exact(spark):
     luck = random.Random(1)
     groups = {"a": [luck.uniform(-3, 3) for _ in range(101)], "b": [-0.5, -0.25, 0.25, 0.25], "c": [1e300, 1e21, -1e300], "d": [2.0, 2.0]}
+    schema = "id string, v double"
     rows = [(k, v) for k, values in groups.items() for v in [*values, None]]
-    got = exact_medians(spark.createDataFrame(rows, "id string, v double"), "id", "v").collect()
-    assert {r.id: r["median"] for r in got} == {k: statistics.median(v) for k, v in groups.items()}
+    counts = spark.createDataFrame([*rows, ("e", None)], schema).groupBy("id", "v").agg(F.count("*").alias("n"))
+    got = exact_medians(counts, "id", "v").collect()
+    assert {r.id: r["median"] for r in got} == {k: statistics.median(v) for k, v in groups.items()} | {"e": None}
 
 
 def test_index_replaces_changed_files_alone(spark, scratch):
