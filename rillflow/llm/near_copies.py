@@ -1,7 +1,9 @@
 """Joining documents whose sets of word n-grams overlap, and grouping what the join links.
 
-Documents with equal sets are one from the start. Two sets can only be similar enough if they share one of
-their rarest n-grams, so sets without such a partner leave early. The others meet in tiles of similar size.
+Documents with equal sets are one from the start. Put in one order, rare ones first, the n-grams of two sets that are
+similar enough have neighbours in common near the start, so sets without such a partner leave early. Single n-grams
+would do as well, but long texts have them in common by chance or from quotations, and the more texts there are, the
+larger the groups that this connects. The others meet in tiles of similar size.
 There, bitmaps of hashed n-grams bound each overlap from above, and sorted arrays give the exact one where
 the bound allows a link.
 """
@@ -19,7 +21,7 @@ from rillflow.llm.components import components
 
 #: N-grams that count as common. They come last when a set's rarest are chosen; this changes the speed, not the result.
 COMMON = 300_000
-#: Percent of a set's n-grams by which its choice of rare ones is longer than one shared n-gram needs.
+#: Percent of a set's n-grams by which its choice of rare ones is longer than one shared choice needs.
 MORE = 5
 #: Sets of one group that are compared in one place.
 TILE = 2000
@@ -97,10 +99,13 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _rarest(docs: DataFrame, width: int, least: int, common: np.ndarray, buckets: int) -> DataFrame:
-    """The rarest n-grams of each set, packed by bucket.
+    """Neighbours among the rarest n-grams of each set, as one hash for each pair, packed by bucket.
 
-    With ``n - ceil(least * n) + m`` of them from each, two sets with a link share the ``m`` rarest that they share at all.
+    Of two sets with a link, one lacks at most ``(1 - least) * n`` n-grams of the other. Each of these parts two pairs of
+    neighbours, so that ``2 * (1 - least) * n + m`` pairs from each set have ``m`` in common. Sets that may overlap by less
+    than three quarters can be too small for that many pairs; then single n-grams are chosen, half as many.
     """
+    run = 2 if 4 * least >= 3 * PERCENT else 1
     order = np.argsort(common)
     rank = (len(common) - order).astype(np.uint64)  # the most frequent last
     common = common[order]
@@ -123,7 +128,11 @@ def _rarest(docs: DataFrame, width: int, least: int, common: np.ndarray, buckets
             grams[moved] = grams[by]
             within = np.arange(len(owner)) - np.searchsorted(owner, owner)
             n = sizes[owner]
-            chosen = within <= n - -(-least * n // PERCENT) + MORE * n // PERCENT
+            chosen = within <= run * (PERCENT - least) * n // PERCENT + MORE * n // PERCENT
+            if run == 2:
+                chosen[:-1] &= owner[1:] == owner[:-1]
+                chosen[-1:] = False
+                grams = _mix(grams * np.uint64(0x9E3779B97F4A7C15) + np.roll(grams, -1))
             grams, sets, n = grams[chosen], ids[owner[chosen]], n[chosen]
             bucket = (grams % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -151,9 +160,9 @@ def _stars(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
 
 
 def _suspects(least: int):
-    """Of one bucket: what links sets that share an n-gram and are neighbours by size, close enough for a link.
+    """Of one bucket: what links sets that share a choice and are neighbours by size, close enough for a link.
 
-    A row with the same set twice has the number of its n-grams that other sets hold too.
+    A row with the same set twice has the number of its choices that other sets hold too.
     """
     def pair(found: pd.DataFrame) -> pd.DataFrame:
         grams, sets, sizes = (np.frombuffer(b"".join(found[c]), kind) for c, kind in (

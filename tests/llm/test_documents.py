@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from rillflow.llm import near_copies as copies_module
 from rillflow.llm.components import components
 from rillflow.llm.language import identify_languages, learn_languages
 from rillflow.llm.likelihood import CLASSES, StateModel, score_texts
@@ -146,6 +147,18 @@ def test_sets_of_a_large_group_meet_if_they_can_overlap_enough(spark):
     assert all(tiles[a] & tiles[b] for a, b in itertools.combinations(range(20), 2))
 
 
+def test_texts_that_share_short_passages_are_not_compared(spark, monkeypatch):
+    # Made up for the test: any two texts have one of 23 passages in common at most, and each passage is in several texts.
+    passage = lambda j, k: " ".join(f"w{j}.{k}.{i}" for i in range(10))
+    texts = [" ".join(passage(j, (a * j + b) % 23) for j in range(23)) for a in range(20) for b in range(2)]
+    texts.append(texts[7] + " and one more")
+    compared = []
+    monkeypatch.setattr(copies_module, "_tiles", lambda sets, least: compared.extend(r.doc_id for r in sets.collect()) or _tiles(sets, least))
+    found = near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(compared) == [7, 40]
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(40)} | {40: 7}
+
+
 def test_components_of_chains_and_random_links(spark):
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(0, 60)] + [(rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(150)]
