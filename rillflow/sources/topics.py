@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators.parsing import decode_utf8
 from rillflow.session import use_utc
+from rillflow.tables import is_directory
 
 RECORD_SCHEMA = (
     "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestampType int"
@@ -24,7 +25,10 @@ def subscribe(
     spark: SparkSession, topic: str, servers: str | None = None, path: str | None = None,
     starting_offsets: str = "earliest", stream: bool = True, file_filter: str | None = None,
 ) -> DataFrame:
-    """Records of ``topic`` from a broker (``servers``) or from an archived-record folder (``path``)."""
+    """Records of ``topic`` from a broker (``servers``) or from an archived-record folder (``path``).
+
+    ``file_filter`` names what holds the records in ``path``: files, or one folder of files.
+    """
     use_utc(spark)
     if servers:
         reader = spark.readStream if stream else spark.read
@@ -35,7 +39,9 @@ def subscribe(
     if path is None:
         raise ValueError("give either servers or path")
     reader = (spark.readStream if stream else spark.read).schema(RECORD_SCHEMA)
-    if file_filter:
+    if file_filter and is_directory(spark, f"{path.rstrip('/')}/{file_filter}"):
+        path = f"{path.rstrip('/')}/{file_filter}"
+    elif file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     return reader.parquet(path).where(F.col("topic") == F.lit(topic))
 

@@ -66,7 +66,7 @@ def load_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
     try:
-        is_dir = bool(spark.sparkContext._jvm) and _is_directory(spark, path)
+        is_dir = bool(spark.sparkContext._jvm) and is_directory(spark, path)
     except Exception:
         is_dir = False
     if is_dir:
@@ -76,7 +76,8 @@ def load_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     return _typed(df, name)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system Spark finds it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
