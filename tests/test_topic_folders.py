@@ -28,6 +28,7 @@ def folder(scratch):
      [("sensor_1", 2, 2, 1.75, 3.0), ("sensor_2", 1, 1, 0.0, 0.0)]),
     (topics.sensor_message_ingest, ["id", "temperature", "offset"],
      [("sensor_1", 1.5, 0), ("sensor_1", 4.0, 3), ("sensor_2", 2.5, 1)]),
+    (topics.sensor_message_quarantine, ["offset", "raw_value", "reason"], [(2, "sensor_1,?", "unparsable")]),
 ])
 def test_records_of_all_files_are_read(spark, folder, job, columns, expected):
     assert sorted(tuple(r) for r in job(spark, folder).select(*columns).collect()) == expected
