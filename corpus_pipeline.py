@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import labelled_sample, stored, table
+from rillflow.llm.common import stored, table
 from rillflow.llm.language import UNKNOWN, identify_languages, learn_languages
 from rillflow.llm.lines import drop_repeated_lines
 from rillflow.llm.mixing import mix_sources
@@ -38,10 +38,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     network = learn_languages(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labelled = identify_languages(labelled_sample(docs.select("doc_id", "lang", "text"), "lang", 2000, seed=1), network)
-    least = labelled.where(F.col("lang_pred") != UNKNOWN).agg(F.percentile_approx("score", 0.001)).first()[0] or 0.0
     used = ("doc_id", "lang", "text")
-    found = identify_languages(_apart(docs, *used), network).where(F.col("lang_pred") != UNKNOWN)
+    found = stored(identify_languages(_apart(docs, *used), network).where(F.col("lang_pred") != UNKNOWN), "corpus/identified")
+    least = found.where("lang is not null").agg(F.percentile_approx("score", 0.001, 100_000)).first()[0] or 0.0
     return _together(found.where(F.col("lang").isNotNull() | (F.col("score") >= least)), docs, *used)
 
 

@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline."""
 
+import corpus_pipeline
 from corpus_pipeline import known_languages, mixed, one_of_each, own_lines, run, training_sequences
 from rillflow.llm.common import table
 
@@ -19,6 +20,18 @@ def test_unlabelled_documents_stay_if_their_language_is_known(spark, small_dir):
     assert known_languages(spark, unlabelled, small_dir).count() == docs.count() + 1
 
 
+def test_limit_for_unlabelled_documents_comes_from_all_labelled_ones(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(corpus_pipeline, "learn_languages", lambda docs: "network")
+    monkeypatch.setattr(corpus_pipeline, "identify_languages", lambda docs, network: docs.withColumns(
+        {"lang_pred": F.lit("en"), "score": F.abs(F.when(F.col("doc_id") > 0, F.col("doc_id")).otherwise(F.col("doc_id") + 0.5)) / 6000}))
+    docs = spark.range(-20, 6001).where("id != 0").select(F.col("id").alias("doc_id"), F.expr("if(id > 0, 'en', null)").alias("lang"),
+                                                          F.lit("text").alias("text"))
+    left = known_languages(spark, docs, "").where("doc_id < 0").collect()
+    assert sorted(r.doc_id for r in left) == list(range(-20, -6))
+
+
 # Made-up documents whose further columns have the names of results; ids 3 and 8 are there twice.
 WORDS = [f"word{n}" for n in range(40)]
 ROWS = [
