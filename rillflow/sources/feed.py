@@ -1,8 +1,8 @@
 """A user-written stream source over a table ordered by a feed position, read in ranges on the workers.
 
-The driver only plans: it reads the largest feed position from the Parquet
-footers (no data pages) and cuts ``[start, end)`` into ranges of ``range_rows``
-positions.  Each range is one input partition that a worker reads with Arrow,
+The driver only plans: it reads the feed positions and row counts of row groups
+from the Parquet footers (no data pages) and cuts ``[start, end)`` into ranges of
+about ``range_rows`` rows, so that gaps between positions make no ranges.  Each range is one input partition that a worker reads with Arrow,
 pushing the range predicate into the Parquet scan.  Offsets are feed positions,
 so Spark's checkpoint of the last committed offset makes a restart resume right
 after the last committed range, and replaying a range returns the same rows.
@@ -32,11 +32,11 @@ def _files(path: str):
     return [root], filesystem
 
 
-def _positions(path: str, column: str) -> tuple[int, int] | None:
-    """The smallest and largest feed position, from the files' footers."""
+def _row_groups(path: str, column: str) -> list[tuple[int, int, int]]:
+    """The smallest and largest feed position of each row group and its number of rows, from the files' footers."""
     import pyarrow.parquet as pq
 
-    best = None
+    found = []
     files, filesystem = _files(path)
     for f in files:
         meta = pq.ParquetFile(f, filesystem=filesystem).metadata
@@ -45,8 +45,40 @@ def _positions(path: str, column: str) -> tuple[int, int] | None:
             stats = meta.row_group(g).column(idx).statistics
             if stats is None or not stats.has_min_max:
                 raise ValueError(f"{f} has no statistics for {column}; cannot plan ranges from footers")
-            best = (stats.min, stats.max) if best is None else (min(best[0], stats.min), max(best[1], stats.max))
-    return best
+            found.append((int(stats.min), int(stats.max), meta.row_group(g).num_rows))
+    return found
+
+
+def _positions(path: str, column: str) -> tuple[int, int] | None:
+    """The smallest and largest feed position."""
+    found = _row_groups(path, column)
+    return (min(g[0] for g in found), max(g[1] for g in found)) if found else None
+
+
+def feed_ranges(groups: list[tuple[int, int, int]], start: int, end: int, rows: int) -> list[tuple[int, int]]:
+    """Ranges of positions in ``[start, end)`` that hold all rows of ``groups`` there, about ``rows`` in each.
+
+    Rows count as evenly spread between the smallest and the largest position of their group.
+    """
+    changes = []
+    for low, high, n in groups:
+        a, b = max(low, start), min(high + 1, end)
+        if a < b:
+            changes += [(a, 1, n / (high + 1 - low)), (b, -1, -n / (high + 1 - low))]
+    changes.sort()
+    ranges, held, active, density = [], 0.0, 0, 0.0
+    for (a, step, change), (b, _, _) in zip(changes, changes[1:]):
+        active, density = active + step, density + change
+        if a == b or not active:
+            continue
+        more = density * (b - a)
+        if ranges and ranges[-1][1] == a and held + more <= rows:
+            ranges[-1], held = (ranges[-1][0], b), held + more
+            continue
+        width = max(1, -(-(b - a) // max(1, round(more / rows))))
+        ranges += [(x, min(x + width, b)) for x in range(a, b, width)]
+        held = density * (ranges[-1][1] - ranges[-1][0])
+    return ranges
 
 
 class FeedRange(InputPartition):
@@ -70,8 +102,9 @@ class FeedStreamReader(DataSourceStreamReader):
         return {"position": int(found[1]) + 1 if found else 0}
 
     def partitions(self, start: dict, end: dict):
-        lo, hi = int(start["position"]), int(end["position"])
-        return [FeedRange(a, min(a + self.range_rows, hi)) for a in range(lo, hi, self.range_rows)]
+        groups = _row_groups(self.path, self.column)
+        found = feed_ranges(groups, int(start["position"]), int(end["position"]), self.range_rows)
+        return [FeedRange(a, b) for a, b in found] or [FeedRange(int(start["position"]), int(end["position"]))]
 
     def read(self, partition: FeedRange):
         import pyarrow.dataset as ds
