@@ -198,7 +198,7 @@ def second_counts(lines: DataFrame) -> DataFrame:
 
 
 def windows_of_seconds(seconds: DataFrame) -> DataFrame:
-    """Counts per 5-second window starting every second, from counts per second."""
+    """Counts per 5-second window starting every second, from counts per second, as the command line's job keeps them."""
     second = F.expr("INTERVAL 1 SECOND")
     starts = F.sequence(F.col("window_start") - 4 * second, F.col("window_start"), second)
     spread = seconds.select("word", F.explode(starts).alias("window_start"), "cnt")
@@ -206,10 +206,36 @@ def windows_of_seconds(seconds: DataFrame) -> DataFrame:
         "word", "window_start", (F.col("window_start") + 5 * second).alias("window_end"), "cnt")
 
 
+BLOCK = 20  # sliding windows that are counted in one row
+
+
+def block_counts(lines: DataFrame) -> DataFrame:
+    """Word occurrences of 20 sliding windows at a time: ``cnt_i`` is that of the window starting ``i`` seconds into the block.
+
+    A block lasts until its last window ends. Most words fall into one block but always into five windows, so there is
+    far less to group, shuffle and keep as state.
+    """
+    words = _timed_words(lines).withColumn("window", F.window("arrival_ts", f"{BLOCK + 4} seconds", f"{BLOCK} seconds"))
+    second = F.unix_seconds("arrival_ts") - F.unix_seconds("window.start")
+    counts = words.withColumn("second", second).groupBy("word", "window").agg(
+        *[F.count_if(F.col("second").between(i, i + 4)).alias(f"cnt_{i}") for i in range(BLOCK)])
+    return counts.select("word", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                         *[f"cnt_{i}" for i in range(BLOCK)])
+
+
+def windows_of_blocks(blocks: DataFrame) -> DataFrame:
+    """Counts per 5-second window starting every second, from the counts of whole blocks."""
+    each = F.posexplode(F.array(*[f"cnt_{i}" for i in range(BLOCK)])).alias("i", "cnt")
+    start = F.unix_seconds("window_start") + F.col("i")
+    return blocks.select("word", "window_start", each).where("cnt > 0").select(
+        "word", F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + 5).alias("window_end"), "cnt")
+
+
 def sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming word count over sliding 5 s / 1 s windows of arrival time; the final table is read back."""
     job = job_folder(spark, "sliding_word_count")
-    return windows_of_seconds(run_window_partials(load_stream(spark, folder, "text_line"), second_counts, ["word"], job))
+    lines = load_stream(spark, folder, "text_line", max_bytes_per_trigger=32 << 20)
+    return windows_of_blocks(run_window_partials(lines, block_counts, ["word"], job))
 
 
 def run_restartable_word_count(spark: SparkSession, folder: str, job: str, end_of_input: bool) -> DataFrame:

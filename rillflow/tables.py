@@ -54,16 +54,20 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _typed(spark.read.parquet(table_path(folder, name)), name)
 
 
-def load_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def load_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` from ``folder`` as a file stream with its declared schema.
 
     ``folder`` may hold the table as one ``<name>.parquet`` file or as a folder of
-    that name with many files; a directory is what a file stream watches.
+    that name with many files; a directory is what a file stream watches.  A
+    micro-batch takes all new files, or as many as one of the two limits allows.
     """
     use_utc(spark)
     reader = spark.readStream.schema(ddl(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = table_path(folder, name)
     try:
         is_dir = bool(spark.sparkContext._jvm) and is_directory(spark, path)

@@ -156,6 +156,20 @@ def test_restartable_word_count_writes_each_window_once(spark, scratch):
     assert rows == _rows(text.sliding_counts(load(spark, data, "text_line")))
 
 
+def _spoken(seconds):
+    # Made-up lines: one word at each of the given seconds.
+    return [("f", i, "a", datetime.datetime.fromtimestamp(BASE_MS // 1000 + s, datetime.timezone.utc)) for i, s in enumerate(seconds)]
+
+
+def test_sliding_word_count_groups_before_it_spreads_windows(spark, scratch):
+    for part, seconds in enumerate([[0, 3.5, 18, 19.9, 20], [19, 23.99, 24, 41, 100]]):
+        write_part(scratch, "text_line", _spoken(seconds), part)
+    got = text.sliding_word_count(spark, scratch)
+    assert _rows(got) == _rows(text.sliding_counts(load(spark, scratch, "text_line")))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Generate")]
+
+
 def test_exactly_once_publisher_after_restart(spark, scratch):
     data, job = f"{scratch}/in", f"{scratch}/job"
     write_part(data, "sensor_reading", [("s1", 1, 35.8, 0), ("s1", 1, 35.8, 0)], 0)
