@@ -240,14 +240,14 @@ def sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_restartable_word_count(spark: SparkSession, folder: str, job: str, end_of_input: bool) -> DataFrame:
     """Run or resume the append-mode sliding word count; with ``end_of_input`` flush open windows."""
-    watermark = run_windowed_append(sliding_counts(_line_stream(spark, folder)), job)
+    watermark = run_windowed_append(windows_of_blocks(block_counts(_line_stream(spark, folder))), job)
 
     def tail_counts(since):
         lines = _lines(spark, folder)
         return sliding_counts(lines if since is None else lines.where(F.col("arrival_ts") > since))
 
     if end_of_input:
-        flush_open_windows(spark, job, tail_counts, ["word"], watermark, 5000)
+        flush_open_windows(spark, job, tail_counts, ["word"], watermark, (BLOCK + 4) * 1000)
     return windowed_output(spark, job, flushed=end_of_input).select("word", "window_start", "window_end", "cnt")
 
 

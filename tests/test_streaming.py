@@ -7,7 +7,8 @@ from rillflow.operators import stateful as S
 from rillflow.plans import calls, keyed, text, topics, words
 from rillflow.sources.feed import read_feed
 from rillflow.streaming import state as ST
-from rillflow.streaming.runner import append_to_folder, run_until_idle
+from rillflow.streaming import windowed
+from rillflow.streaming.runner import append_to_folder, final_watermark, run_until_idle
 from rillflow.streaming.windowed import run_window_partials
 from rillflow.tables import load, load_stream
 from tests.streams import write_part
@@ -170,6 +171,15 @@ def test_sliding_word_count_groups_before_it_spreads_windows(spark, scratch):
     assert "Aggregate" not in plan[:plan.index("Generate")]
 
 
+def test_restartable_word_count_keeps_few_rows_of_state(spark, scratch, monkeypatch):
+    queries = []
+    monkeypatch.setattr(windowed, "final_watermark", lambda query: queries.append(query) or final_watermark(query))
+    write_part(f"{scratch}/in", "text_line", _spoken(range(100)), 0)
+    got = text.run_restartable_word_count(spark, f"{scratch}/in", f"{scratch}/job", end_of_input=True)
+    assert _rows(got) == _rows(text.sliding_counts(load(spark, f"{scratch}/in", "text_line")))
+    assert 0 < sum(s.numRowsUpdated for p in queries[0].recentProgress for s in p.stateOperators) <= 10
+
+
 def test_exactly_once_publisher_after_restart(spark, scratch):
     data, job = f"{scratch}/in", f"{scratch}/job"
     write_part(data, "sensor_reading", [("s1", 1, 35.8, 0), ("s1", 1, 35.8, 0)], 0)
