@@ -18,9 +18,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def ready(spark: SparkSession) -> None:
-    """Give Python workers this package, and long texts in batches that they can hold beside their own arrays."""
+    """Give Python workers this package, and long texts in batches that they can hold beside their own arrays.
+
+    Executors read few texts at a time as well: with thousands of long ones in a batch their heap grows by far more than is in use.
+    """
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "256")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

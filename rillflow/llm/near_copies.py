@@ -113,7 +113,7 @@ def _rarest(docs: DataFrame, width: int, least: int, common: np.ndarray, buckets
     maybe[(common >> np.uint64(44)).astype(np.int64)] = True
 
     def choose(batches):
-        for batch in text_slices(batches, 8 << 20):
+        for batch in text_slices(batches, 2 << 20):  # ranking takes many times the size of a slice
             grams, ends = shingles(batch["text"], width)
             ids, sizes = _set_ids(grams, ends), np.diff(ends)
             _, grams, owner = _once(ids, grams, ends)

@@ -5,11 +5,14 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rillflow.llm import near_copies as copies_module
+from rillflow.llm.common import table
 from rillflow.llm.components import components
 from rillflow.llm.language import identify_languages, learn_languages
 from rillflow.llm.likelihood import CLASSES, StateModel, score_texts
@@ -122,6 +125,31 @@ def _roots(nodes, links):
     return {n: find(n) for n in nodes}
 
 
+def test_ranking_rare_ngrams_holds_few_texts_at_once():
+    class Table:
+        """Stands in for a table and runs what is mapped over its batches here."""
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    words = np.random.default_rng(0).integers(0, 5000, (2000, 800))
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(map(str, row)) for row in words.tolist()]})
+    choose = copies_module._rarest(Table(), 5, 80, np.empty(0, np.uint64), 64)
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in choose(iter([batch])))
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_texts_are_read_in_small_batches(spark, small_dir):
+    table(spark, small_dir, "documents")
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 256
+
+
 def test_near_copies_match_all_pairs(docs, nothing):
     rows = [(i, text) for i, text, *_ in ROWS if i is not None]
     sets = []
